@@ -1,0 +1,77 @@
+"""Joins, expansions and running totals that stay parallel when one key holds most rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_SALTS = 4096
+_COPIES_PER_CHUNK = 50_000
+
+
+def lookup(
+    probes: DataFrame, key: list[str], facts: Sequence[DataFrame], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join `probes` to tables that have at most one row per `key`.
+
+    The probes of one key are salted by `spread_by`, which should tell them apart. A fact is copied
+    only to the salts that ask for it, so quiet keys cost nothing extra. `probes` is read twice.
+    """
+    salted = probes.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
+    found = salted.select(*key, "salt").distinct()
+    for table in facts:
+        found = found.join(table, key, "left")
+    return salted.join(found, [*key, "salt"], "left").drop("salt")
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Repeat each row as often as column `times` says, at least once, numbered in `copy_no`.
+
+    A row with very many copies is cut into chunks that are expanded by different tasks.
+    """
+    last = F.col(times) - 1
+    first = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK)))
+    chunks = rows.withColumn("first_copy", first).repartition(*rows.columns, "first_copy")
+    numbers = F.sequence("first_copy", F.least(F.col("first_copy") + _COPIES_PER_CHUNK - 1, last))
+    return chunks.withColumn("copy_no", F.explode(numbers)).drop("first_copy", times)
+
+
+def running_totals(
+    rows: DataFrame,
+    key: list[str],
+    order_by: str,
+    block: str,
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+) -> DataFrame:
+    """Add `running_x` (up to and including the row) and `total_x` (of the whole key) per column.
+
+    One window per key would sort a hot key in a single task. Here the window covers one `block`
+    only, and what earlier blocks contribute comes from a table with one row per block. `block`
+    must never fall as `order_by` rises, and `order_by` must be unique within a key. `rows` is read
+    twice.
+    """
+    aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    blocks = Window.partitionBy(key).orderBy(block)
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    every = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = (
+        Window.partitionBy(*key, block).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    )
+
+    per_block = rows.groupBy(*key, block).agg(*[f(x).alias(x) for x, f in aggregates.items()])
+    carried = per_block.select(
+        *key,
+        block,
+        *[f(x).over(earlier).alias(f"carried_{x}") for x, f in aggregates.items()],
+        *[f(x).over(every).alias(f"total_{x}") for x, f in aggregates.items()],
+    )
+    running = {
+        f"running_{x}": F.zeroifnull(f"carried_{x}") + F.zeroifnull(F.sum(x).over(so_far))
+        for x in sums
+    } | {f"running_{x}": F.greatest(f"carried_{x}", F.max(x).over(so_far)) for x in maxima}
+    return (
+        rows.join(carried, [*key, block])
+        .withColumns(running)
+        .drop(*[f"carried_{x}" for x in aggregates])
+    )
