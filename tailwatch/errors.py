@@ -5,6 +5,10 @@ class TailwatchError(Exception):
     """Base of all errors raised on purpose by this library."""
 
 
+class SettingError(TailwatchError, ValueError):
+    """A parameter is out of range."""
+
+
 class SchemaError(TailwatchError):
     """A table lacks a required column, or holds it with an unusable type."""
 

@@ -3,11 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts accept more than the formats allow ("2024-03", "1.5f", hexadecimal numbers), so
-# text has to match one of these patterns first.
+from tailwatch.functions.numbers import is_finite
+
 _AIRCRAFT_AND_SUFFIX = r"\A([^-]+-[^-]+)\.csv\z"
-_YEAR_MONTH_DAY = r"\A(?!0000)\d{4}-\d\d?-\d\d?\z"
-_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+ *+\z"
+# Spark's casts accept more than the formats allow ("2024-03", "1.5f", hexadecimal numbers), so
+# text has to match these patterns first.
+_YEAR_MONTH_DAY = r"(?!0000)\d{4}-\d\d?-\d\d?"
+_DECIMAL = r" *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+ *+"
+# A line after the header whose first and third fields match them.
+_READING = rf"\n({_YEAR_MONTH_DAY})(?: [^;\n]*+)?+;[^;\n]*+;({_DECIMAL})(?=;|\r?\n|\r?\z)"
 
 
 def base_name(path: Column | str) -> Column:
@@ -21,6 +25,12 @@ def aircraft_of(path: Column | str) -> Column:
     return F.nullif(F.regexp_extract(last_two_tokens, _AIRCRAFT_AND_SUFFIX, 1), F.lit(""))
 
 
+def day_in_name(path: Column | str) -> Column:
+    """2024-02-14 for `f35-20240214-QF-IHBY.csv`, else null. Only good for filing names under."""
+    parts = [F.regexp_extract(base_name(path), r"-(\d{4})(\d\d)(\d\d)-", n) for n in (1, 2, 3)]
+    return F.concat_ws("-", *parts).try_cast("date")
+
+
 def split_lines(content: Column | str) -> Column:
     """The lines of a text without their LF or CRLF. Null counts as an empty text."""
     terminated = F.concat(F.coalesce(content, F.lit("")), F.lit("\n"))
@@ -29,12 +39,12 @@ def split_lines(content: Column | str) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The date written as year-month-day, padded or not; null if it is no real date."""
-    return F.when(text.rlike(_YEAR_MONTH_DAY), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{_YEAR_MONTH_DAY}\z"), text.try_cast("date"))
 
 
 def parse_decimal(text: Column) -> Column:
     """The number written in decimal or exponent form, else null. Overflow gives infinity."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A{_DECIMAL}\z"), text.try_cast("double"))
 
 
 def split_fields(line: Column | str) -> Column:
@@ -52,6 +62,19 @@ def value_field(fields: Column) -> Column:
     return parse_decimal(F.get(fields, 2))
 
 
+def reading_values(content: Column | str) -> Column:
+    """The values of a whole file's readings as an array, in line order.
+
+    Functions applied inside an array are interpreted, so matching the text as a whole is several
+    times faster than taking each line apart there.
+    """
+    days, values = (F.regexp_extract_all(content, F.lit(_READING), group) for group in (1, 2))
+    pairs = F.arrays_zip(
+        days.try_cast("array<date>").alias("day"), values.try_cast("array<double>").alias("value")
+    )
+    return F.filter(pairs, lambda pair: pair["day"].isNotNull() & is_finite(pair["value"]))["value"]
+
+
 def content_digest(content: Column | str) -> Column:
     """A short stand-in for a file's text in comparisons. Null is a text of its own."""
     return F.coalesce(F.sha2(content, 256), F.lit(""))

@@ -11,17 +11,12 @@ from tailwatch.frames import union_all
 from tailwatch.functions.days import wall_clock
 from tailwatch.functions.parsing import aircraft_of
 from tailwatch.jobs.quarantine import REJECTED_LINES
-from tailwatch.operators.readings import (
-    READING_COLUMNS,
-    REJECT_COLUMNS,
-    flights,
-    parse_lines,
-    rejected_lines,
-)
+from tailwatch.operators.readings import READING_COLUMNS, REJECT_COLUMNS, parse_lines
+from tailwatch.operators.skew import gather
 from tailwatch.sources.sensor_folder import TARGET_FILE_BYTES, write_sensor_folder
 from tailwatch.sources.store import Commit, Snapshot, Store, Table
 
-READINGS = Table("readings", "timeid", daily=True)
+READINGS = Table("readings", "timeid", daily=True, spread_by="file_path")
 LEDGER = Table("ledger")
 
 
@@ -94,16 +89,14 @@ def compact_archive(store: Store, files: DataFrame, target_bytes: int = TARGET_F
     The new folder takes the place of the store's earlier one once it is complete. Rejected lines
     go to a table beside it. Flights stay whole, so no aircraft ends up with more files.
     """
-    # Ranges of aircraft and path keep an aircraft together but divide a busy one among tasks.
-    order = [aircraft_of("file_path"), F.col("file_path")]
-    arranged = files.select("file_path", "content").repartitionByRange(*order)
-    bodies = flights(arranged.sortWithinPartitions(*order)).withColumn(
-        "body", F.array_join("readings.line", "\n")
-    )
+    # Badly named files only yield rejects, so they need not meet.
+    group = F.coalesce(aircraft_of("file_path"), "file_path").alias("group")
+    arranged = gather(files.select("file_path", "content", group), "group", spread_by="file_path")
+    lines = parse_lines(arranged.sortWithinPartitions("group", "file_path"))
     with store.commit() as commit:
-        commit.replace(REJECTED_LINES, rejected_lines(files).hint("rebalance"))
         folder = commit.notes["sensor_folder"] = commit.new_folder("sensor_folder")
-        write_sensor_folder(bodies, store.folder.path(folder), target_bytes)
+        rejects = write_sensor_folder(lines, store.folder.path(folder), target_bytes)
+        commit.replace(REJECTED_LINES, rejects)
     return compacted_folder(store)
 
 

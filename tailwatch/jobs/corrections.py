@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.frames import union_all
+from tailwatch.frames import cached, union_all
 from tailwatch.functions.numbers import mean_of_totals, pooled_totals, totals_of
-from tailwatch.functions.parsing import base_name
+from tailwatch.functions.parsing import base_name, day_in_name
 from tailwatch.jobs.quarantine import REJECTED_KPIS
 from tailwatch.operators.kpis import current_kpis, incomplete_kpis
-from tailwatch.operators.readings import readings
+from tailwatch.operators.readings import parse_lines
 from tailwatch.settings import KEY
-from tailwatch.sources.store import Store, Table
+from tailwatch.sources.store import Snapshot, Store, Table
 
 CURRENT_KPIS = Table("current_kpis", "timeid")
 # The same quarantine as elsewhere, but laid out for finding rows that are already in it.
 DISTINCT_REJECTED_KPIS = Table(REJECTED_KPIS.name, "timeid")
 
-DELIVERIES = Table("deliveries")
+# Filed under the date in the base name, so that a load finds its namesakes in a few weeks.
+DELIVERIES = Table("deliveries", "name_day")
 FILE_DAYS = Table("file_days", "timeid")
 DAILY_MEANS = Table("daily_means", "timeid")
 
@@ -40,20 +41,47 @@ def upsert_kpis(store: Store, load: DataFrame) -> DataFrame:
     return commit.read(CURRENT_KPIS)
 
 
-def _takeovers(load: DataFrame, deliveries: DataFrame | None) -> DataFrame:
-    """The load's files that win their base name, each with the path of the file it `replaces`."""
+def _file_days(load: DataFrame) -> DataFrame:
+    """Reading totals per file and day. Every file, even an empty one, also has an undated row."""
+    accepted = F.isnull("reason")
+    return (
+        parse_lines(load, keep_headers=True)
+        .withColumn("timeid", F.when(accepted, F.col("timeid")))
+        .groupBy("file_path", "arrived_at", *KEY)
+        .agg(*totals_of(F.when(accepted, F.col("value"))))
+    )
 
-    def latest_per_name(files: DataFrame, name: str) -> DataFrame:
-        return files.groupBy(base_name("file_path").alias("file_name")).agg(
-            F.max(F.struct("arrived_at", "file_path")).alias(name)
-        )
 
-    standing = latest_per_name(load.limit(0) if deliveries is None else deliveries, "standing")
+def _takeovers(store: Snapshot, file_days: DataFrame) -> DataFrame:
+    """The files that win their base name, with their `days` and the delivery each `replaces`."""
+
+    def latest_per_name(deliveries: DataFrame, name: str) -> DataFrame:
+        latest = F.max(F.struct("arrived_at", "file_path", "days"))
+        return deliveries.groupBy(base_name("file_path").alias("name")).agg(latest.alias(name))
+
+    days_of_file = F.collect_set("timeid").alias("days")
+    offered = file_days.groupBy("file_path", "arrived_at").agg(days_of_file)
+    filed = {"name_day": day_in_name("file_path")}
+    standing = offered.limit(0)
+    if store.has(DELIVERIES):
+        standing = store.read(DELIVERIES, DELIVERIES.periods_of(file_days.withColumns(filed)))
     return (
-        latest_per_name(load, "offered")
-        .join(standing, "file_name", "left")
-        .where(F.isnull("standing") | (F.col("offered") > F.col("standing")))
-        .select("offered.*", F.col("standing.file_path").alias("replaces"))
+        latest_per_name(offered, "offered")
+        .join(latest_per_name(standing, "replaces"), "name", "left")
+        .where(F.isnull("replaces") | (F.col("offered") > F.col("replaces")))
+        .select("offered.*", "replaces")
+        .withColumns(filed)
+    )
+
+
+def _changes(file_days: DataFrame, takeovers: DataFrame) -> DataFrame:
+    admitted = file_days.where(F.isnotnull("timeid")).join(takeovers, "file_path", "left_semi")
+    replaced = takeovers.select("replaces.file_path", F.explode("replaces.days").alias("timeid"))
+    return union_all(
+        [
+            admitted.drop("arrived_at").withColumn("withdrawn", F.lit(False)),
+            replaced.withColumn("withdrawn", F.lit(True)),
+        ]
     )
 
 
@@ -72,23 +100,10 @@ def merge_sensor_files(store: Store, load: DataFrame) -> DataFrame:
     any order and more than once.
     """
     with store.commit() as commit:
-        first_load = not commit.has(DELIVERIES)
-        commit.append(DELIVERIES, _takeovers(load, None if first_load else commit.read(DELIVERIES)))
-        takeovers = commit.added(DELIVERIES)
-
-        changes = (
-            readings(load)
-            .groupBy("file_path", *KEY)
-            .agg(*totals_of(F.col("value")))
-            .join(takeovers, "file_path", "left_semi")
-            .withColumn("withdrawn", F.lit(False))
-        )
-        if not first_load:
-            replaced = takeovers.select(F.col("replaces").alias("file_path")).dropna()
-            withdrawals = commit.read(FILE_DAYS).join(replaced, "file_path", "left_semi")
-            changes = changes.unionByName(withdrawals.withColumn("withdrawn", F.lit(True)))
-        weeks = commit.merge(FILE_DAYS, changes, _apply_takeovers)
-
+        with cached(_file_days(load)) as file_days:
+            commit.append(DELIVERIES, _takeovers(commit, file_days))
+            changes = _changes(file_days, commit.added(DELIVERIES))
+            weeks = commit.merge(FILE_DAYS, changes, _apply_takeovers)
         means = (
             commit.read(FILE_DAYS, weeks)
             .groupBy(KEY)

@@ -123,4 +123,4 @@ def retrain_and_promote(
     train, _ = train_and_test(usable_rows(conform(history, "labeled_days")), training)
     tree = tune_tree(train, training)
     with store.commit() as commit:
-        return challenge(commit, tree, recent)
+        return challenge(commit, tree, usable_rows(recent))

@@ -29,7 +29,7 @@ def logistic_baseline(rows: DataFrame) -> DataFrame:
         return small_frame(rows.sparkSession, [no_model], _LOGISTIC_SCHEMA)
 
     matrix = training_matrix(rows)
-    learner = LogisticRegression(weightCol="weight", regParam=0.0, maxIter=1000, tol=1e-10)
+    learner = LogisticRegression(weightCol="weight", regParam=0.0, maxIter=1000, tol=1e-8)
     model = learner.fit(matrix.withColumn("features", array_to_vector("features")))
     coefficients = model.coefficients.toArray().tolist()
 

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.frames import cached, small_frame
+from tailwatch.frames import cached, evaluate_once, small_frame
 from tailwatch.models.binning import MAX_BINS, candidate_cuts, to_bins
 from tailwatch.models.matrix import COMPAT_WEIGHT
 from tailwatch.models.tree import Node, Tree
@@ -78,14 +78,12 @@ class Cells:
         rows_of_copy = F.when(F.col("copy_no") == 1, n_rows - n_copies + 1).otherwise(1)
         unit_0, unit_1 = map(float, self._units(balanced))
         weight = rows_of_copy * F.when(F.col("label") == 1, unit_1).otherwise(unit_0)
+        n_tasks = 1 + self._max_instances(min_instances) // _INSTANCES_PER_TASK
         return (
-            self.counts.coalesce(1 + self._max_instances(min_instances) // _INSTANCES_PER_TASK)
+            evaluate_once(self.counts.coalesce(n_tasks), features=self.feature_vector())
             .withColumn("copy_no", F.explode(F.sequence(F.lit(1), n_copies)))
-            .select(
-                self.feature_vector(),
-                F.col("label").alias("label", metadata=_TWO_CLASSES),
-                weight.alias("weight"),
-            )
+            .select("features", "label", weight.alias("weight"))
+            .withMetadata("label", _TWO_CLASSES)
         )
 
     def tree_parameters(self, settings: TreeSettings) -> dict:

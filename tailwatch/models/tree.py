@@ -89,6 +89,21 @@ class Tree:
                 pending.append(Place(right, depth + 1, _tighten(lower, node, max), upper))
                 pending.append(Place(left, depth + 1, lower, _tighten(upper, node, min)))
 
+    def rules(self) -> dict[int, str]:
+        """Per leaf, the conditions that lead to it, such as `60.5 < sensor_avg <= 63.0`."""
+
+        def condition(feature: str, low: float | None, high: float | None) -> str:
+            if high is None:
+                return f"{feature} > {low}"
+            return f"{feature} <= {high}" if low is None else f"{low} < {feature} <= {high}"
+
+        def rule(place: Place) -> str:
+            ranges = zip(self.features, place.lower, place.upper)
+            limited = [condition(*entry) for entry in ranges if entry[1:] != (None, None)]
+            return " and ".join(limited) or "true"
+
+        return {place.node.node_no: rule(place) for place in self.walk() if place.node.is_leaf}
+
     def cut_back(self, max_depth: int) -> "Tree":
         """The tree that a smaller depth limit would have grown.
 

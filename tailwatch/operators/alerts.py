@@ -107,6 +107,28 @@ def inspections(scores: DataFrame, cover_days: int = HORIZON_DAYS) -> DataFrame:
     )
 
 
+def calibration(
+    scores: DataFrame, interruptions: DataFrame, target: Target = Target()
+) -> DataFrame:
+    """For each probability that the model gives, how often an interruption really followed.
+
+    A class-weighted tree speaks as if interruptions were as common as quiet weeks, so its
+    probabilities overstate the risk. Days whose horizon reaches past the log are left out.
+    """
+    observed = F.date_add("timeid", target.horizon_days - 1) <= log_end(interruptions)
+    events = event_days(interruptions, target.subsystems)
+    return (
+        label_horizon(scores, events, target.horizon_days)
+        .where(observed)
+        .groupBy("probability")
+        .agg(
+            F.count("*").alias("n_samples"),
+            F.count_if(F.col("label") == 1).alias("n_positive"),
+            F.avg("label").alias("observed_risk"),
+        )
+    )
+
+
 def weekly_quality(
     scores: DataFrame, interruptions: DataFrame, target: Target = Target()
 ) -> DataFrame:

@@ -7,22 +7,21 @@ none of these sorts a feature in one task.
 import math
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailwatch.frames import small_frame, union_all
+from tailwatch.frames import shuffle_partitions, small_frame, union_all
 from tailwatch.functions import metrics
 from tailwatch.functions.days import month_start
 from tailwatch.models.binning import MAX_BINS, to_bins
 from tailwatch.models.evaluation import pr_area, pr_height
-from tailwatch.operators.skew import running_totals
 from tailwatch.settings import FEATURES
 
-# Exact ranks are computed within this many value ranges of a feature side by side.
-_RANK_BLOCKS = 1024
+_COUNTS = ("n_positive", "n_negative")
+_MIN_RANGES = 128
 # Pools that each hold 1/p of the positives move a precision-recall area by at most about
-# (2 ln p + 3) / p, which is below 0.005 here.
-_SCORE_POOLS = 4096
+# (1.5 + 0.4 ln p) / p, which is 0.004 here.
+_SCORE_POOLS = 1024
 
 
 def _by_feature(rows: DataFrame, keep: list[str], value: str) -> DataFrame:
@@ -36,24 +35,48 @@ def _approximate_cuts(rows: DataFrame, n_parts: int) -> dict[str, list[float]]:
     return {name: sorted(set(values or [])) for name, values in zip(FEATURES, found)}
 
 
-def ranked_values(rows: DataFrame) -> DataFrame:
-    """Each distinct `value` of each `feature`, with exact class counts at, up to and over all."""
-    cuts = _approximate_cuts(rows, _RANK_BLOCKS)
-    with_blocks = to_bins(rows, cuts, suffix="_block")
+def _ranked_values(rows: DataFrame, worth_opening: Column) -> DataFrame:
+    """Distinct `value`s of each `feature` with their class counts: own, `running_` and `total_`.
+
+    Those counts are first taken for whole ranges of values, which needs hardly any shuffle. Only
+    the ranges that meet `worth_opening` are then broken down into single values. The estimated
+    range limits only divide the work; all counts are exact.
+    """
+    n_ranges = max(_MIN_RANGES, 4 * shuffle_partitions(rows))
     entries = [
         F.struct(
             F.lit(name).alias("feature"),
-            F.col(f"{name}_block").alias("block"),
+            F.col(f"{name}_range").alias("range_no"),
             F.col(name).alias("value"),
         )
         for name in FEATURES
     ]
-    counts = (
-        with_blocks.select("label", F.inline(F.array(*entries)))
-        .groupBy("feature", "block", "value")
+    placed = to_bins(rows, _approximate_cuts(rows, n_ranges), suffix="_range").select(
+        "label", F.inline(F.array(*entries))
+    )
+    feature = Window.partitionBy("feature")
+    ranges = (
+        placed.groupBy("feature", "range_no")
         .agg(*metrics.class_counts())
+        .withColumns({f"total_{n}": F.sum(n).over(feature) for n in _COUNTS})
+        .withColumns({f"running_{n}": F.sum(n).over(feature.orderBy("range_no")) for n in _COUNTS})
+        .withColumn("opened", worth_opening)
+        .where("opened")
+        .select(
+            "feature",
+            "range_no",
+            *[f"total_{n}" for n in _COUNTS],
+            *[(F.col(f"running_{n}") - F.col(n)).alias(f"below_{n}") for n in _COUNTS],
+        )
+    )
+    upto = Window.partitionBy("feature", "range_no").orderBy("value")
+    # `ranges` has at most `n_ranges` rows per feature.
+    return (
+        placed.join(F.broadcast(ranges), ["feature", "range_no"])
+        .groupBy(*ranges.columns, "value")
+        .agg(*metrics.class_counts())
+        .withColumns({f"running_{n}": F.col(f"below_{n}") + F.sum(n).over(upto) for n in _COUNTS})
     )
-    return running_totals(counts, ["feature"], "value", "block", sums=["n_positive", "n_negative"])
 
 
 def alarm_thresholds(rows: DataFrame) -> DataFrame:
@@ -61,17 +84,22 @@ def alarm_thresholds(rows: DataFrame) -> DataFrame:
     positives, negatives = F.col("total_n_positive"), F.col("total_n_negative")
     fn, tn = F.col("running_n_positive"), F.col("running_n_negative")
     tp, fp = positives - fn, negatives - tn
-    # Balanced accuracy over a common denominator, so that ties are recognized exactly.
-    merit = tp.cast("decimal(18)") * negatives + tn.cast("decimal(18)") * positives
+
+    def merit(hits: Column) -> Column:
+        # Balanced accuracy over a common denominator, so that ties are recognized exactly.
+        return hits.cast("decimal(16)") * negatives + tn.cast("decimal(16)") * positives
+
+    # At best, a limit inside a range clears all its negatives and keeps all its positives.
+    best_range_end = F.max(merit(tp)).over(Window.partitionBy("feature"))
+    may_win = merit(tp + F.col("n_positive")) >= best_range_end
     candidate = F.struct(
         F.col("value").alias("threshold"),
         *[count.alias(name) for count, name in zip((tp, fp, fn, tn), metrics.CONFUSION)],
     )
     return (
-        ranked_values(rows)
-        .where((positives > 0) & (negatives > 0))
+        _ranked_values(rows, (positives > 0) & (negatives > 0) & may_win)
         .groupBy("feature")
-        .agg(F.max_by(candidate, F.struct(merit, -F.col("value"))).alias("best"))
+        .agg(F.max_by(candidate, F.struct(merit(tp), -F.col("value"))).alias("best"))
         .select("feature", "best.*")
         .select("*", metrics.balanced_accuracy())
     )
@@ -129,14 +157,14 @@ def _exact_bins(rows: DataFrame, n_parts: int) -> dict[str, tuple[list[float], l
     upto = F.col("running_n_positive") + F.col("running_n_negative")
     total = F.col("total_n_positive") + F.col("total_n_negative")
     below = upto - F.col("n_positive") - F.col("n_negative")
-    # A value holds rank ceil(k * total / n_parts) if the fraction lies in (below, upto].
+    # Rows hold rank ceil(k * total / n_parts) if the fraction lies in (below, upto].
     holds_a_rank = F.exists(
         F.sequence(F.lit(1), F.lit(n_parts - 1)),
         lambda k: (below * n_parts < k * total) & (k * total <= upto * n_parts),
     )
-    quantiles = ranked_values(rows).where(holds_a_rank).select("feature", "value", upto, total)
+    quantiles = _ranked_values(rows, holds_a_rank).where(holds_a_rank)
     found = defaultdict(list)
-    for feature, *entry in sorted(quantiles.collect()):
+    for feature, *entry in sorted(quantiles.select("feature", "value", upto, total).collect()):
         found[feature].append(entry)
     bins = {}
     for feature, entries in found.items():

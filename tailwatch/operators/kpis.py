@@ -46,3 +46,26 @@ def current_kpis(utilization: DataFrame) -> DataFrame:
         .withColumns(version_columns("version"))
         .drop("version")
     )
+
+
+def kpi_corrections(utilization: DataFrame) -> DataFrame:
+    """The aircraft-days whose current KPIs differ from those first loaded, and by how much."""
+    per_load = (
+        complete_kpis(utilization)
+        .groupBy(*KEY, "loaded_at")
+        .agg(F.max(kpi_version()).alias("version"))
+    )
+    first, current = version_columns("first"), version_columns("current")
+    changes = {f"{name}_change": current[name] - first[name] for name in KPIS}
+    return (
+        per_load.groupBy(KEY)
+        .agg(
+            F.count("*").alias("n_loads"),
+            F.min("version").alias("first"),
+            F.max("version").alias("current"),
+        )
+        .withColumns({"first_load": first["loaded_at"], "last_load": current["loaded_at"]})
+        .withColumns(changes)
+        .where(F.greatest(*map(F.abs, changes)) > 0)
+        .drop("first", "current")
+    )

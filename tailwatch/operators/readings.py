@@ -114,25 +114,3 @@ def file_tallies(files: DataFrame) -> DataFrame:
             F.count_if(F.col("reason") != "header").alias("n_rejected"),
         )
     )
-
-
-def flights(files: DataFrame) -> DataFrame:
-    """Each file that has readings, with an array `readings` of their `line` and `value` in order.
-
-    For work within single files, which then needs no shuffle.
-    """
-
-    def parsed(line: Column) -> Column:
-        fields = split_fields(line)
-        value = F.when(day_field(fields).isNotNull(), value_field(fields))
-        return F.struct(line.alias("line"), value.alias("value"))
-
-    found = F.filter(
-        F.transform(split_lines("content"), parsed),
-        lambda entry, position: (position > 0) & is_finite(entry["value"]),
-    )
-    return (
-        evaluate_once(files, aircraftid=aircraft_of("file_path"), readings=found)
-        .where(F.isnotnull("aircraftid") & (F.size("readings") > 0))
-        .select("file_path", "aircraftid", "readings")
-    )

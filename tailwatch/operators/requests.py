@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.frames import union_all
+from tailwatch.frames import small_frame, union_all
 from tailwatch.functions.numbers import TOTALS, mean_of_totals, pooled_totals, totals_of
 from tailwatch.functions.parsing import aircraft_of, parse_day
 from tailwatch.models.scoring import score
@@ -91,6 +91,18 @@ def answer(requests_with_features: DataFrame, tree: Tree) -> DataFrame:
     return scored.withColumn("verdict", verdict)
 
 
+def explain(requests_with_features: DataFrame, tree: Tree) -> DataFrame:
+    """The answerable requests with their features, prediction and the `rule` that decided it."""
+    spark = requests_with_features.sparkSession
+    # One row per leaf of a tree that is already held in memory.
+    rules = F.broadcast(small_frame(spark, tree.rules().items(), "leaf_no int, rule string"))
+    return (
+        score(requests_with_features.where(F.col("status") == "ok"), tree)
+        .join(rules, "leaf_no")
+        .select(*REQUEST_COLUMNS, *FEATURES, "probability", "prediction", "rule")
+    )
+
+
 def _knowledge_over_time(parsed: DataFrame, files: DataFrame, utilization: DataFrame) -> DataFrame:
     """Per aircraft-day and instant of interest, what had arrived by then and what came in all."""
     deliveries = (

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tailwatch.frames import evaluate_once
 from tailwatch.functions.days import aircraft_days_between, by_aircraft, month_start
-from tailwatch.functions.parsing import base_name, content_digest
-from tailwatch.operators.readings import file_tallies, flights, readings
+from tailwatch.functions.parsing import aircraft_of, base_name, content_digest, reading_values
+from tailwatch.operators.readings import file_tallies, readings
 from tailwatch.settings import KEY
 
 # A rank is off by at most 1/250 of the group.
@@ -57,7 +57,10 @@ def recorder_fault_rates(files: DataFrame) -> DataFrame:
 
 
 def flight_summaries(files: DataFrame) -> DataFrame:
-    """Per file, the level, spread and largest jump of its readings, and whether they are stuck."""
+    """Per file, the level, spread and largest jump of its readings, and whether they are stuck.
+
+    A file is one row, so all of this happens within that row and nothing is shuffled.
+    """
     values, low, mean = F.col("values"), F.col("value_min"), F.col("value_avg")
     count = F.size(values)
 
@@ -67,9 +70,11 @@ def flight_summaries(files: DataFrame) -> DataFrame:
     steps = F.zip_with(
         F.slice(values, 1, count - 1), F.slice(values, 2, count - 1), lambda a, b: F.abs(b - a)
     )
-    series = flights(files).withColumn("values", F.col("readings.value"))
+    series = evaluate_once(
+        files, aircraftid=aircraft_of("file_path"), values=reading_values("content")
+    )
     levels = evaluate_once(
-        series,
+        series.where(F.isnotnull("aircraftid") & (count > 0)),
         value_avg=total(lambda value: value) / count,
         value_min=F.array_min(values),
         value_max=F.array_max(values),

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailwatch.frames import shuffle_partitions
+
 _SALTS = 4096
 _COPIES_PER_CHUNK = 50_000
 
@@ -24,6 +26,22 @@ def lookup(
     return salted.join(found, [*key, "salt"], "left").drop("salt")
 
 
+def gather(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Shuffle the rows of each key into one partition, or into several if the key is hot.
+
+    A key is hot if it has more than one partition's share of the rows. There can be no more such
+    keys than partitions, which makes their list safe to broadcast.
+    """
+    share = F.col("count") * shuffle_partitions(rows) / rows.agg(F.count("*")).scalar()
+    hot = rows.groupBy(key).count().select(key, F.ceil(share).alias("n_shards"))
+    return (
+        rows.join(F.broadcast(hot.where(F.col("n_shards") > 1)), key, "left")
+        .withColumn("shard", F.pmod(F.xxhash64(spread_by), "n_shards"))
+        .hint("rebalance", key, "shard")
+        .drop("n_shards", "shard")
+    )
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as column `times` says, at least once, numbered in `copy_no`.
 

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch.jobs.quarantine import validate_inputs
-from tailwatch.operators import input_quality, label_audit, sensor_health
+from tailwatch.operators import input_quality, kpis, label_audit, sensor_health
 from tailwatch.operators.events import event_days
 from tailwatch.operators.features import availability
-from tailwatch.operators.kpis import current_kpis
 from tailwatch.operators.readings import daily_means
 from tailwatch.plans.common import new_store, samples_of
 from tailwatch.plans.labeling import (
@@ -107,10 +106,30 @@ GROUP BY 1, 2
 """
 
 
+def kpi_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aircraft-days whose KPIs the warehouse later corrected, and by how much."""
+    return kpis.kpi_corrections(Inputs(spark, data_dir).utilization)
+
+
+KPI_CORRECTIONS_SQL = f"""
+SELECT timeid, aircraftid, n_loads, f.loaded_at AS first_load, c.loaded_at AS last_load,
+       c.flighthours - f.flighthours AS flighthours_change,
+       c.flightcycles - f.flightcycles AS flightcycles_change,
+       c.delayedminutes - f.delayedminutes AS delayedminutes_change
+FROM ({UTILIZATION_UPSERT_SQL}) c
+JOIN (
+  SELECT DISTINCT ON (timeid, aircraftid) *,
+         count(DISTINCT loaded_at) OVER (PARTITION BY timeid, aircraftid) AS n_loads
+  FROM ({COMPLETE_KPIS_SQL}) ORDER BY loaded_at, flighthours, flightcycles, delayedminutes
+) f USING (timeid, aircraftid)
+WHERE flighthours_change <> 0 OR flightcycles_change <> 0 OR delayedminutes_change <> 0
+"""
+
+
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which an aircraft flew but sent no readings."""
     inputs = Inputs(spark, data_dir)
-    return sensor_health.outages(daily_means(inputs.files), current_kpis(inputs.utilization))
+    return sensor_health.outages(daily_means(inputs.files), kpis.current_kpis(inputs.utilization))
 
 
 SENSOR_OUTAGES_SQL = f"""

@@ -109,6 +109,21 @@ FROM (
 """
 
 
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real risk behind each probability that the current model gives to the fleet."""
+    inputs = Inputs(spark, data_dir)
+    return alerts.calibration(scores_of(inputs), inputs.interruptions)
+
+
+RISK_CALIBRATION_SQL = f"""
+SELECT probability, count(*) AS n_samples, sum(label)::BIGINT AS n_positive,
+       sum(label) / count(*) AS observed_risk
+FROM ({SCORE_FLEET_SQL}) JOIN ({TRAINING_TABLE_SQL}) USING (timeid, aircraftid)
+WHERE timeid + 6 <= (SELECT max(starttime)::DATE FROM operation_interruptions)
+GROUP BY probability
+"""
+
+
 def interruption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly interruptions per subsystem, relative to the fleet's hours and cycles."""
     inputs = Inputs(spark, data_dir)

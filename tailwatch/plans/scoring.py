@@ -64,6 +64,13 @@ FROM ({POINT_LOOKUP_SQL}) LEFT JOIN ({CURRENT_LEAVES_SQL}) ON status = 'ok' AND
 """
 
 
+def verdict_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every answerable request, its features and the rule of the tree that decided it."""
+    inputs = Inputs(spark, data_dir)
+    found = requests.requested_features(inputs.requests, inputs.files, inputs.utilization)
+    return requests.explain(found, current_model(inputs.models).tree)
+
+
 def raw_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the labelled table, train a model on it, and answer the requests with that model."""
     inputs = Inputs(spark, data_dir)

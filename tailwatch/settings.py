@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from tailwatch.errors import SettingError
+
 # Nearly every table has one row per aircraft and calendar day.
 KEY = ["timeid", "aircraftid"]
 KPIS = ["flighthours", "flightcycles", "delayedminutes"]
@@ -25,9 +27,9 @@ class Target:
 
     def __post_init__(self):
         if isinstance(self.subsystems, str) or not self.subsystems:
-            raise ValueError("subsystems must be a non-empty tuple of codes")
+            raise SettingError("subsystems must be a non-empty tuple of codes")
         if self.horizon_days < 1:
-            raise ValueError("horizon_days must be at least 1")
+            raise SettingError("horizon_days must be at least 1")
 
 
 @dataclass(frozen=True, order=True)
@@ -50,8 +52,8 @@ class Training:
 
     def __post_init__(self):
         if not 0 < self.train_share <= 1:
-            raise ValueError("train_share must be above 0 and at most 1")
+            raise SettingError("train_share must be above 0 and at most 1")
         if self.folds < 2:
-            raise ValueError("cross-validation needs at least two folds")
+            raise SettingError("cross-validation needs at least two folds")
         if not self.max_depths or not self.min_instances:
-            raise ValueError("max_depths and min_instances must each offer a choice")
+            raise SettingError("max_depths and min_instances must each offer a choice")

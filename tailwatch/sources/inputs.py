@@ -2,8 +2,10 @@
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tailwatch.errors import TailwatchError
 from tailwatch.sources.filesystem import Folder, escape_glob
 from tailwatch.sources.schemas import FILE_SCHEMAS, conform
 
@@ -13,9 +15,12 @@ MAX_BATCH_BYTES = 64 * 2**30
 
 def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a Parquet file or folder as the named input table."""
-    # Models saved by this library also record the order of their features.
-    optional = ("features",) if table == "tree_models" else ()
-    return conform(spark.read.parquet(path), table, optional)
+    try:
+        return conform(spark.read.parquet(path), table)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise TailwatchError(f"{table}: {path} does not exist") from error
+        raise
 
 
 def read_stream(

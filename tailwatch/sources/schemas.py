@@ -1,6 +1,6 @@
 """Declared schemas of the input tables, and the check that a table meets its declaration."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,9 @@ SCHEMAS = {
     ),
 }
 
+# Models saved by this library also record the order of their features.
+_OPTIONAL = {"tree_models": ("features",)}
+
 # A stream cannot look at its files beforehand, so it needs their types exactly as written. The
 # warehouse exports its two counters as integers.
 FILE_SCHEMAS = SCHEMAS | {
@@ -81,11 +84,11 @@ def _converts(found: T.DataType, declared: T.DataType) -> bool:
     return found.simpleString() == declared.simpleString()
 
 
-def conform(rows: DataFrame, table: str, optional: tuple[str, ...] = ()) -> DataFrame:
+def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give `rows` the declared columns of `table`: their names, order and types.
 
     Names match in any case, and any number is accepted for a double. Undeclared columns are
-    dropped unless listed in `optional`. Raises `SchemaError`, naming every column at fault.
+    dropped. Raises `SchemaError`, naming every column at fault.
     """
     found = {field.name.lower(): field for field in rows.schema}
     problems = []
@@ -99,7 +102,12 @@ def conform(rows: DataFrame, table: str, optional: tuple[str, ...] = ()) -> Data
             )
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.select(
-        *[F.col(found[f.name].name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]],
-        *[name for name in optional if name in found],
-    )
+
+    def declared(field: T.StructField) -> Column | str:
+        given = found[field.name]
+        if (given.name, given.dataType) == (field.name, field.dataType):
+            return field.name
+        return F.col(given.name).cast(field.dataType).alias(field.name)
+
+    extras = [name for name in _OPTIONAL.get(table, ()) if name in found]
+    return rows.select(*map(declared, SCHEMAS[table]), *extras)

@@ -5,6 +5,7 @@ import uuid
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from tailwatch.errors import StoreError
 from tailwatch.functions.parsing import base_name
 from tailwatch.sources.filesystem import Folder
+from tailwatch.sources.scratch import materialize
 
-HEADER = "ts;channel;value"
-TARGET_FILE_BYTES = 16 * 2**20
+HEADER = b"ts;channel;value\n"
+# A file is read back as one row, which should stay small beside a task's memory.
+TARGET_FILE_BYTES = 4 * 2**20
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 # Hadoop cannot open a name with a colon or a NUL. Such a name is written percent-encoded behind
@@ -45,58 +48,68 @@ def read_sensor_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_sensor_folder(
-    flights: DataFrame, folder: str, target_bytes: int = TARGET_FILE_BYTES
-) -> int:
-    """Pack flights into a new folder of sensor files, one aircraft per file; count the files.
-
-    `flights` has `aircraftid`, a unique `file_path` and `body`, its lines without a header.
-    Neighbouring rows of one aircraft share a file until it reaches `target_bytes`, so sort each
-    partition by aircraft and path first. Spark's own writers cannot put the aircraft into a file's
-    name, so the tasks write the files themselves. Names and contents follow from the rows alone:
-    a task that runs twice replaces its files with identical ones.
+    lines: DataFrame, folder: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Pack parsed lines into a new folder of sensor files; return the rejected lines left out.
+
+    Neighbouring flights of one aircraft share a file until it reaches `target_bytes`, so each
+    partition should be in order of aircraft, path and line. Spark's own writers cannot put the
+    aircraft into a file's name, so the tasks write the files themselves. Names and contents follow
+    from the rows alone: a task that runs twice replaces its files with identical ones.
     """
-    destination = Folder(flights.sparkSession, folder)
+    destination = Folder(lines.sparkSession, folder)
     if destination.exists():
         raise StoreError(f"{folder} already exists")
     destination.publish_text("_STARTED", "")
+    lines = lines.select("file_path", "line_no", "line", "reason", "aircraftid")
     writer = _partition_writer(destination.uri(), target_bytes)
-    counts = flights.select("aircraftid", "file_path", "body").mapInArrow(writer, "n_files long")
-    n_files = counts.agg(F.sum("n_files")).first()[0] or 0
+    rejects = materialize(lines.mapInArrow(writer, lines.schema))
     destination.publish_text("_SUCCESS", "")
-    return n_files
+    return rejects.drop("aircraftid")
 
 
 def _partition_writer(uri: str, target_bytes: int):
-    # Nested functions travel to the executors by value, so these need not have the package.
-    def write_file(filesystem, root, aircraft, first_path, bodies):
-        name = f"{hashlib.sha256(first_path.encode()).hexdigest()[:24]}-{aircraft}.csv"
-        if ":" in name or "\0" in name:
-            name = _ENCODED + quote(name)
-        draft = f"{root}/.draft-{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(draft) as stream:
-            stream.write(b"\n".join([HEADER.encode(), *bodies, b""]))
-        filesystem.move(draft, f"{root}/{name}")
-
-    def packed_files(batches):
-        aircraft, first_path, bodies, size = None, None, [], 0
-        for batch in batches:
-            for mark, path, body in zip(*batch.to_pydict().values()):
-                if bodies and (mark != aircraft or size >= target_bytes):
-                    yield aircraft, first_path, bodies
-                    bodies, size = [], 0
-                if not bodies:
-                    aircraft, first_path = mark, path
-                bodies.append(body.encode())
-                size += len(bodies[-1])
-        if bodies:
-            yield aircraft, first_path, bodies
+    # What is defined in here travels to the executors by value, so they need not have the package.
+    class Packer:
+        def __init__(self):
+            self.filesystem, self.root = FileSystem.from_uri(uri)
+            self.aircraft = self.last_path = None
+            self.text = bytearray()
+
+        def add(self, aircraft: str, path: str, body: bytes) -> None:
+            is_full = len(self.text) >= target_bytes and path != self.last_path
+            if is_full or aircraft != self.aircraft:
+                self.flush()
+            self.aircraft, self.last_path = aircraft, path
+            self.text += body + b"\n"
+
+        def flush(self) -> None:
+            if not self.text:
+                return
+            name = f"{hashlib.sha256(self.last_path.encode()).hexdigest()[:24]}-{self.aircraft}.csv"
+            if ":" in name or "\0" in name:
+                name = _ENCODED + quote(name)
+            draft = f"{self.root}/.draft-{uuid.uuid4().hex}"
+            with self.filesystem.open_output_stream(draft) as stream:
+                stream.write(HEADER + self.text)
+            self.filesystem.move(draft, f"{self.root}/{name}")
+            self.text = bytearray()
+
+    def flights(lines: pa.RecordBatch):
+        """Each run of lines from one file as its aircraft, its path and the joined text."""
+        runs = pc.run_end_encode(lines["file_path"])
+        offsets = pa.array([0, *runs.run_ends.to_pylist()], pa.int32())
+        texts = pa.ListArray.from_arrays(offsets, lines["line"].cast("binary"))
+        bodies = pc.binary_join(texts, b"\n")
+        aircraft = lines["aircraftid"].take(offsets[:-1])
+        return zip(aircraft.to_pylist(), runs.values.to_pylist(), bodies.to_pylist())
 
     def write_partition(batches):
-        filesystem, root = FileSystem.from_uri(uri)
-        n_files = 0
-        for packed in packed_files(batches):
-            write_file(filesystem, root, *packed)
-            n_files += 1
-        yield pa.record_batch({"n_files": [n_files]})
+        packer = Packer()
+        for batch in batches:
+            for flight in flights(batch.filter(batch["reason"].is_null())):
+                packer.add(*flight)
+            yield batch.filter(batch["reason"].is_valid())
+        packer.flush()
 
     return write_partition

@@ -23,6 +23,7 @@ from tailwatch.sources.filesystem import Folder, escape_glob
 _COMMITS = "_commits"
 _PERIOD = "period"
 _UNDATED = "undated"
+_WRITERS_PER_PERIOD = 4
 
 
 @dataclass(frozen=True)
@@ -30,12 +31,14 @@ class Table:
     """A table's name and layout.
 
     With a `date_column` it is partitioned into periods, weeks or single days, named by their first
-    date. Updates then read and rewrite only the periods that they touch.
+    date. Updates then read and rewrite only the periods that they touch. A table whose periods are
+    always large names a column to `spread_by`, so that several tasks write each of them.
     """
 
     name: str
     date_column: str | None = None
     daily: bool = False
+    spread_by: str | None = None
 
     def period(self) -> Column:
         """The name of a row's period."""
@@ -152,8 +155,13 @@ class Commit(Snapshot):
         if table.date_column is None:
             rows.write.parquet(self._folder.path(folder))
             return {_UNDATED: folder}
+        writer = F.pmod(F.xxhash64(table.spread_by or F.lit(0)), F.lit(_WRITERS_PER_PERIOD))
         # Rebalancing gives a quiet period one file and spreads a busy one over many tasks.
-        balanced = rows.withColumn(_PERIOD, table.period()).hint("rebalance", _PERIOD)
+        balanced = (
+            rows.withColumns({_PERIOD: table.period(), "writer": writer})
+            .hint("rebalance", _PERIOD, "writer")
+            .drop("writer")
+        )
         balanced.write.partitionBy(_PERIOD).parquet(self._folder.path(folder))
         prefix = f"{_PERIOD}="
         names = [name for name in self._folder.names_in(folder) if name.startswith(prefix)]

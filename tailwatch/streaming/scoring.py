@@ -117,6 +117,7 @@ def start_fleet_status(
                 affected = commit.read(FLEET_STATUS).join(totals, "aircraftid", "left_semi")
                 earlier = affected.select("aircraftid", F.inline("recent_days"))
                 days = days.unionByName(earlier.withColumn("is_new", F.lit(False)))
-            commit.upsert(FLEET_STATUS, _status_board(days, model.tree, recent_days), ["aircraftid"])
+            board = _status_board(days, model.tree, recent_days)
+            commit.upsert(FLEET_STATUS, board, ["aircraftid"])
 
     return start_committing(store, files, update, every)

@@ -1,40 +1,36 @@
 """Streams of arriving sensor files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailwatch.frames import cached, union_all
 from tailwatch.functions.days import day_of
 from tailwatch.functions.numbers import mean_of_totals, pooled_totals, totals_of
-from tailwatch.functions.parsing import base_name, content_digest, parse_day
+from tailwatch.functions.parsing import base_name, content_digest, day_in_name
 from tailwatch.jobs.archive import store_lines
 from tailwatch.operators.readings import READING_COLUMNS, readings, totals_and_exceptions
 from tailwatch.settings import KEY
 from tailwatch.sources.store import Commit, Store, Table
 from tailwatch.streaming.sink import start_committing
 
-SEEN_DELIVERIES = Table("seen_deliveries", "content_day")
+SEEN_DELIVERIES = Table("seen_deliveries", "name_day")
 LIVE_MEANS = Table("live_means", "timeid")
 CLOSED_DAYS = Table("closed_days", "timeid")
 LATE_READINGS = Table("late_readings")
 
 
-def _first_date_in(content: str) -> Column:
-    return parse_day(F.regexp_extract(content, r"\d{4}-\d\d?-\d\d?", 0))
-
-
 def start_sensor_ingest(store: Store, files: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append arriving files to the `readings` table, except identical re-sends.
 
     A delivery is known by its base name and a digest of its text. Deliveries are filed under the
-    first date in that text, so a re-send is looked for in one week however late it comes.
+    date in that name, so a re-send is looked for in one week however late it comes.
     """
     identity = ["file_name", "digest"]
 
     def ingest(commit: Commit, batch: DataFrame) -> None:
         with cached(batch):
-            unseen = batch.groupBy(*identity, "content_day").agg(
+            unseen = batch.groupBy(*identity, "name_day").agg(
                 F.min("file_path").alias("file_path")
             )
             if commit.has(SEEN_DELIVERIES):
@@ -48,7 +44,7 @@ def start_sensor_ingest(store: Store, files: DataFrame, every: str | None = None
         "content",
         base_name("file_path").alias("file_name"),
         content_digest("content").alias("digest"),
-        _first_date_in("content").alias("content_day"),
+        day_in_name("file_path").alias("name_day"),
     )
     return start_committing(store, described, ingest, every)
 
