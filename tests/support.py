@@ -8,10 +8,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tailwatch.sources.schemas import FILE_SCHEMAS
+from tailwatch.frames import small_frame
+from tailwatch.sources.schemas import FILE_SCHEMAS, conform
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
 
 
 def data_dir(name: str) -> str:
@@ -33,6 +38,11 @@ def arrow_table(table: str, rows) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, table: str, rows) -> DataFrame:
+    """Tuples as an input table."""
+    return conform(small_frame(spark, rows, FILE_SCHEMAS[table]), table)
+
+
 def write_tables(folder: Path, **tables) -> str:
     """Write all six input tables into a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -61,7 +71,7 @@ def tuples(result) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     flat = [item for value in row for item in (value if isinstance(value, list) else [value])]
-    exact = [repr(value) for value in flat if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in flat if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.9e}" for value in flat if isinstance(value, float)]
 
 
@@ -94,3 +104,15 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     actual, expected = result.toArrow(), run_sql(folder, sql)
     assert _column_types(actual) == _column_types(expected), (actual.schema, expected.schema)
     assert_same_rows(actual, expected)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution finally chose."""
+    result.collect()
+    lines, skipped_indent = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(line) - len(line.lstrip(" :"))
+        if skipped_indent is None or indent < skipped_indent:
+            skipped_indent = indent if "== Initial Plan ==" in line else None
+            lines.append(line)
+    return "\n".join(lines)
