@@ -15,6 +15,7 @@ from tailwatch.jobs.end_to_end import run_end_to_end
 from tailwatch.jobs.refresh import refresh_training_table
 from tailwatch.models.mllib_import import load_mllib_tree
 from tailwatch.models.registry import Model, current_model, save_model
+from tailwatch.operators.readings import READING_COLUMNS, readings
 from tailwatch.plans.catalog import named_queries
 from tailwatch.session import build_session
 from tailwatch.settings import Target, Training
@@ -176,6 +177,13 @@ def _validate(run: Run) -> DataFrame:
     return quarantine.validate_inputs(run.store, *run.raw_sources(), run.inputs.labeled_days)
 
 
+@_command("read-sensors", "data sensor-files strict save-to")
+def _read_sensors(run: Run) -> DataFrame:
+    """Parse sensor files into readings."""
+    parsed = readings(run.inputs.files, run.args.strict).select(READING_COLUMNS)
+    return run.keep(Table("parsed_readings"), parsed)
+
+
 @_command("ingest", "data sensor-files output")
 def _ingest(run: Run) -> DataFrame:
     """Load new sensor files into a readings table."""
@@ -304,6 +312,14 @@ def _show(run: Run) -> DataFrame | None:
     return None
 
 
+@_command("consolidate", "output")
+def _consolidate(run: Run) -> None:
+    """Join the small files that many appends have left in an output folder."""
+    with run.store.commit() as commit:
+        for name in commit.table_names():
+            commit.consolidate(Table(name))
+
+
 @_command("unused", "output")
 def _unused(run: Run) -> None:
     """List the superseded Parquet folders of an output folder."""

@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailwatch.jobs.quarantine import REJECTED_KPIS, REJECTED_LINES
 from tailwatch.jobs.refresh import AIRCRAFT_DAYS, known_features, merge_arrivals
 from tailwatch.jobs.scoring import ANSWERS
-from tailwatch.jobs.training import train_model
-from tailwatch.jobs.training_table import TRAINING_TABLE
+from tailwatch.jobs.training import METRICS, train_model
+from tailwatch.jobs.training_table import LABELLING_JOB, TRAINING_TABLE
 from tailwatch.models.registry import MODELS, load_model
 from tailwatch.operators.requests import REQUEST_COLUMNS, answer, attach_features, parse_requests
 from tailwatch.settings import Target, Training
@@ -16,6 +17,8 @@ from tailwatch.sources.store import Snapshot, Store
 
 logger = logging.getLogger(__name__)
 
+_OUTPUTS = AIRCRAFT_DAYS, TRAINING_TABLE, REJECTED_LINES, REJECTED_KPIS, MODELS, METRICS, ANSWERS
+
 
 def _answers(store: Snapshot, requests: DataFrame) -> DataFrame:
     # The first stage kept the half-known days too, so the archive is not parsed a second time.
@@ -44,7 +47,9 @@ def run_end_to_end(
     run = repr((run_id, target, training))
     if store.snapshot().notes.get("run") != run:
         logger.info("building the labelled table")
-        with store.commit(from_scratch=True) as commit:
+        with store.commit() as commit:
+            commit.pin(LABELLING_JOB, "end-to-end")
+            commit.drop(*_OUTPUTS)
             commit.notes["run"] = run
             merge_arrivals(commit, files, utilization, interruptions, target)
     if not store.snapshot().has(MODELS):

@@ -1,6 +1,7 @@
 """Train, evaluate and store a model; and let it replace the serving one only if it is better."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +91,9 @@ def challenge(commit: Commit, tree: Tree, recent: DataFrame) -> DataFrame:
     """
     serving = load_model(commit)
     commit.notes["last_model_id"] += 1
-    candidate = Model(commit.notes["last_model_id"], tree)
+    # A successor must never look older than the model it follows, whatever this machine's clock.
+    saved_at = max(datetime.now(), serving.saved_at)
+    candidate = Model(commit.notes["last_model_id"], tree, saved_at)
 
     judged = evaluate((recent, {model.model_id: model.tree for model in (serving, candidate)}))
     measures = judged.select("model_id", "n_rows", "n_positive", *CONFUSION, "weighted_f1")

@@ -1,5 +1,6 @@
 """Choose tree settings by cross-validation."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import product
 
@@ -44,14 +45,17 @@ def cross_validate(rows: DataFrame, training: Training, balanced: bool = True) -
     Thresholds and class weights come from the other folds only. An empty fold scores 0.
     """
 
-    def hold_out(fold: int) -> dict[TreeSettings, float]:
+    def hold_out(fold: int) -> tuple[DataFrame, dict[int, Tree]]:
         trees = fit_grid(rows.where(F.col("fold") != fold), training, balanced)
-        judged = evaluate((rows.where(F.col("fold") == fold), dict(enumerate(trees))))
-        scores = judged.select("model_id", "weighted_f1").collect()
-        return {trees[number].settings: f1 or 0.0 for number, f1 in scores}
+        return rows.where(F.col("fold") == fold), dict(enumerate(trees, fold * len(trees)))
 
     folds = concurrently(rows.sparkSession, hold_out, range(training.folds))
-    return [Trial(s, tuple(scores[s] for scores in folds)) for s in sorted(folds[0])]
+    f1_of = dict(evaluate(*folds).select("model_id", "weighted_f1").collect())
+    scores = defaultdict(list)
+    for _, trees in folds:
+        for number, tree in trees.items():
+            scores[tree.settings].append(f1_of[number] or 0.0)
+    return [Trial(settings, tuple(scores[settings])) for settings in sorted(scores)]
 
 
 def best_trial(trials: list[Trial]) -> Trial:

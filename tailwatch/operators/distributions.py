@@ -106,11 +106,11 @@ def alarm_thresholds(rows: DataFrame) -> DataFrame:
 
 
 def approximate_bins(rows: DataFrame, n_bins: int = MAX_BINS) -> DataFrame:
-    """Estimate the boundaries of each feature's equal-frequency bins, to 0.01% of the rows."""
+    """Estimate the boundaries of each feature's equal-frequency bins, to 0.04% of the rows."""
     levels = [k / n_bins for k in range(1, n_bins)]
     estimates = rows.agg(
         F.count("*").alias("n_rows"),
-        *[F.percentile_approx(name, levels, 10_000).alias(name) for name in FEATURES],
+        *[F.percentile_approx(name, levels, 2500).alias(name) for name in FEATURES],
     )
     return (
         _by_feature(estimates, ["n_rows"], "boundaries")

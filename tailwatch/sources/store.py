@@ -7,6 +7,7 @@ restarts always see the last complete state. One job at a time may write to a st
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from tailwatch.errors import StoreError
 from tailwatch.frames import cached
 from tailwatch.sources.filesystem import Folder, escape_glob
 
+logger = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 _PERIOD = "period"
 _UNDATED = "undated"
@@ -73,9 +76,7 @@ class Snapshot:
 
     def folders(self, table: Table, periods: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders of a table or of some of its periods, for any tool to read."""
-        if not self.has(table):
-            raise StoreError(f"{self._folder.root} holds no table named {table.name}")
-        stored = self._tables[table.name]["periods"]
+        stored = self._periods(table)
         wanted = stored if periods is None else set(periods) & set(stored)
         return [self._folder.path(name) for period in sorted(wanted) for name in stored[period]]
 
@@ -83,6 +84,11 @@ class Snapshot:
         """A table, or only some of its periods."""
         return self._scan(table, self.folders(table, periods))
 
+    def _periods(self, table: Table) -> dict[str, list[str]]:
+        if not self.has(table):
+            raise StoreError(f"{self._folder.root} holds no table named {table.name}")
+        return self._tables[table.name]["periods"]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[table.name]["schema"])
         return self.spark.read.schema(schema).parquet(*map(escape_glob, folders))
@@ -99,10 +105,10 @@ class Commit(Snapshot):
         """Replace a table, or only the given periods, with `rows`."""
         written = self._write(table, rows)
         if periods is None:
-            self._tables.pop(table.name, None)
+            self.drop(table)
         elif self.has(table):
             for period in periods:
-                self._tables[table.name]["periods"].pop(period, None)
+                self._periods(table).pop(period, None)
         self._register(table, rows.schema, written)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -127,7 +133,7 @@ class Commit(Snapshot):
         """Rewrite the periods that `changes` touches as `combine(stored, changes)`; name them."""
         if not self.has(table):
             self.replace(table, combine(changes.limit(0), changes))
-            return list(self._tables[table.name]["periods"])
+            return list(self._periods(table))
         with cached(changes):
             periods = table.periods_of(changes)
             if periods:
@@ -142,6 +148,23 @@ class Commit(Snapshot):
             lambda stored, new: new.unionByName(stored.join(new.select(key), key, "left_anti")),
         )
 
+    def consolidate(self, table: Table) -> None:
+        """Rewrite each period that many appends have scattered over several folders as one."""
+        for period, folders in self._periods(table).items():
+            if len(folders) > 1:
+                rows = self.read(table, [period]).hint("rebalance")
+                folders[:] = self._write(Table(table.name), rows).values()
+
+    def drop(self, *tables: Table) -> None:
+        """Leave tables out from this commit on. Their files stay."""
+        for table in tables:
+            self._tables.pop(table.name, None)
+
+    def pin(self, name: str, value) -> None:
+        """Note a setting that may not change for as long as the store is in use."""
+        if (pinned := self.notes.setdefault(name, value)) != value:
+            raise StoreError(f"{self._folder.root} has {name} {pinned!r}, not {value!r}")
+
     def added(self, table: Table) -> DataFrame:
         """The rows that this commit has written to a table."""
         return self._scan(table, [path for path in self.folders(table) if path in self._written])
@@ -196,18 +219,16 @@ class Store:
         return self.snapshot().read(table, periods)
 
     @contextmanager
-    def commit(self, from_scratch: bool = False) -> Iterator[Commit]:
-        """Publish the block's changes if it ends without an error.
-
-        With `from_scratch`, all earlier tables and notes are left behind.
-        """
+    def commit(self) -> Iterator[Commit]:
+        """Publish the block's changes if it ends without an error."""
         base = self.version()
-        state = self._state(0 if from_scratch else base)
+        state = self._state(base)
         yield Commit(self, base + 1, **state)
         if state == self._state(base):
             return
         if not self.folder.publish_text(self._commit_file(base + 1), json.dumps(state)):
             raise StoreError(f"another job has written to {self.folder.root} in the meantime")
+        logger.info("published version %d of %s", base + 1, self.folder.root)
 
     def unused_folders(self) -> list[str]:
         """Folders of current tables that only older or unfinished commits refer to.

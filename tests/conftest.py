@@ -14,7 +14,8 @@ from tests.support import Stopped, data_dir, write_tables
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "local[4,2]",
         {
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

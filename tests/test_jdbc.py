@@ -7,9 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailwatch.jobs.training_table import build_training_table
-from tailwatch.sources.jdbc import DatabaseTable, read_interruption_days, read_kpis
+from tailwatch.sources.jdbc import (
+    DatabaseTable,
+    read_interruption_days,
+    read_interruptions,
+    read_kpis,
+)
 from tailwatch.sources.locations import LocatedInputs
-from tests.support import assert_same_rows, day, executed_plan, tuples
+from tests.support import assert_same_rows, at, day, executed_plan, tuples
 
 STATEMENTS = [
     """CREATE TABLE kpis (timeid DATE, aircraftid VARCHAR(20), flighthours DECIMAL(6, 2),
@@ -76,6 +81,19 @@ def test_subsystems_are_filtered_in_the_database_and_match_exactly(spark, url):
     assert tuples(others.select("interruption_id")) == [(3,), (5,)]
 
 
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Tokyo"])
+def test_times_do_not_depend_on_the_zone_of_the_jvm(spark, url, zone):
+    time_zones = spark._jvm.java.util.TimeZone
+    before = time_zones.getDefault()
+    time_zones.setDefault(time_zones.getTimeZone(zone))
+    try:
+        reports = read_interruptions(spark, DatabaseTable(url, "reports"))
+        starts = tuples(reports.select("starttime").dropna())
+    finally:
+        time_zones.setDefault(before)
+    assert starts == [(at("2024-03-01 00:00:00"),), (at("2024-03-01 23:59:59.999999"),)]
+
+
 def test_empty_tables(spark, url):
     assert read_kpis(spark, DatabaseTable(url, "no_kpis")).isEmpty()
     assert read_interruption_days(spark, DatabaseTable(url, "no_reports")).isEmpty()

@@ -104,10 +104,12 @@ def test_a_refresh_finds_a_newcomer_that_shares_the_newest_stamp(store, golden):
     ]
 
 
-def test_a_refresh_refuses_another_target(store, golden):
+def test_a_refreshed_table_refuses_another_target_and_another_job(store, golden):
     refresh_training_table(store, *raw(golden))
-    with pytest.raises(StoreError, match="labelled for"):
+    with pytest.raises(StoreError, match="horizon_days 7, not 3"):
         refresh_training_table(store, *raw(golden), Target(horizon_days=3))
+    with pytest.raises(StoreError, match="'refresh', not 'build'"):
+        build_training_table(store, *raw(golden))
 
 
 def test_ingest_stores_each_line_once_over_many_runs(store, awkward, stop_at_commit):

@@ -3,15 +3,18 @@
 import math
 import random
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 
 from tailwatch.functions.parsing import aircraft_of, reading_values
 from tailwatch.operators.readings import daily_means, parse_lines, readings
-from tailwatch.sources.sensor_folder import read_sensor_folder
+from tailwatch.sources.scratch import materialize
+from tailwatch.sources.sensor_folder import read_sensor_folder, write_sensor_folder
 from tests.datasets import ODD_DATES, ODD_VALUES, flight
 from tests.support import assert_same_rows, at, day, frame, tuples
 
@@ -115,3 +118,19 @@ def test_a_folder_of_any_depth_reads_like_the_table(spark, golden, tmp_path):
     from_folder = read_sensor_folder(spark, str(tmp_path))
     assert from_folder.dtypes == golden.files.dtypes
     assert_same_rows(daily_means(from_folder), daily_means(golden.files))
+
+
+def test_a_writing_task_that_runs_twice_doubles_nothing(spark, golden, tmp_path):
+    folder = tmp_path / "packed"
+
+    def fail_once_files_exist(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+
+    def flaky_materialize(rows):
+        return materialize(rows.mapInArrow(fail_once_files_exist, rows.schema))
+
+    with patch("tailwatch.sources.sensor_folder.materialize", flaky_materialize):
+        write_sensor_folder(parse_lines(golden.files), str(folder))
+    assert_same_rows(daily_means(read_sensor_folder(spark, str(folder))), daily_means(golden.files))
