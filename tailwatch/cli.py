@@ -113,10 +113,12 @@ def _build_table(run: Run) -> DataFrame:
     )
 
 
-@_command("train", "data labeled-days output seed compat")
+@_command("train", "data labeled-days output seed compat horizon")
 def _train(run: Run) -> DataFrame:
     """Tune, evaluate and store a decision tree."""
-    return training.train_model(run.store, run.inputs.labeled_days, run.training, run.args.compat)
+    return training.train_model(
+        run.store, run.inputs.labeled_days, run.training, run.args.compat, run.target.horizon_days
+    )
 
 
 @_command("score", "data sensor-files utilization models requests aircraft date save-to")

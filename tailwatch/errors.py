@@ -14,7 +14,7 @@ class SchemaError(TailwatchError):
 
 
 class InvalidInput(TailwatchError):
-    """A strict job met a row that it would otherwise have quarantined."""
+    """A job met rows that it may not skip, such as an unreadable line in strict mode."""
 
 
 class StoreError(TailwatchError):

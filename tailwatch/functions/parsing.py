@@ -27,8 +27,8 @@ def aircraft_of(path: Column | str) -> Column:
 
 def day_in_name(path: Column | str) -> Column:
     """2024-02-14 for `f35-20240214-QF-IHBY.csv`, else null. Only good for filing names under."""
-    parts = [F.regexp_extract(base_name(path), r"-(\d{4})(\d\d)(\d\d)-", n) for n in (1, 2, 3)]
-    return F.concat_ws("-", *parts).try_cast("date")
+    digits = F.regexp_extract(base_name(path), r"-(\d{8})-", 1)
+    return F.regexp_replace(digits, r"(\d{4})(\d\d)", "$1-$2-").try_cast("date")
 
 
 def split_lines(content: Column | str) -> Column:

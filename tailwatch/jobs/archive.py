@@ -12,7 +12,7 @@ from tailwatch.functions.days import wall_clock
 from tailwatch.functions.parsing import aircraft_of
 from tailwatch.jobs.quarantine import REJECTED_LINES
 from tailwatch.operators.readings import READING_COLUMNS, REJECT_COLUMNS, parse_lines
-from tailwatch.operators.skew import gather
+from tailwatch.skew import gather
 from tailwatch.sources.sensor_folder import TARGET_FILE_BYTES, write_sensor_folder
 from tailwatch.sources.store import Commit, Snapshot, Store, Table
 

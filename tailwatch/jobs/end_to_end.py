@@ -24,7 +24,7 @@ def _answers(store: Snapshot, requests: DataFrame) -> DataFrame:
     # The first stage kept the half-known days too, so the archive is not parsed a second time.
     found = attach_features(parse_requests(requests), known_features(store.read(AIRCRAFT_DAYS)))
     label = F.when(F.col("status") == "ok", F.col("label")).alias("label")
-    return answer(found, load_model(store).tree).select(
+    return answer(found, load_model(store)).select(
         *REQUEST_COLUMNS, "status", label, "probability", "prediction", "verdict"
     )
 
@@ -54,7 +54,7 @@ def run_end_to_end(
             merge_arrivals(commit, files, utilization, interruptions, target)
     if not store.snapshot().has(MODELS):
         logger.info("training the model")
-        train_model(store, store.read(TRAINING_TABLE), training)
+        train_model(store, store.read(TRAINING_TABLE), training, horizon_days=target.horizon_days)
     if not store.snapshot().has(ANSWERS):
         logger.info("answering the requests")
         with store.commit() as commit:

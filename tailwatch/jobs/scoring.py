@@ -26,7 +26,7 @@ def answer_requests(
 ) -> DataFrame:
     """One row per request: the model's verdict, or a `status` that says why there is none."""
     found = requested_features(requests, files, utilization)
-    return answer(found, model.tree).select(ANSWER_COLUMNS)
+    return answer(found, model).select(ANSWER_COLUMNS)
 
 
 def score_fleet(store: Store, files: DataFrame, utilization: DataFrame, model: Model) -> DataFrame:

@@ -14,7 +14,7 @@ from tailwatch.models.registry import MODELS, Model, current_model, load_model,
 from tailwatch.models.splits import assign_split, assign_split_by_row, train_and_test
 from tailwatch.models.tree import Tree
 from tailwatch.models.tuning import tune_tree
-from tailwatch.settings import Training
+from tailwatch.settings import HORIZON_DAYS, Training
 from tailwatch.sources.schemas import conform
 from tailwatch.sources.scratch import materialize
 from tailwatch.sources.store import Commit, Store, Table
@@ -41,12 +41,17 @@ def _split_metrics(assigned: DataFrame, tree: Tree) -> DataFrame:
 
 
 def train_model(
-    store: Store, labeled_days: DataFrame, training: Training = Training(), compat: bool = False
+    store: Store,
+    labeled_days: DataFrame,
+    training: Training = Training(),
+    compat: bool = False,
+    horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Tune a tree on the training split, and store it with its metrics on both splits.
 
     Returns the metrics. Unusable rows are left out and counted in `n_unusable`. With `compat` the
     classes are not balanced, and repeats of a row may fall on both sides of the split.
+    `horizon_days` is that of the labels; the model keeps it to word its verdicts.
     """
     labeled_days = conform(labeled_days, "labeled_days")
     rows = usable_rows(labeled_days)
@@ -69,7 +74,7 @@ def train_model(
         if census.total_rows == 0 and commit.has(MODELS):
             logger.warning("there are no usable rows, so the earlier model stays")
             return metrics
-        save_model(commit, Model(commit.version, tree))
+        save_model(commit, Model(commit.version, tree, horizon_days=horizon_days))
         commit.replace(METRICS, metrics)
     return commit.read(METRICS)
 
@@ -93,7 +98,7 @@ def challenge(commit: Commit, tree: Tree, recent: DataFrame) -> DataFrame:
     commit.notes["last_model_id"] += 1
     # A successor must never look older than the model it follows, whatever this machine's clock.
     saved_at = max(datetime.now(), serving.saved_at)
-    candidate = Model(commit.notes["last_model_id"], tree, saved_at)
+    candidate = Model(commit.notes["last_model_id"], tree, saved_at, serving.horizon_days)
 
     judged = evaluate((recent, {model.model_id: model.tree for model in (serving, candidate)}))
     measures = judged.select("model_id", "n_rows", "n_positive", *CONFUSION, "weighted_f1")

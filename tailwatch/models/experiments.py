@@ -11,7 +11,6 @@ from tailwatch.models.evaluation import evaluate
 from tailwatch.models.fitting import cells_of, fit_tree
 from tailwatch.models.scoring import score
 from tailwatch.models.splits import fold_of, train_and_test
-from tailwatch.operators.labels import SWEEP_HORIZONS, label_sweep
 from tailwatch.settings import FEATURES, HORIZON_DAYS, KEY, Training
 from tailwatch.sources.scratch import materialize
 
@@ -73,13 +72,13 @@ def feature_ablation(rows: DataFrame, training: Training = Training()) -> DataFr
 
 
 def horizon_models(
-    samples: DataFrame,
-    events: DataFrame,
-    horizons: Sequence[int] = SWEEP_HORIZONS,
-    training: Training = Training(),
+    labeled: DataFrame, horizons: Sequence[int], training: Training = Training()
 ) -> DataFrame:
-    """Test results of one tree per prediction horizon, all on the same division of the samples."""
-    swept = materialize(label_sweep(samples, events, horizons))
+    """Test results of one tree per prediction horizon, all on the same division of the samples.
+
+    `labeled` has the features and a column `label_<h>` for each horizon.
+    """
+    swept = materialize(labeled)
 
     def trial(horizon: int) -> tuple:
         train, test = train_and_test(swept.withColumn("label", F.col(f"label_{horizon}")), training)
@@ -93,7 +92,7 @@ def horizon_models(
         )
         for horizon in horizons
     ]
-    results = evaluate(*concurrently(samples.sparkSession, trial, horizons)).select(
+    results = evaluate(*concurrently(swept.sparkSession, trial, horizons)).select(
         F.col("model_id").cast("int").alias("horizon_days"),
         F.col("n_rows").alias("n_test"),
         *CONFUSION,

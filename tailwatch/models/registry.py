@@ -6,38 +6,40 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tailwatch.errors import StoreError
 from tailwatch.frames import small_frame
 from tailwatch.models.tree import Node, Tree
-from tailwatch.settings import FEATURES, TreeSettings
-from tailwatch.sources.schemas import SCHEMAS
+from tailwatch.settings import FEATURES, HORIZON_DAYS, TreeSettings
+from tailwatch.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 from tailwatch.sources.store import Commit, Snapshot, Store, Table
 
 MODELS = Table("tree_models")
 
-_SCHEMA = StructType([*SCHEMAS["tree_models"], StructField("features", ArrayType(StringType()))])
+_SCHEMA = StructType([*SCHEMAS["tree_models"], *OPTIONAL_COLUMNS["tree_models"]])
 # Trees travel inside the query plan, so one pass over the data takes no more nodes than this.
 _NODES_PER_PASS = 1000
 
 
 @dataclass(frozen=True)
 class Model:
-    """A tree with the identity under which it is saved."""
+    """A tree, the identity under which it is saved, and how many days its labels looked ahead."""
 
     model_id: int
     tree: Tree
     saved_at: datetime = field(default_factory=datetime.now)
+    horizon_days: int = HORIZON_DAYS
 
 
 def _from_row(row: Row) -> Model:
+    columns = row.asDict()
     tree = Tree(
         nodes=tuple(Node(**node.asDict()) for node in row.nodes),
-        features=tuple(row.asDict().get("features") or FEATURES),
+        features=tuple(columns.get("features") or FEATURES),
         settings=TreeSettings(row.max_depth, row.min_instances),
     )
-    return Model(row.model_id, tree, row.saved_at)
+    return Model(row.model_id, tree, row.saved_at, columns.get("horizon_days") or HORIZON_DAYS)
 
 
 def current_model(models: DataFrame) -> Model:
@@ -48,9 +50,7 @@ def current_model(models: DataFrame) -> Model:
     return _from_row(row)
 
 
-def tree_batches(
-    models: DataFrame, max_nodes: int = _NODES_PER_PASS
-) -> Iterator[dict[int, Tree]]:
+def tree_batches(models: DataFrame, max_nodes: int = _NODES_PER_PASS) -> Iterator[dict[int, Tree]]:
     """All trees under their ids, in groups small enough to be applied in one pass each."""
     batch, n_nodes = {}, 0
     for model in map(_from_row, models.toLocalIterator()):
@@ -74,6 +74,7 @@ def save_model(commit: Commit, model: Model) -> None:
         tree.settings.min_instances,
         [node._asdict() for node in tree.nodes],
         list(tree.features),
+        model.horizon_days,
     )
     commit.replace(MODELS, small_frame(commit.spark, [row], _SCHEMA))
 

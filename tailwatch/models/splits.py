@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.operators.skew import repeat_rows
 from tailwatch.settings import KEY, Training
+from tailwatch.skew import repeat_rows
 
 _LOTS = 1_000_000
 

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from tailwatch.frames import small_frame, union_all
 from tailwatch.functions.numbers import TOTALS, mean_of_totals, pooled_totals, totals_of
 from tailwatch.functions.parsing import aircraft_of, parse_day
+from tailwatch.models.registry import Model
 from tailwatch.models.scoring import score
 from tailwatch.models.tree import Tree
 from tailwatch.operators.kpis import complete_kpis, current_kpis, kpi_version, version_columns
 from tailwatch.operators.readings import daily_means, readings
-from tailwatch.operators.skew import lookup, running_totals
 from tailwatch.settings import FEATURES, KEY
+from tailwatch.skew import lookup, running_totals
 from tailwatch.sources.scratch import materialize
 
 # The two verdicts, worded as planners know them.
-MAINTENANCE = "Unscheduled maintenance predicted in the next 7 days for that flight."
-NO_MAINTENANCE = "No maintenance predicted in the next 7 days for that flight."
+MAINTENANCE = "Unscheduled maintenance predicted in the next {days} days for that flight."
+NO_MAINTENANCE = "No maintenance predicted in the next {days} days for that flight."
 
 REQUEST_COLUMNS = ["request_id", "aircraftid", "timeid"]
 ANSWER_COLUMNS = [*REQUEST_COLUMNS, "status", "prediction", "verdict"]
@@ -83,12 +84,16 @@ def requested_features(requests: DataFrame, files: DataFrame, utilization: DataF
     return found.select(*REQUEST_COLUMNS, "status", *FEATURES)
 
 
-def answer(requests_with_features: DataFrame, tree: Tree) -> DataFrame:
-    """Add the tree's scores and a `verdict`. They are null where a feature is missing."""
-    prediction = F.col("prediction")
-    verdict = F.when(prediction == 1, MAINTENANCE).when(prediction == 0, NO_MAINTENANCE)
-    scored = score(requests_with_features, tree, only_if=F.col("status") == "ok")
-    return scored.withColumn("verdict", verdict)
+def _score_answerable(requests_with_features: DataFrame, tree: Tree) -> DataFrame:
+    return score(requests_with_features, tree, only_if=F.col("status") == "ok")
+
+
+def answer(requests_with_features: DataFrame, model: Model) -> DataFrame:
+    """Add the model's scores and a `verdict`. They are null where a feature is missing."""
+    alert = MAINTENANCE.format(days=model.horizon_days)
+    all_clear = NO_MAINTENANCE.format(days=model.horizon_days)
+    verdict = F.when(F.col("prediction") == 1, alert).when(F.col("prediction") == 0, all_clear)
+    return _score_answerable(requests_with_features, model.tree).withColumn("verdict", verdict)
 
 
 def explain(requests_with_features: DataFrame, tree: Tree) -> DataFrame:
@@ -139,7 +144,7 @@ def replay(requests: DataFrame, files: DataFrame, utilization: DataFrame, tree:
 
     def answered_from(rows: DataFrame, prefix: str) -> DataFrame:
         features = {"sensor_avg": mean_of_totals(prefix)} | version_columns(f"{prefix}kpis")
-        return answer(rows.withColumns(features).withColumn("status", _status()), tree)
+        return _score_answerable(rows.withColumns(features).withColumn("status", _status()), tree)
 
     found = lookup(parsed, [*KEY, "instant"], [knowledge], spread_by=["request_id"])
     with_hindsight = answered_from(found, "total_").withColumnRenamed(

@@ -58,8 +58,8 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCORE_REQUESTS_SQL = f"""
 SELECT request_id, aircraftid, timeid, status, prediction,
-       CASE prediction WHEN 1 THEN '{requests.MAINTENANCE}'
-                       WHEN 0 THEN '{requests.NO_MAINTENANCE}' END AS verdict
+       CASE prediction WHEN 1 THEN 'Unscheduled' WHEN 0 THEN 'No' END
+         || ' maintenance predicted in the next 7 days for that flight.' AS verdict
 FROM ({POINT_LOOKUP_SQL}) LEFT JOIN ({CURRENT_LEAVES_SQL}) ON status = 'ok' AND {REACHES_LEAF_SQL}
 """
 

@@ -11,6 +11,7 @@ from tailwatch.models.registry import Model, load_model, save_model
 from tailwatch.models.scoring import score
 from tailwatch.models.tuning import cross_validation_report
 from tailwatch.operators.events import event_days
+from tailwatch.operators.labels import SWEEP_HORIZONS, label_sweep
 from tailwatch.plans.common import history_of, labeled_samples_of, new_store, samples_of
 from tailwatch.settings import KEY
 from tailwatch.sources.inputs import Inputs
@@ -131,7 +132,8 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test results of trees that look 1, 3, 7 and 14 days ahead."""
     inputs = Inputs(spark, data_dir)
-    return experiments.horizon_models(samples_of(inputs), event_days(inputs.interruptions))
+    labeled = label_sweep(samples_of(inputs), event_days(inputs.interruptions))
+    return experiments.horizon_models(labeled, SWEEP_HORIZONS)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:

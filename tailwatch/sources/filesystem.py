@@ -30,6 +30,10 @@ class Folder:
         """Whether an entry, or the root itself, is there."""
         return self._fs.exists(self._entry(name))
 
+    def create(self) -> None:
+        """Make the root and any missing parents."""
+        self._fs.mkdirs(self._path_class(self.root))
+
     def names_in(self, name: str) -> list[str]:
         """The names of a subfolder's entries."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._entry(name))]

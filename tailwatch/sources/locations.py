@@ -63,13 +63,14 @@ class LocatedInputs(Inputs):
             return materialize(rows) if self._extract_once else rows
         if location.startswith("csv:"):
             return conform(read_sensor_folder(self.spark, location.removeprefix("csv:")), table)
-        output = Store(self.spark, location).snapshot()
+        store = Store(self.spark, location)
+        if store.folder.is_file() or store.version() == 0:
+            return super().read(table)
+        output = store.snapshot()
         for stored in map(Table, _STORED_AS.get(table, ())):
             if output.has(stored):
                 return conform(output.read(stored), table)
-        if output.version:
-            raise TailwatchError(f"{location} holds no table that can serve as {table}")
-        return super().read(table)
+        raise TailwatchError(f"{location} holds no table that can serve as {table}")
 
     def _read_database(self, table: str, location: str) -> DataFrame:
         url, _, name = location.rpartition("#")

@@ -57,8 +57,8 @@ SCHEMAS = {
     ),
 }
 
-# Models saved by this library also record the order of their features.
-_OPTIONAL = {"tree_models": ("features",)}
+# Models saved by this library also record the order of their features and their horizon.
+OPTIONAL_COLUMNS = {"tree_models": _struct(features=T.ArrayType(_TEXT), horizon_days=_INT)}
 
 # A stream cannot look at its files beforehand, so it needs their types exactly as written. The
 # warehouse exports its two counters as integers.
@@ -109,5 +109,5 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             return field.name
         return F.col(given.name).cast(field.dataType).alias(field.name)
 
-    extras = [name for name in _OPTIONAL.get(table, ()) if name in found]
+    extras = [field.name for field in OPTIONAL_COLUMNS.get(table, ()) if field.name in found]
     return rows.select(*map(declared, SCHEMAS[table]), *extras)

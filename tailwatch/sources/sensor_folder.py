@@ -55,14 +55,14 @@ def write_sensor_folder(
     Neighbouring flights of one aircraft share a file until it reaches `target_bytes`, so each
     partition should be in order of aircraft, path and line. Spark's own writers cannot put the
     aircraft into a file's name, so the tasks write the files themselves. Names and contents follow
-    from the rows alone: a task that runs twice replaces its files with identical ones.
+    from the rows alone: a task that runs a second time only adds the files still missing.
     """
     destination = Folder(lines.sparkSession, folder)
     if destination.exists():
         raise StoreError(f"{folder} already exists")
-    destination.publish_text("_STARTED", "")
+    destination.create()
     lines = lines.select("file_path", "line_no", "line", "reason", "aircraftid")
-    writer = _partition_writer(destination.uri(), target_bytes)
+    writer = _partition_writer(destination.uri().replace("s3a://", "s3://", 1), target_bytes)
     rejects = materialize(lines.mapInArrow(writer, lines.schema))
     destination.publish_text("_SUCCESS", "")
     return rejects.drop("aircraftid")
@@ -89,10 +89,11 @@ def _partition_writer(uri: str, target_bytes: int):
             name = f"{hashlib.sha256(self.last_path.encode()).hexdigest()[:24]}-{self.aircraft}.csv"
             if ":" in name or "\0" in name:
                 name = _ENCODED + quote(name)
-            draft = f"{self.root}/.draft-{uuid.uuid4().hex}"
-            with self.filesystem.open_output_stream(draft) as stream:
-                stream.write(HEADER + self.text)
-            self.filesystem.move(draft, f"{self.root}/{name}")
+            draft, final = f"{self.root}/.draft-{uuid.uuid4().hex}", f"{self.root}/{name}"
+            if not self.filesystem.get_file_info(final).is_file:
+                with self.filesystem.open_output_stream(draft) as stream:
+                    stream.write(HEADER + self.text)
+                self.filesystem.move(draft, final)
             self.text = bytearray()
 
     def flights(lines: pa.RecordBatch):

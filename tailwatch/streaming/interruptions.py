@@ -8,8 +8,8 @@ from tailwatch.frames import cached
 from tailwatch.functions.days import day_of
 from tailwatch.operators.events import event_days, look_back
 from tailwatch.operators.requests import REQUEST_COLUMNS, parse_requests
-from tailwatch.operators.skew import lookup
 from tailwatch.settings import KEY, Target
+from tailwatch.skew import lookup
 from tailwatch.sources.store import Commit, Store, Table
 from tailwatch.streaming.sink import start_committing, start_committing_together
 

@@ -39,7 +39,7 @@ def start_answering(
             if commit.has(STREAMED_ANSWERS):
                 answered = commit.read(STREAMED_ANSWERS, STREAMED_ANSWERS.periods_of(asked))
                 asked = asked.join(answered, "request_id", "left_anti")
-            answers = answer(attach_features(asked, features), model.tree).select(
+            answers = answer(attach_features(asked, features), model).select(
                 *ANSWER_COLUMNS,
                 "requested_at",
                 F.lit(model.model_id).cast("long").alias("model_id"),

@@ -7,6 +7,9 @@ from math import inf, nan
 from tailwatch.models.tree import Node
 from tests.support import at, day
 
+MAINTENANCE = "Unscheduled maintenance predicted in the next 7 days for that flight."
+NO_MAINTENANCE = "No maintenance predicted in the next 7 days for that flight."
+
 
 def flight(*readings: tuple[str, object]) -> str:
     """The text of a sensor file with the given times and values."""
@@ -37,7 +40,7 @@ _GOLDEN_FILES = {
 _LATER = at("2024-03-03 02:00")
 
 GOLDEN = {
-    "sensor_files": [(f"acms/{name}", 1, _LATER, text) for name, text in _GOLDEN_FILES.items()],
+    "sensor_files": [(f"archive/{name}", 1, _LATER, text) for name, text in _GOLDEN_FILES.items()],
     "aircraft_utilization": [
         (day("2024-02-23"), "XY-AAA", 4.5, 2, 0, _LATER),
         (day("2024-02-24"), "XY-AAA", 1.0, 1, 15, _LATER),

@@ -3,8 +3,8 @@
 import pytest
 
 from tailwatch.cli import main
-from tailwatch.operators.requests import MAINTENANCE
 from tailwatch.sources.store import Store, Table
+from tests.datasets import MAINTENANCE
 
 
 @pytest.fixture
@@ -21,15 +21,15 @@ def test_build_train_promote_and_score(spark, run, tmp_path, capsys):
     for command in (
         "build-table --data {data} --output {out}/table --horizon 3 --strict",
         "merge-history --labeled-days {out}/table --output {out}/history",
-        "train --labeled-days {out}/history --output {out}/model --seed 1",
+        "train --labeled-days {out}/history --output {out}/model --seed 1 --horizon 3",
         "promote --labeled-days {out}/history --recent {out}/table --models {out}/model"
         " --output {out}/serving",
         "score --data {data} --models {out}/serving --save-to {out}/answers",
     ):
         assert run(command) == 0
     assert Store(spark, str(tmp_path / "answers")).read(Table("answers")).count() == 6
+    assert "in the next 3 days" in capsys.readouterr().out
 
-    capsys.readouterr()
     run("show --output {out}/answers")
     name, folder = capsys.readouterr().out.split()
     assert name == "answers" and spark.read.parquet(folder).count() == 6

@@ -104,6 +104,13 @@ def test_a_refresh_finds_a_newcomer_that_shares_the_newest_stamp(store, golden):
     ]
 
 
+def test_a_refresh_never_silently_skips_a_backdated_row(spark, store, golden):
+    refresh_training_table(store, *raw(golden))
+    backdated = frame(spark, "sensor_files", [("f-XY-AAA.csv", 1, at("2024-01-01"), "")])
+    with pytest.raises(InvalidInput, match="sensor_files .* earlier arrived_at"):
+        refresh_training_table(store, golden.files.unionByName(backdated), *raw(golden)[1:])
+
+
 def test_a_refreshed_table_refuses_another_target_and_another_job(store, golden):
     refresh_training_table(store, *raw(golden))
     with pytest.raises(StoreError, match="horizon_days 7, not 3"):

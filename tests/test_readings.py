@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 
-from tailwatch.functions.parsing import aircraft_of, reading_values
+from tailwatch.functions.parsing import aircraft_of, day_in_name, reading_values
 from tailwatch.operators.readings import daily_means, parse_lines, readings
 from tailwatch.sources.scratch import materialize
 from tailwatch.sources.sensor_folder import read_sensor_folder, write_sensor_folder
@@ -87,6 +87,16 @@ def test_the_aircraft_is_the_last_two_tokens_of_the_base_name(spark):
     assert dict(files.select("file_path", aircraft_of("file_path")).collect()) == names
 
 
+def test_a_name_is_filed_under_its_own_date_whatever_the_folder(spark):
+    names = {
+        "x-20200101-y/f1-20240214-QF-IHBY.csv": day("2024-02-14"),
+        "x-20200101-y/f1-QF-IHBY.csv": None,
+        "f1-20241399-QF-IHBY.csv": None,
+    }
+    files = frame(spark, "sensor_files", [(name, 1, NOON, "") for name in names])
+    assert dict(files.select("file_path", day_in_name("file_path")).collect()) == names
+
+
 def test_the_mean_pools_readings_and_a_night_flight_feeds_two_days(golden):
     means = daily_means(golden.files).where("aircraftid = 'XY-AAA' AND timeid < '2024-02-25'")
     assert tuples(means) == [

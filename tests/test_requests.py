@@ -4,9 +4,9 @@ import pytest
 
 from tailwatch.jobs.scoring import answer_requests, single_request
 from tailwatch.models.registry import current_model
-from tailwatch.operators.requests import MAINTENANCE, NO_MAINTENANCE, replay
+from tailwatch.operators.requests import replay
 from tailwatch.plans import scoring
-from tests.datasets import flight
+from tests.datasets import MAINTENANCE, NO_MAINTENANCE, flight
 from tests.support import assert_same_rows, at, day, frame, run_sql, tuples
 
 

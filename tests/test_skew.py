@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tailwatch.frames import small_frame
-from tailwatch.operators.skew import gather, lookup, repeat_rows, running_totals
+from tailwatch.skew import gather, lookup, repeat_rows, running_totals
 from tests.support import assert_same_rows, tuples
 
 
