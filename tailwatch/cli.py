@@ -9,13 +9,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailwatch.errors import TailwatchError
+from tailwatch.errors import InvalidInput, TailwatchError
 from tailwatch.jobs import archive, corrections, quarantine, scoring, training, training_table
 from tailwatch.jobs.end_to_end import run_end_to_end
 from tailwatch.jobs.refresh import refresh_training_table
 from tailwatch.models.mllib_import import load_mllib_tree
 from tailwatch.models.registry import Model, current_model, save_model
 from tailwatch.operators.readings import READING_COLUMNS, readings
+from tailwatch.operators.requests import ANSWER_COLUMNS
 from tailwatch.plans.catalog import named_queries
 from tailwatch.session import build_session
 from tailwatch.settings import Target, Training
@@ -39,13 +40,14 @@ _OPTIONS = {
     "models": dict(
         dest="tree_models", metavar="PLACE", help="Parquet, or the output of a job that trains"
     ),
+    "days": dict(metavar="DIR", help="use the output of refresh-table, not the raw sources"),
     "recent": dict(metavar="PLACE", required=True, help="labelled rows that judge the candidate"),
     "output": dict(metavar="DIR", required=True, help="the job's output folder"),
     "save-to": dict(dest="output", metavar="DIR", help="also store the result in this folder"),
     "subsystem": dict(action="append", metavar="CODE", help="repeatable; default 3453"),
     "horizon": dict(type=int, default=Target.horizon_days, metavar="DAYS", help="default 7"),
     "seed": dict(type=int, default=Training.seed, help="decides the split and the folds"),
-    "strict": dict(action="store_true", help="stop at invalid input instead of quarantining it"),
+    "strict": dict(action="store_true", help="fail if any input is invalid"),
     "compat": dict(action="store_true", help="use the compatibility rules"),
     "until": dict(type=datetime.fromisoformat, metavar="TIME", help="leave later arrivals out"),
     "run-id": dict(default="", help="a new id starts afresh; the same id resumes"),
@@ -121,7 +123,7 @@ def _train(run: Run) -> DataFrame:
     )
 
 
-@_command("score", "data sensor-files utilization models requests aircraft date save-to")
+@_command("score", "data sensor-files utilization days models requests aircraft date save-to")
 def _score(run: Run) -> DataFrame:
     """Answer a table of requests, or one question."""
     question = run.args.aircraft, run.args.date
@@ -129,8 +131,12 @@ def _score(run: Run) -> DataFrame:
         raise TailwatchError("--aircraft and --date go together")
     inputs = run.inputs
     requests = inputs.requests if None in question else scoring.single_request(run.spark, *question)
-    answers = scoring.answer_requests(requests, inputs.files, inputs.utilization, run.model())
-    return run.keep(scoring.ANSWERS, answers)
+    if run.args.days:
+        days = Store(run.spark, run.args.days).snapshot()
+        answers = scoring.answer_from_stored_days(requests, days, run.model())
+    else:
+        answers = scoring.answer_requests(requests, inputs.files, inputs.utilization, run.model())
+    return run.keep(scoring.ANSWERS, answers.select(ANSWER_COLUMNS))
 
 
 @_command("run-all", f"{_RAW_SOURCES} requests output subsystem horizon seed run-id")
@@ -173,10 +179,14 @@ def _import_model(run: Run) -> None:
         save_model(commit, Model(commit.version, load_mllib_tree(run.spark, run.args.mllib_model)))
 
 
-@_command("validate", f"{_RAW_SOURCES} labeled-days output")
+@_command("validate", f"{_RAW_SOURCES} labeled-days output strict")
 def _validate(run: Run) -> DataFrame:
     """Count the faulty rows of all inputs."""
-    return quarantine.validate_inputs(run.store, *run.raw_sources(), run.inputs.labeled_days)
+    report = quarantine.validate_inputs(run.store, *run.raw_sources(), run.inputs.labeled_days)
+    failed = [f"{row.check_name} ({row.n_failed})" for row in report.collect() if not row.passed]
+    if run.args.strict and failed:
+        raise InvalidInput(f"failed checks: {', '.join(failed)}")
+    return report
 
 
 @_command("read-sensors", "data sensor-files strict save-to")

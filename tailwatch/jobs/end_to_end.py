@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch.jobs.quarantine import REJECTED_KPIS, REJECTED_LINES
-from tailwatch.jobs.refresh import AIRCRAFT_DAYS, known_features, merge_arrivals
-from tailwatch.jobs.scoring import ANSWERS
+from tailwatch.jobs.refresh import AIRCRAFT_DAYS, merge_arrivals
+from tailwatch.jobs.scoring import ANSWERS, answer_from_stored_days
 from tailwatch.jobs.training import METRICS, train_model
 from tailwatch.jobs.training_table import LABELLING_JOB, TRAINING_TABLE
 from tailwatch.models.registry import MODELS, load_model
-from tailwatch.operators.requests import REQUEST_COLUMNS, answer, attach_features, parse_requests
+from tailwatch.operators.requests import REQUEST_COLUMNS
 from tailwatch.settings import Target, Training
 from tailwatch.sources.store import Snapshot, Store
 
@@ -21,10 +21,8 @@ _OUTPUTS = AIRCRAFT_DAYS, TRAINING_TABLE, REJECTED_LINES, REJECTED_KPIS, MODELS,
 
 
 def _answers(store: Snapshot, requests: DataFrame) -> DataFrame:
-    # The first stage kept the half-known days too, so the archive is not parsed a second time.
-    found = attach_features(parse_requests(requests), known_features(store.read(AIRCRAFT_DAYS)))
     label = F.when(F.col("status") == "ok", F.col("label")).alias("label")
-    return answer(found, load_model(store)).select(
+    return answer_from_stored_days(requests, store, load_model(store)).select(
         *REQUEST_COLUMNS, "status", label, "probability", "prediction", "verdict"
     )
 

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailwatch.frames import small_frame
+from tailwatch.jobs.refresh import AIRCRAFT_DAYS, known_features
 from tailwatch.models.registry import Model
 from tailwatch.models.scoring import score
 from tailwatch.operators.features import samples
-from tailwatch.operators.requests import ANSWER_COLUMNS, answer, requested_features
+from tailwatch.operators.requests import (
+    ANSWER_COLUMNS,
+    answer,
+    attach_features,
+    parse_requests,
+    requested_features,
+)
 from tailwatch.settings import KEY
-from tailwatch.sources.store import Store, Table
+from tailwatch.sources.store import Snapshot, Store, Table
 
 FLEET_SCORES = Table("fleet_scores", "timeid")
 ANSWERS = Table("answers")
@@ -29,6 +36,17 @@ def answer_requests(
     return answer(found, model).select(ANSWER_COLUMNS)
 
 
+def answer_from_stored_days(requests: DataFrame, days: Snapshot, model: Model) -> DataFrame:
+    """Answer requests from the `aircraft_days` of a refreshed or streamed labelled table.
+
+    No sensor file is opened, and only the requested weeks are read. Beside `ANSWER_COLUMNS`, the
+    rows have their day's features and label and the model's scores.
+    """
+    parsed = parse_requests(requests)
+    known = known_features(days.read(AIRCRAFT_DAYS, AIRCRAFT_DAYS.periods_of(parsed)))
+    return answer(attach_features(parsed, known), model)
+
+
 def score_fleet(store: Store, files: DataFrame, utilization: DataFrame, model: Model) -> DataFrame:
     """Score every aircraft-day with readings and KPIs, replacing the stored scores."""
     scores = score(samples(files, utilization), model.tree).select(

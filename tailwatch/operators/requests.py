@@ -24,7 +24,9 @@ NO_MAINTENANCE = "No maintenance predicted in the next {days} days for that flig
 REQUEST_COLUMNS = ["request_id", "aircraftid", "timeid"]
 ANSWER_COLUMNS = [*REQUEST_COLUMNS, "status", "prediction", "verdict"]
 
-_FEW_AIRCRAFT = 32
+_MAX_LITERAL_AIRCRAFT = 32
+# Aircraft are broadcast as 8-byte hashes, however long the text that was typed.
+_MAX_BROADCAST_AIRCRAFT = 1_000_000
 
 
 def parse_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -43,19 +45,24 @@ def parse_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def narrow_sources(
     requests: DataFrame, files: DataFrame, utilization: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """If only a few aircraft are asked about, skip the files and KPI rows of all the others.
+    """Drop files and KPI rows of aircraft that nobody asks about, before any text is parsed.
 
-    A literal filter reaches file listings and databases, which a join does not. With more
-    aircraft the sources are returned whole.
+    A few aircraft become a literal filter, which reaches file listings and databases. More become
+    a broadcast join. Beyond that the sources are returned whole; the answers are the same.
     """
-    aircraft = requests.select(F.trim("aircraftid")).distinct()
-    marks = [row[0] for row in aircraft.take(_FEW_AIRCRAFT + 1)]
-    if len(marks) > _FEW_AIRCRAFT:
-        return files, utilization
-    return (
-        files.where(aircraft_of("file_path").isin(marks)),
-        utilization.where(F.col("aircraftid").isin(marks)),
-    )
+    asked = requests.select(F.trim("aircraftid").alias("mark")).distinct()
+    n_asked = asked.count()
+    of_file, of_kpis = aircraft_of("file_path"), F.col("aircraftid")
+    if n_asked <= _MAX_LITERAL_AIRCRAFT:
+        marks = [row.mark for row in asked.collect()]
+        return files.where(of_file.isin(marks)), utilization.where(of_kpis.isin(marks))
+    if n_asked <= _MAX_BROADCAST_AIRCRAFT:
+        hashes = F.broadcast(asked.select(F.xxhash64("mark").alias("asked")))
+        return (
+            files.join(hashes, F.xxhash64(of_file) == F.col("asked"), "left_semi"),
+            utilization.join(hashes, F.xxhash64(of_kpis) == F.col("asked"), "left_semi"),
+        )
+    return files, utilization
 
 
 def _status() -> Column:

@@ -23,8 +23,6 @@ def spark(tmp_path_factory):
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "3g",
-            # Thousands of tiny queries never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone with daylight saving time, far from UTC, which no result may depend on.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(work / "checkpoints"),

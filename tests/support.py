@@ -99,9 +99,10 @@ def _column_types(table: pa.Table) -> list[tuple]:
     ]
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, sql: str) -> None:
     """The result has the columns, types and rows that the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(folder, sql)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(folder, sql)
     assert _column_types(actual) == _column_types(expected), (actual.schema, expected.schema)
     assert_same_rows(actual, expected)
 

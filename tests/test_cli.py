@@ -68,6 +68,18 @@ def test_a_job_stores_its_table(spark, run, tmp_path, command, table, n_rows):
     assert Store(spark, str(tmp_path)).read(Table(table)).count() == n_rows
 
 
+def test_a_question_can_be_answered_from_a_refreshed_table(run, capsys):
+    run("refresh-table --data {data} --output {out} --rows 0")
+    run("score --days {out} --models {data}/tree_models.parquet --aircraft XY-AAA --date 2024-3-1")
+    assert MAINTENANCE in capsys.readouterr().out
+
+
+def test_strict_validation_fails_only_on_faulty_input(run, awkward, capsys):
+    assert run("validate --strict --data {data} --output {out}") == 0
+    assert run(f"validate --strict --data {awkward.folder} --output {{out}}") == 1
+    assert "bad_file_name (10)" in capsys.readouterr().err
+
+
 def test_the_live_scorer_reads_the_learners_output(run, capsys):
     run("stream-retraining --data {data} --output {out}/learner")
     run("stream-live-score --data {data} --learner {out}/learner --output {out}/live")

@@ -1,6 +1,7 @@
 """Every named query against its independent statement in SQL, and on empty input."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -32,13 +33,28 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The outcome of every selected case. Small queries mostly wait, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    folders = {case["dataset"]: request.getfixturevalue(case["dataset"]).folder for case in cases}
+
+    def run(name, dataset):
+        return QUERIES[name](spark, folders[dataset]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("dataset", ["fleet", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name, sql in SQL.items() if sql])
-def test_query_matches_its_sql(spark, request, name, dataset):
+def test_query_matches_its_sql(results, request, name, dataset):
     folder = request.getfixturevalue(dataset).folder
-    assert_matches_sql(QUERIES[name](spark, folder), folder, SQL[name])
+    assert_matches_sql(results[name, dataset].result(), folder, SQL[name])
 
 
+@pytest.mark.parametrize("dataset", ["empty"])
 @pytest.mark.parametrize("name", [name for name, sql in SQL.items() if not sql])
-def test_query_without_sql_survives_empty_input(spark, empty, name):
-    assert len(QUERIES[name](spark, empty.folder).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query_without_sql_survives_missing_data(results, name, dataset):
+    assert results[name, dataset].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)
