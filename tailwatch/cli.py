@@ -334,8 +334,8 @@ def _consolidate(run: Run) -> None:
 
 @_command("unused", "output")
 def _unused(run: Run) -> None:
-    """List the superseded Parquet folders of an output folder."""
-    print("\n".join(run.store.unused_folders()))
+    """List what is superseded in an output folder."""
+    print("\n".join(run.store.unused_paths()))
 
 
 def _parser() -> argparse.ArgumentParser:

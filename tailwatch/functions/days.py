@@ -11,6 +11,12 @@ def day_of(timestamp: str) -> Column:
     return F.col(timestamp).cast("date")
 
 
+def minute_number(timestamp: str) -> Column:
+    """Whole wall-clock minutes since the start of 1970."""
+    hours = F.unix_date(day_of(timestamp)).cast("long") * 24 + F.hour(timestamp)
+    return hours * 60 + F.minute(timestamp)
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month").alias("month_start")

@@ -1,10 +1,10 @@
 """Stored tables in which a correction replaces what it corrects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.frames import cached, union_all
-from tailwatch.functions.numbers import mean_of_totals, pooled_totals, totals_of
+from tailwatch.frames import union_all
+from tailwatch.functions.numbers import TOTALS, mean_of_totals, pooled_totals, totals_of
 from tailwatch.functions.parsing import base_name, day_in_name
 from tailwatch.jobs.quarantine import REJECTED_KPIS
 from tailwatch.operators.kpis import current_kpis, incomplete_kpis
@@ -41,48 +41,50 @@ def upsert_kpis(store: Store, load: DataFrame) -> DataFrame:
     return commit.read(CURRENT_KPIS)
 
 
-def _file_days(load: DataFrame) -> DataFrame:
-    """Reading totals per file and day. Every file, even an empty one, also has an undated row."""
+def _deliveries(load: DataFrame) -> DataFrame:
+    """Every file, even an empty one, with its reading totals per day in an array `days`."""
     accepted = F.isnull("reason")
+    day = F.when(F.isnotnull("timeid"), F.struct(*KEY, *TOTALS))
     return (
         parse_lines(load, keep_headers=True)
         .withColumn("timeid", F.when(accepted, F.col("timeid")))
         .groupBy("file_path", "arrived_at", *KEY)
-        .agg(*totals_of(F.when(accepted, F.col("value"))))
+        .agg(*totals_of(F.col("value")))
+        .groupBy("file_path", "arrived_at")
+        .agg(F.collect_list(day).alias("days"))
     )
 
 
-def _takeovers(store: Snapshot, file_days: DataFrame) -> DataFrame:
-    """The files that win their base name, with their `days` and the delivery each `replaces`."""
+def _takeovers(store: Snapshot, load: DataFrame) -> DataFrame:
+    """The load's deliveries that win their base name, each with the delivery it `replaces`."""
 
     def latest_per_name(deliveries: DataFrame, name: str) -> DataFrame:
         latest = F.max(F.struct("arrived_at", "file_path", "days"))
         return deliveries.groupBy(base_name("file_path").alias("name")).agg(latest.alias(name))
 
-    days_of_file = F.collect_set("timeid").alias("days")
-    offered = file_days.groupBy("file_path", "arrived_at").agg(days_of_file)
     filed = {"name_day": day_in_name("file_path")}
+    offered = _deliveries(load)
     standing = offered.limit(0)
     if store.has(DELIVERIES):
-        standing = store.read(DELIVERIES, DELIVERIES.periods_of(file_days.withColumns(filed)))
+        standing = store.read(DELIVERIES, DELIVERIES.periods_of(load.withColumns(filed)))
     return (
         latest_per_name(offered, "offered")
         .join(latest_per_name(standing, "replaces"), "name", "left")
-        .where(F.isnull("replaces") | (F.col("offered") > F.col("replaces")))
+        .where(F.isnull("replaces") | (_precedence("offered") > _precedence("replaces")))
         .select("offered.*", "replaces")
         .withColumns(filed)
     )
 
 
-def _changes(file_days: DataFrame, takeovers: DataFrame) -> DataFrame:
-    admitted = file_days.where(F.isnotnull("timeid")).join(takeovers, "file_path", "left_semi")
-    replaced = takeovers.select("replaces.file_path", F.explode("replaces.days").alias("timeid"))
-    return union_all(
-        [
-            admitted.drop("arrived_at").withColumn("withdrawn", F.lit(False)),
-            replaced.withColumn("withdrawn", F.lit(True)),
-        ]
-    )
+def _precedence(delivery: str) -> Column:
+    return F.struct(f"{delivery}.arrived_at", f"{delivery}.file_path")
+
+
+def _changes(takeovers: DataFrame) -> DataFrame:
+    def days_of(deliveries: DataFrame, withdrawn: bool) -> DataFrame:
+        return deliveries.select("file_path", F.inline("days"), F.lit(withdrawn).alias("withdrawn"))
+
+    return days_of(takeovers, False).unionByName(days_of(takeovers.select("replaces.*"), True))
 
 
 def _apply_takeovers(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -100,10 +102,8 @@ def merge_sensor_files(store: Store, load: DataFrame) -> DataFrame:
     any order and more than once.
     """
     with store.commit() as commit:
-        with cached(_file_days(load)) as file_days:
-            commit.append(DELIVERIES, _takeovers(commit, file_days))
-            changes = _changes(file_days, commit.added(DELIVERIES))
-            weeks = commit.merge(FILE_DAYS, changes, _apply_takeovers)
+        commit.append(DELIVERIES, _takeovers(commit, load))
+        weeks = commit.merge(FILE_DAYS, _changes(commit.added(DELIVERIES)), _apply_takeovers)
         means = (
             commit.read(FILE_DAYS, weeks)
             .groupBy(KEY)

@@ -29,9 +29,8 @@ def logistic_baseline(rows: DataFrame) -> DataFrame:
         return small_frame(rows.sparkSession, [no_model], _LOGISTIC_SCHEMA)
 
     matrix = training_matrix(rows)
-    # MLlib's default tolerance stops far from the minimum when a feature has outliers. At this one
-    # the optimizer may log a failed line search once no double can improve the loss.
-    learner = LogisticRegression(weightCol="weight", regParam=0.0, maxIter=1000, tol=1e-8)
+    # Outliers flatten the loss along their feature, so the tolerance is tighter than MLlib's own.
+    learner = LogisticRegression(weightCol="weight", regParam=0.0, maxIter=1000, tol=1e-7)
     model = learner.fit(matrix.withColumn("features", array_to_vector("features")))
     coefficients = model.coefficients.toArray().tolist()
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch.frames import small_frame, union_all
+from tailwatch.functions.days import minute_number
 from tailwatch.functions.numbers import TOTALS, mean_of_totals, pooled_totals, totals_of
 from tailwatch.functions.parsing import aircraft_of, parse_day
 from tailwatch.models.registry import Model
@@ -116,7 +117,7 @@ def explain(requests_with_features: DataFrame, tree: Tree) -> DataFrame:
 
 
 def _knowledge_over_time(parsed: DataFrame, files: DataFrame, utilization: DataFrame) -> DataFrame:
-    """Per aircraft-day and instant of interest, what had arrived by then and what came in all."""
+    """Per aircraft-day and instant of a request, what had arrived by then, and what in the end."""
     deliveries = (
         readings(files)
         .groupBy(*KEY, F.col("arrived_at").alias("instant"))
@@ -125,18 +126,14 @@ def _knowledge_over_time(parsed: DataFrame, files: DataFrame, utilization: DataF
     loads = complete_kpis(utilization).select(
         *KEY, F.col("loaded_at").alias("instant"), kpi_version().alias("kpis")
     )
-    questions = parsed.select(*KEY, "instant").dropna()
-    clock = F.col("instant")
-    minute = F.unix_date(clock.cast("date")).cast("long") * 1440 + F.hour(clock) * 60
+    questions = parsed.select(*KEY, "instant", F.lit(True).alias("asked")).dropna()
     timeline = (
         union_all([deliveries, loads, questions])
         .groupBy(*KEY, "instant")
-        .agg(*pooled_totals(), F.max("kpis").alias("kpis"))
-        .withColumn("minute", minute + F.minute(clock))
-    )
-    return running_totals(
-        materialize(timeline), KEY, "instant", "minute", sums=TOTALS, maxima=["kpis"]
+        .agg(*pooled_totals(), F.max("kpis").alias("kpis"), F.max("asked").alias("asked"))
     )
+    in_minutes = materialize(timeline).withColumn("minute", minute_number("instant"))
+    return running_totals(in_minutes, KEY, "instant", "minute", TOTALS, ["kpis"]).where("asked")
 
 
 def replay(requests: DataFrame, files: DataFrame, utilization: DataFrame, tree: Tree) -> DataFrame:

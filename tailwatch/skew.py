@@ -49,7 +49,9 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """
     last = F.col(times) - 1
     first = F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK)))
-    chunks = rows.withColumn("first_copy", first).repartition(*rows.columns, "first_copy")
+    chunks = rows.withColumn("first_copy", first)
+    # Without an explicit number, Spark would merge these partitions because they still look small.
+    chunks = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
     numbers = F.sequence("first_copy", F.least(F.col("first_copy") + _COPIES_PER_CHUNK - 1, last))
     return chunks.withColumn("copy_no", F.explode(numbers)).drop("first_copy", times)
 

@@ -35,7 +35,9 @@ class Folder:
         self._fs.mkdirs(self._path_class(self.root))
 
     def names_in(self, name: str) -> list[str]:
-        """The names of a subfolder's entries."""
+        """The names of a subfolder's entries; none if it does not exist."""
+        if not self.exists(name):
+            return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._entry(name))]
 
     def last_name_in(self, name: str) -> str | None:

@@ -8,6 +8,7 @@ restarts always see the last complete state. One job at a time may write to a st
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -27,6 +28,7 @@ _COMMITS = "_commits"
 _PERIOD = "period"
 _UNDATED = "undated"
 _WRITERS_PER_PERIOD = 4
+_WRITTEN_FOLDER = re.compile(r"\d{8}-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,12 @@ class Table:
         return [row[0] for row in rows.select(self.period()).distinct().collect()]
 
 
+def _period_folders(root: Folder, written: str) -> dict[str, str]:
+    prefix = f"{_PERIOD}="
+    names = [name for name in root.names_in(written) if name.startswith(prefix)]
+    return {name.removeprefix(prefix): f"{written}/{name}" for name in names}
+
+
 class Snapshot:
     """The tables of a store as one commit left them, with the job's own `notes`."""
 
@@ -170,7 +178,7 @@ class Commit(Snapshot):
         return self._scan(table, [path for path in self.folders(table) if path in self._written])
 
     def new_folder(self, purpose: str) -> str:
-        """An unused folder name, relative to the store."""
+        """An unused folder name, relative to the store. Keep it in a note if it holds no table."""
         return f"{purpose}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
@@ -186,9 +194,7 @@ class Commit(Snapshot):
             .drop("writer")
         )
         balanced.write.partitionBy(_PERIOD).parquet(self._folder.path(folder))
-        prefix = f"{_PERIOD}="
-        names = [name for name in self._folder.names_in(folder) if name.startswith(prefix)]
-        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+        return _period_folders(self._folder, folder)
 
     def _register(self, table: Table, schema: StructType, written: dict[str, str]) -> None:
         entry = self._tables.setdefault(table.name, {"schema": schema.jsonValue(), "periods": {}})
@@ -230,23 +236,22 @@ class Store:
             raise StoreError(f"another job has written to {self.folder.root} in the meantime")
         logger.info("published version %d of %s", base + 1, self.folder.root)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of current tables that only older or unfinished commits refer to.
+    def unused_paths(self) -> list[str]:
+        """The earlier commits, and the folders that only they or unfinished commits refer to.
 
         The library never deletes output. A retention job may remove these while nothing runs.
         """
         current = self.snapshot()
-        names = current.table_names()
-        written = {path for name in names for path in self._written_folders(name)}
-        return sorted(written - {path for name in names for path in current.folders(Table(name))})
-
-    def _written_folders(self, table_name: str) -> Iterator[str]:
-        if not self.folder.exists(table_name):
-            return
-        for write in self.folder.names_in(table_name):
-            folder = f"{table_name}/{write}"
-            periods = [f"{folder}/{name}" for name in self.folder.names_in(folder) if "=" in name]
-            yield from map(self.folder.path, periods or [folder])
+        live = {path for name in current.table_names() for path in current.folders(Table(name))}
+        live |= {self.folder.path(str(note)) for note in current.notes.values()}
+        candidates = [*self._written_folders(), *map(self._commit_file, range(1, current.version))]
+        return sorted({self.folder.path(n) for n in candidates if self.folder.exists(n)} - live)
+
+    def _written_folders(self) -> Iterator[str]:
+        for parent in self.folder.names_in(""):
+            for name in filter(_WRITTEN_FOLDER.fullmatch, self.folder.names_in(parent)):
+                folder = f"{parent}/{name}"
+                yield from _period_folders(self.folder, folder).values() or [folder]
 
     def _state(self, version: int) -> dict:
         if version == 0:

@@ -80,6 +80,7 @@ def planted_signal() -> list[tuple]:
     return rows
 
 
+# Made up for the tests: names, dates and values that are deliberately odd or corrupted.
 ODD_NAMES = [
     "plain.csv",
     "a-b/plain.csv",

@@ -160,7 +160,8 @@ def test_compaction_replaces_its_folder_only_when_done(store, golden, awkward, s
     with pytest.raises(Stopped):
         archive.compact_archive(store, awkward.files)
     assert archive.compacted_folder(store) == earlier
-    assert archive.compact_archive(store, awkward.files) != earlier
+    current = archive.compact_archive(store, awkward.files)
+    assert earlier in store.unused_paths() and current not in store.unused_paths()
     assert_matches_sql(store.read(REJECTED_LINES), awkward.folder, sensors.SENSOR_LINE_REJECTS_SQL)
 
 

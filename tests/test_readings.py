@@ -47,6 +47,7 @@ def by_hand(line: str) -> str | tuple[date, float]:
     return (when, value) if plain else "bad_value"
 
 
+# Made-up sensor files, many of whose lines are deliberately corrupted.
 _dates = st.sampled_from(ODD_DATES) | st.dates().map(str) | st.text("012-T ", max_size=11)
 _values = st.sampled_from(ODD_VALUES) | st.floats().map(repr) | st.text("019+-.eE fx", max_size=6)
 _lines = st.tuples(_dates, st.text('ñ "\r', max_size=2), _values).map(";".join) | st.text("; 1\r")

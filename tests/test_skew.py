@@ -37,6 +37,7 @@ def test_gather_divides_only_the_hot_key(spark, as_on_a_cluster):
 
 
 def test_repeat_rows_numbers_the_copies_and_expands_them_in_parallel(spark, as_on_a_cluster):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     counts = small_frame(spark, [("one", 1), ("many", 1_000_001)], "name string, n long")
     copies = repeat_rows(counts, "n")
     summary = copies.groupBy("name").agg(F.count("*"), F.sum("copy_no"))
