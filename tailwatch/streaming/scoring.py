@@ -71,6 +71,7 @@ def start_request_scoring(
 
 def _status_board(days: DataFrame, tree: Tree, recent_days: int) -> DataFrame:
     """One row per aircraft, from sampled days that may each come in several parts."""
+    # KPIs are read anew at each start, so a day's new part has the more recent ones.
     pooled = days.groupBy(KEY).agg(*pooled_totals(), F.max_by("kpis", "is_new").alias("kpis"))
     age = F.datediff(F.max("timeid").over(Window.partitionBy("aircraftid")), "timeid")
     recent = (

@@ -30,6 +30,7 @@ STATEMENTS = [
        (2, 'xy-aaa ', '2024-03-01 23:59:59.999999', '3453'),
        (3, 'XY-BBB', '2024-03-01 12:00:00', '3453 '), (4, 'XY-BBB', '2024-03-01 12:00:00', NULL),
        (5, 'XY-CCC', '2024-03-01 12:00:00', 'it''s'), (9000000000000000000, NULL, NULL, '3453')""",
+    "CREATE VIEW bare_reports AS SELECT aircraftregistration, starttime, subsystem FROM reports",
     "CREATE TABLE no_kpis AS SELECT * FROM kpis WITH NO DATA",
     "CREATE TABLE no_reports AS SELECT * FROM reports WITH NO DATA",
 ]
@@ -94,6 +95,13 @@ def test_times_do_not_depend_on_the_zone_of_the_jvm(spark, url, zone):
     assert starts == [(at("2024-03-01 00:00:00"),), (at("2024-03-01 23:59:59.999999"),)]
 
 
+def test_a_log_without_ids_is_sliced_by_time(spark, url):
+    with_ids = read_interruptions(spark, DatabaseTable(url, "reports"))
+    without = read_interruptions(spark, DatabaseTable(url, "bare_reports"))
+    assert_same_rows(without, with_ids.drop("interruption_id"))
+    assert "numPartitions=8" in executed_plan(without)
+
+
 def test_empty_tables(spark, url):
     assert read_kpis(spark, DatabaseTable(url, "no_kpis")).isEmpty()
     assert read_interruption_days(spark, DatabaseTable(url, "no_reports")).isEmpty()
