@@ -20,6 +20,7 @@ from tailwatch.operators.requests import ANSWER_COLUMNS
 from tailwatch.plans.catalog import named_queries
 from tailwatch.session import build_session
 from tailwatch.settings import Target, Training
+from tailwatch.sources.inputs import MAX_BATCH_BYTES
 from tailwatch.sources.locations import LocatedInputs
 from tailwatch.sources.schemas import SCHEMAS
 from tailwatch.sources.store import Store, Table
@@ -54,11 +55,13 @@ _OPTIONS = {
     "aircraft": dict(help="ask about one aircraft, together with --date"),
     "date": dict(help="year-month-day"),
     "every": dict(metavar="INTERVAL", help="such as '1 minute'; default: catch up, then stop"),
+    "batch-bytes": dict(type=int, metavar="N", help="most input per source and micro-batch"),
     "learner": dict(metavar="DIR", required=True, help="the output of stream-retraining"),
     "mllib-model": dict(metavar="DIR", required=True, help="a model saved by MLlib"),
     "name": dict(help="leave out to list the choices"),
 }
 _RAW_SOURCES = "data sensor-files utilization interruptions"
+_STREAMING = "output every batch-bytes"
 _COMMANDS: dict[str, tuple[Callable, list[str]]] = {}
 
 
@@ -80,6 +83,7 @@ class Run:
             {table: given.get(table) for table in SCHEMAS},
             self.target.subsystems,
             extract_once=args.command != "score",
+            max_batch_bytes=given.get("batch_bytes") or MAX_BATCH_BYTES,
         )
 
     def raw_sources(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -226,49 +230,49 @@ def _merge_means(run: Run) -> DataFrame:
     return corrections.merge_sensor_files(run.store, run.inputs.files)
 
 
-@_command("stream-ingest", "data sensor-files output every")
+@_command("stream-ingest", f"data sensor-files {_STREAMING}")
 def _stream_ingest(run: Run) -> None:
     """Load arriving sensor files, ignoring identical re-sends."""
     files = run.inputs.stream("sensor_files")
     sensors.start_sensor_ingest(run.store, files, run.args.every).awaitTermination()
 
 
-@_command("stream-means", "data sensor-files output every")
+@_command("stream-means", f"data sensor-files {_STREAMING}")
 def _stream_means(run: Run) -> None:
     """Keep daily sensor means current."""
     files = run.inputs.stream("sensor_files")
     sensors.start_daily_means(run.store, files, run.args.every).awaitTermination()
 
 
-@_command("stream-closed-days", "data sensor-files output every")
+@_command("stream-closed-days", f"data sensor-files {_STREAMING}")
 def _stream_closed_days(run: Run) -> None:
     """Keep daily means that become final after two days."""
     files = run.inputs.stream("sensor_files")
     sensors.start_closed_days(run.store, files, every=run.args.every).awaitTermination()
 
 
-@_command("stream-table", f"{_RAW_SOURCES} output subsystem horizon every")
+@_command("stream-table", f"{_RAW_SOURCES} subsystem horizon {_STREAMING}")
 def _stream_table(run: Run) -> None:
     """Maintain the labelled table from three streams."""
     feeds = map(run.inputs.stream, learning.SOURCES)
     learning.start_training_table(run.store, *feeds, run.target, run.args.every).awaitTermination()
 
 
-@_command("stream-score", "data requests sensor-files utilization models output every")
+@_command("stream-score", f"data requests sensor-files utilization models {_STREAMING}")
 def _stream_score(run: Run) -> None:
     """Answer arriving requests from sources at rest."""
     tables = run.inputs.stream("scoring_requests"), run.inputs.files, run.inputs.utilization
     live.start_request_scoring(run.store, *tables, run.model(), run.args.every).awaitTermination()
 
 
-@_command("stream-fleet", "data sensor-files utilization models output every")
+@_command("stream-fleet", f"data sensor-files utilization models {_STREAMING}")
 def _stream_fleet(run: Run) -> None:
     """Keep a board with each aircraft's latest verdict."""
     sources = run.inputs.stream("sensor_files"), run.inputs.utilization, run.model()
     live.start_fleet_status(run.store, *sources, every=run.args.every).awaitTermination()
 
 
-@_command("stream-outcomes", "data requests interruptions output subsystem horizon every")
+@_command("stream-outcomes", f"data requests interruptions subsystem horizon {_STREAMING}")
 def _stream_outcomes(run: Run) -> None:
     """Record what happened in each requested week."""
     feeds = map(run.inputs.stream, ["scoring_requests", "operation_interruptions"])
@@ -276,7 +280,7 @@ def _stream_outcomes(run: Run) -> None:
     query.awaitTermination()
 
 
-@_command("stream-windows", "data interruptions output every")
+@_command("stream-windows", f"data interruptions {_STREAMING}")
 def _stream_windows(run: Run) -> None:
     """Count interruptions per subsystem in sliding windows."""
     reports = run.inputs.stream("operation_interruptions")
@@ -284,7 +288,7 @@ def _stream_windows(run: Run) -> None:
     query.awaitTermination()
 
 
-@_command("stream-retraining", f"{_RAW_SOURCES} models output subsystem horizon every")
+@_command("stream-retraining", f"{_RAW_SOURCES} models subsystem horizon {_STREAMING}")
 def _stream_retraining(run: Run) -> None:
     """Maintain the labelled table, and promote better trees as labels settle."""
     tables = *map(run.inputs.stream, learning.SOURCES), run.inputs.models
@@ -292,7 +296,7 @@ def _stream_retraining(run: Run) -> None:
     query.awaitTermination()
 
 
-@_command("stream-live-score", "data requests learner output every")
+@_command("stream-live-score", f"data requests learner {_STREAMING}")
 def _stream_live_score(run: Run) -> None:
     """Answer arriving requests with the latest model of stream-retraining."""
     requests, learner = run.inputs.stream("scoring_requests"), Store(run.spark, run.args.learner)

@@ -42,9 +42,10 @@ def read_stream(
 class Inputs:
     """A folder that holds each input table as `<name>.parquet`. Tables are opened on first use."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES):
         self.spark = spark
         self.folder = folder
+        self.max_batch_bytes = max_batch_bytes
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -56,7 +57,7 @@ class Inputs:
 
     def stream(self, table: str) -> DataFrame:
         """A table as a stream of its files."""
-        return read_stream(self.spark, table, self.path(table))
+        return read_stream(self.spark, table, self.path(table), self.max_batch_bytes)
 
     @cached_property
     def files(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailwatch.errors import TailwatchError
 from tailwatch.settings import NAVIGATION
 from tailwatch.sources import jdbc
-from tailwatch.sources.inputs import Inputs
+from tailwatch.sources.inputs import MAX_BATCH_BYTES, Inputs
 from tailwatch.sources.schemas import conform
 from tailwatch.sources.scratch import materialize
 from tailwatch.sources.sensor_folder import read_sensor_folder
@@ -43,8 +43,9 @@ class LocatedInputs(Inputs):
         locations: Mapping[str, str | None],
         subsystems: Sequence[str] = (NAVIGATION,),
         extract_once: bool = True,
+        max_batch_bytes: int = MAX_BATCH_BYTES,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, max_batch_bytes)
         self._locations = locations
         self._subsystems = subsystems
         self._extract_once = extract_once

@@ -80,6 +80,13 @@ def test_strict_validation_fails_only_on_faulty_input(run, awkward, capsys):
     assert "bad_file_name (10)" in capsys.readouterr().err
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, run, golden, tmp_path):
+    golden.files.repartition(3).write.parquet(str(tmp_path / "landing"))
+    run("stream-closed-days --sensor-files {out}/landing --output {out}/days --batch-bytes 1")
+    store = Store(spark, str(tmp_path / "days"))
+    assert store.version() == 3 and store.read(Table("closed_days")).count() == 8
+
+
 def test_the_live_scorer_reads_the_learners_output(run, capsys):
     run("stream-retraining --data {data} --output {out}/learner")
     run("stream-live-score --data {data} --learner {out}/learner --output {out}/live")
