@@ -17,8 +17,8 @@ CURRENT_KPIS = Table("current_kpis", "timeid")
 DISTINCT_REJECTED_KPIS = Table(REJECTED_KPIS.name, "timeid")
 
 # Filed under the date in the base name, so that a load finds its namesakes in a few weeks.
-DELIVERIES = Table("deliveries", "name_day")
-FILE_DAYS = Table("file_days", "timeid")
+DELIVERIES = Table("deliveries", "name_day", spread_by="file_path")
+FILE_DAYS = Table("file_days", "timeid", spread_by="file_path")
 DAILY_MEANS = Table("daily_means", "timeid")
 
 

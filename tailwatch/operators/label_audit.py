@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tailwatch.functions.days import aircraft_days_between, day_of, month_start
 from tailwatch.functions.numbers import is_finite
 from tailwatch.operators.events import dated_reports, look_back
+from tailwatch.operators.kpis import complete_kpis
 from tailwatch.settings import HORIZON_DAYS, KEY, Target
 from tailwatch.sources.scratch import materialize
 
@@ -74,6 +75,36 @@ def unanchored_events(
     )
 
 
+def compat_differences(
+    means: DataFrame, utilization: DataFrame, events: DataFrame, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Per month, the labelled table's rows and positives under both sets of rules.
+
+    `n_labels_lost` counts the samples that only the default rules call positive. Repeated rows are
+    counted by multiplication and never produced.
+    """
+    loads = complete_kpis(utilization).groupBy(KEY).agg(F.count("*").alias("n_loads"))
+    is_sample, is_event = F.isnotnull("n_loads"), F.isnotnull("n_events")
+    coming = aircraft_days_between(0, horizon_days - 1)
+    positive, anchored = F.col("positive"), F.col("anchored")
+    copies = F.col("n_loads") * F.coalesce("n_events", F.lit(1))
+    return (
+        means.join(loads, KEY)
+        .join(events, KEY, "full")
+        .withColumn("positive", F.max(is_event).over(coming))
+        .withColumn("anchored", F.max(is_event & is_sample).over(coming))
+        .where(is_sample)
+        .groupBy(month_start("timeid"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(positive).alias("n_positive"),
+            F.sum(copies).alias("n_compat_rows"),
+            F.sum(F.when(anchored, copies).otherwise(0)).alias("n_compat_positive"),
+            F.count_if(positive & ~anchored).alias("n_labels_lost"),
+        )
+    )
+
+
 def subsystem_label_balance(
     samples: DataFrame, interruptions: DataFrame, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from tailwatch.plans.labeling import (
     FEATURE_JOIN_SQL,
     SUBSYSTEM_EVENTS_SQL,
     TRAINING_TABLE_COMPAT_SQL,
+    TRAINING_TABLE_SQL,
     UTILIZATION_UPSERT_SQL,
 )
 from tailwatch.plans.sensors import (
@@ -183,6 +184,27 @@ GROUP BY ALL
 """
 
 
+def compat_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, what leaving the compatibility rules changes in the labelled table."""
+    inputs = Inputs(spark, data_dir)
+    means, events = daily_means(inputs.files), event_days(inputs.interruptions)
+    return label_audit.compat_differences(means, inputs.utilization, events)
+
+
+COMPAT_DIFFERENCES_SQL = f"""
+SELECT date_trunc('month', timeid)::DATE AS month_start, count(*) AS n_rows,
+       sum(t.label)::BIGINT AS n_positive, sum(copies)::BIGINT AS n_compat_rows,
+       sum(copies * c.label)::BIGINT AS n_compat_positive,
+       count(*) FILTER (t.label > c.label) AS n_labels_lost
+FROM ({TRAINING_TABLE_SQL}) t
+JOIN (
+  SELECT timeid, aircraftid, label, count(*) AS copies
+  FROM ({TRAINING_TABLE_COMPAT_SQL}) GROUP BY ALL
+) c USING (timeid, aircraftid)
+GROUP BY 1
+"""
+
+
 def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which labels are final, still open, or known only through a late report."""
     inputs = Inputs(spark, data_dir)

@@ -36,8 +36,8 @@ class Table:
     """A table's name and layout.
 
     With a `date_column` it is partitioned into periods, weeks or single days, named by their first
-    date. Updates then read and rewrite only the periods that they touch. A table whose periods are
-    always large names a column to `spread_by`, so that several tasks write each of them.
+    date. Updates then read and rewrite only the periods that they touch. A table whose rows may
+    crowd into one day names a column to `spread_by`, so that several tasks write each period.
     """
 
     name: str

@@ -16,7 +16,7 @@ from tailwatch.streaming.sink import start_committing, start_committing_together
 WINDOW_MEMBERS = Table("window_members", "window_start")
 INTERRUPTION_WINDOWS = Table("interruption_windows", "window_start")
 COMING_INTERRUPTIONS = Table("coming_interruptions", "timeid")
-REQUEST_OUTCOMES = Table("request_outcomes", "timeid")
+REQUEST_OUTCOMES = Table("request_outcomes", "timeid", spread_by="request_id")
 
 
 def start_interruption_windows(

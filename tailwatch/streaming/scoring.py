@@ -21,7 +21,7 @@ from tailwatch.streaming.sink import start_committing
 
 DAY_FEATURES = Table("day_features", "timeid")
 # A retry repeats `requested_at`, so an earlier answer can only lie in that week.
-STREAMED_ANSWERS = Table("answers", "requested_at")
+STREAMED_ANSWERS = Table("answers", "requested_at", spread_by="request_id")
 FLEET_STATUS = Table("fleet_status")
 
 # Given the weeks that a batch asks about: their features per aircraft-day, and the model to use.

@@ -14,7 +14,7 @@ from tailwatch.settings import KEY
 from tailwatch.sources.store import Commit, Store, Table
 from tailwatch.streaming.sink import start_committing
 
-SEEN_DELIVERIES = Table("seen_deliveries", "name_day")
+SEEN_DELIVERIES = Table("seen_deliveries", "name_day", spread_by="file_path")
 LIVE_MEANS = Table("live_means", "timeid")
 CLOSED_DAYS = Table("closed_days", "timeid")
 LATE_READINGS = Table("late_readings")
