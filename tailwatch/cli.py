@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch.errors import InvalidInput, TailwatchError
@@ -193,11 +194,16 @@ def _validate(run: Run) -> DataFrame:
     return report
 
 
-@_command("read-sensors", "data sensor-files strict save-to")
+@_command("read-sensors", "data sensor-files output strict")
 def _read_sensors(run: Run) -> DataFrame:
-    """Parse sensor files into readings."""
+    """Parse all sensor files into one table of readings."""
     parsed = readings(run.inputs.files, run.args.strict).select(READING_COLUMNS)
-    return run.keep(Table("parsed_readings"), parsed)
+    try:
+        return run.keep(Table("parsed_readings"), parsed)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise InvalidInput(error.getMessageParameters()["errorMessage"]) from error
 
 
 @_command("ingest", "data sensor-files output")

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tailwatch.errors import TailwatchError
 from tailwatch.sources.filesystem import Folder, escape_glob
@@ -23,6 +24,12 @@ def read_table(spark: SparkSession, table: str, path: str) -> DataFrame:
         raise
 
 
+def file_stream_reader(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    """A reader that takes every new file, in batches of bounded size."""
+    # By default a file is skipped if it was modified a week before the newest one seen.
+    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+
+
 def read_stream(
     spark: SparkSession, table: str, path: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
@@ -31,11 +38,7 @@ def read_stream(
         # Spark accepts a single file as a stream only when it is given as a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{escape_glob(folder)}{slash}{{{escape_glob(name)}}}"
-    reader = spark.readStream.schema(FILE_SCHEMAS[table]).options(
-        maxBytesPerTrigger=max_batch_bytes,
-        # By default a file is skipped if it was modified a week before the newest one seen.
-        maxFileAge="36500d",
-    )
+    reader = file_stream_reader(spark, max_batch_bytes).schema(FILE_SCHEMAS[table])
     return conform(reader.parquet(path), table)
 
 

@@ -11,7 +11,7 @@ from tailwatch.sources import jdbc
 from tailwatch.sources.inputs import MAX_BATCH_BYTES, Inputs
 from tailwatch.sources.schemas import conform
 from tailwatch.sources.scratch import materialize
-from tailwatch.sources.sensor_folder import read_sensor_folder
+from tailwatch.sources.sensor_folder import read_sensor_folder, stream_sensor_folder
 from tailwatch.sources.store import Store, Table
 
 # The tables of a store that can stand for an input table, in order of preference.
@@ -73,6 +73,16 @@ class LocatedInputs(Inputs):
                 return conform(output.read(stored), table)
         raise TailwatchError(f"{location} holds no table that can serve as {table}")
 
+    def stream(self, table: str) -> DataFrame:
+        """A folder of Parquet files, or of real sensor files, as a stream."""
+        location = self.path(table)
+        if location.startswith("jdbc:"):
+            raise TailwatchError(f"{table} cannot be streamed from a database")
+        if location.startswith("csv:"):
+            folder = location.removeprefix("csv:")
+            return conform(stream_sensor_folder(self.spark, folder, self.max_batch_bytes), table)
+        return super().stream(table)
+
     def _read_database(self, table: str, location: str) -> DataFrame:
         url, _, name = location.rpartition("#")
         if table not in _LOGIN_PREFIXES:

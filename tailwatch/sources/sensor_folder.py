@@ -7,12 +7,14 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tailwatch.errors import StoreError
 from tailwatch.functions.parsing import base_name
 from tailwatch.sources.filesystem import Folder
+from tailwatch.sources.inputs import MAX_BATCH_BYTES, file_stream_reader
 from tailwatch.sources.scratch import materialize
 
 HEADER = b"ts;channel;value\n"
@@ -36,7 +38,18 @@ def read_sensor_folder(spark: SparkSession, folder: str) -> DataFrame:
     files without opening them. As everywhere in Spark, zero-length files and names that begin
     with a dot or an underscore are not seen.
     """
-    reader = spark.read.format("binaryFile").schema(_FILE_COLUMNS)
+    return _load_files(spark.read, folder)
+
+
+def stream_sensor_folder(
+    spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """Like `read_sensor_folder`, but follow the folder. Files must be moved into it complete."""
+    return _load_files(file_stream_reader(spark, max_batch_bytes), folder)
+
+
+def _load_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    reader = reader.format("binaryFile").schema(_FILE_COLUMNS)
     path = _percent_decode(F.col("_metadata.file_path"))
     was_encoded = base_name(path).startswith(_ENCODED)
     return reader.load(folder, recursiveFileLookup=True).select(

@@ -4,7 +4,7 @@ import pytest
 
 from tailwatch.cli import main
 from tailwatch.sources.store import Store, Table
-from tests.datasets import MAINTENANCE
+from tests.datasets import MAINTENANCE, flight
 
 
 @pytest.fixture
@@ -87,6 +87,20 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, run, golden, tmp_path
     assert store.version() == 3 and store.read(Table("closed_days")).count() == 8
 
 
+def test_real_sensor_files_can_be_streamed_and_read_strictly(spark, run, tmp_path, capsys):
+    for depth, value in enumerate([1, 3, "ERR"]):
+        folder = tmp_path.joinpath("landing", *["deeper"] * depth)
+        folder.mkdir()
+        (folder / f"f{depth}-XY-AAA.csv").write_text(flight(("2024-02-01", value)))
+        run("stream-means --sensor-files csv:{out}/landing --output {out}/means")
+    [mean] = Store(spark, str(tmp_path / "means")).read(Table("live_means")).collect()
+    assert (mean.n_readings, mean.sensor_avg) == (2, 2.0)
+
+    read = "read-sensors --sensor-files csv:{out}/landing --output {out}/readings"
+    assert (run(read), run(read + " --strict")) == (0, 1)
+    assert "f2-XY-AAA.csv, line 2: bad_value" in capsys.readouterr().err
+
+
 def test_the_live_scorer_reads_the_learners_output(run, capsys):
     run("stream-retraining --data {data} --output {out}/learner")
     run("stream-live-score --data {data} --learner {out}/learner --output {out}/live")
@@ -108,6 +122,7 @@ def test_named_queries_are_listed_and_run(run, capsys):
         ("train --labeled-days {out}/nowhere --output {out}", "nowhere does not exist"),
         ("build-table --data {data} --output {out} --horizon 0", "at least 1"),
         ("score --data {data} --aircraft XY-AAA", "go together"),
+        ("stream-retraining --data {data} --output {out} --horizon 3", "not look 3 days ahead"),
         ("query --name nonsense --data {data}", "no query named nonsense"),
     ],
 )
