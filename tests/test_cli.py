@@ -1,6 +1,8 @@
 """The command line, with the output of one command as the input of the next."""
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.linalg import Vectors
 
 from tailwatch.cli import main
 from tailwatch.sources.store import Store, Table
@@ -80,12 +82,19 @@ def test_strict_validation_fails_only_on_faulty_input(run, awkward, capsys):
     assert "bad_file_name (10)" in capsys.readouterr().err
 
 
-def test_a_backlog_is_worked_off_in_bounded_batches(spark, run, golden, tmp_path):
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, run, golden, tmp_path, capsys):
     golden.files.repartition(3).write.parquet(str(tmp_path / "landing"))
     run("stream-closed-days --sensor-files {out}/landing --output {out}/days --batch-bytes 1")
     store = Store(spark, str(tmp_path / "days"))
     assert store.version() == 3 and store.read(Table("closed_days")).count() == 8
 
+    late = Table("late_readings")
+    scattered, n_late = store.snapshot().folders(late), store.read(late).count()
+    run("consolidate --output {out}/days")
+    run("unused --output {out}/days")
+    assert set(scattered) < set(capsys.readouterr().out.split())
+    assert len(store.snapshot().folders(late)) == 1 and store.read(late).count() == n_late > 0
+
 
 def test_real_sensor_files_can_be_streamed_and_read_strictly(spark, run, tmp_path, capsys):
     for depth, value in enumerate([1, 3, "ERR"]):
@@ -101,6 +110,15 @@ def test_real_sensor_files_can_be_streamed_and_read_strictly(spark, run, tmp_pat
     assert "f2-XY-AAA.csv, line 2: bad_value" in capsys.readouterr().err
 
 
+def test_an_imported_mllib_tree_answers_questions(spark, run, tmp_path, capsys):
+    rows = [(Vectors.dense(level, 0, 0, 0), float(level > 50)) for level in (10, 20, 60, 90)]
+    fitted = DecisionTreeClassifier().fit(spark.createDataFrame(rows, ["features", "label"]))
+    fitted.save(str(tmp_path / "mllib"))
+    run("import-model --mllib-model {out}/mllib --output {out}/model")
+    run("score --data {data} --models {out}/model --aircraft XY-AAA --date 2024-3-1")
+    assert MAINTENANCE in capsys.readouterr().out
+
+
 def test_the_live_scorer_reads_the_learners_output(run, capsys):
     run("stream-retraining --data {data} --output {out}/learner")
     run("stream-live-score --data {data} --learner {out}/learner --output {out}/live")
