@@ -4,23 +4,28 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch.errors import TailwatchError
 
 
+@cache
+def _single_machine_root() -> str:
+    own = tempfile.mkdtemp(prefix="tailwatch-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    return own
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise TailwatchError("set spark.checkpoint.dir to a folder that all executors can reach")
-    own = tempfile.mkdtemp(prefix="tailwatch-")
-    atexit.register(shutil.rmtree, own, ignore_errors=True)
-    context.setCheckpointDir(own)
-    return own
+    return _single_machine_root()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
