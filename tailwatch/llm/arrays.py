@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-_CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 20
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD_BYTES = 64
@@ -17,12 +18,16 @@ NOT_WHITE_SPACE = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
 LETTERS = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that working memory follows a chunk and not a whole batch."""
     for batch in batches:
         if batch.num_rows:
             sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-            for start, n_rows in zip(*runs(np.cumsum(sizes) // _CHUNK_BYTES)):
+            ends = np.cumsum(sizes, dtype=np.int64)
+            n_chunks = ends[-1] // chunk_bytes + 1
+            for start, n_rows in zip(*runs(ends * n_chunks // (ends[-1] + 1))):
                 yield batch.slice(start, n_rows)
 
 
@@ -72,6 +77,11 @@ def to_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def translate(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Look bytes up in a table of 256 one-byte values, without widening them to indices."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = values ^ (values >> np.uint64(30))
@@ -107,23 +117,27 @@ class Words:
     def __init__(self, texts: pa.Array, is_word_byte: np.ndarray = NOT_WHITE_SPACE):
         ended = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
         self.data, self.offsets = to_bytes(ended)
-        edges = np.flatnonzero(np.diff(is_word_byte.take(self.data), prepend=False))
+        self._padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        edges = np.flatnonzero(np.diff(translate(self.data, is_word_byte), prepend=False))
         self.start, self.end = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.start, self.offsets)
         self.count = np.diff(self.first)
 
-    def hashes(self, leading_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its leading bytes."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        length = (self.end - self.start).clip(max=leading_bytes)
-        hashes = combine(mix(eight_bytes_at[self.start] & _LOW_BYTES[length.clip(max=8)]), length)
+    def eight_bytes(self, start: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        """Up to eight of the `n_bytes` bytes from each `start` on, as a little-endian number."""
+        everywhere = np.ndarray(len(self.data), "<u8", self._padded, strides=(1,))
+        return everywhere[start] & _LOW_BYTES.take(n_bytes, mode="clip")
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        length = self.end - self.start
+        hashes = combine(mix(self.eight_bytes(self.start, length)), length)
         longer = np.flatnonzero(length > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = length[longer] - done
-            block = eight_bytes_at[self.start[longer] + done] & _LOW_BYTES[left.clip(max=8)]
+            block = self.eight_bytes(self.start[longer] + done, left)
             hashes[longer] = combine(hashes[longer], block)
             longer = longer[left > 8]
         for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(padded[self.start[word] :][: length[word]])
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.start[word] : self.end[word]])
         return hashes

@@ -1,70 +1,140 @@
-"""Byte-pair merging of one pre-token, with a rank queue kept in a hierarchical bitmap.
+"""Byte-pair merging of pre-tokens, with a rank queue kept in a hierarchical bitmap.
 
-The parts of the pre-token form a linked list. Each merge rank has a bucket of list positions where
-that merge was once possible, and two levels of bits tell which buckets hold any. Finding the next
-merge takes two find-first-set steps instead of a scan, so a pre-token of a megabyte is no problem.
+The parts of the pre-tokens form one linked list. Each merge rank has a bucket of list positions
+where that merge was once possible, and a tree of bits tells which buckets hold any. Finding the next
+rank takes a find-first-set per level instead of a scan, and its whole bucket is merged in one
+vectorised step. The cost so follows the number of bytes, however long a single pre-token is.
 """
 
-from collections.abc import Mapping
-from heapq import heappop, heappush
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-_WORD_BITS = 256
+import numpy as np
+
+from tailwatch.llm import arrays
+
+_WORD_BITS = 64
+# Pre-tokens share a list up to this size. Merging takes some 70 bytes of memory for each byte.
+_LIST_BYTES = 2 << 20
+# Stands between two pre-tokens, and in the place of a part that its predecessor has absorbed.
+_NO_TOKEN = -1
+
+
+class RankQueue:
+    """Buckets of positions, from which the one of the lowest rank is taken first."""
+
+    def __init__(self, n_ranks: int):
+        self._buckets = defaultdict(list)
+        # From the leaves up. A bit is set if the bucket, or the word below it, is not empty.
+        self._levels = []
+        while n_ranks > 1 or not self._levels:
+            n_ranks = -(-n_ranks // _WORD_BITS)
+            self._levels.append([0] * n_ranks)
+
+    def __bool__(self) -> bool:
+        return bool(self._levels[-1][0])
+
+    def push(self, rank: int, positions: np.ndarray) -> None:
+        """Add positions to a rank's bucket."""
+        if rank not in self._buckets:
+            word = rank
+            for level in self._levels:
+                word, bit = divmod(word, _WORD_BITS)
+                level[word] |= 1 << bit
+        self._buckets[rank].append(positions)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank that has positions, and all of them."""
+        rank = 0
+        for level in reversed(self._levels):
+            first_set = (level[rank] & -level[rank]).bit_length() - 1
+            rank = rank * _WORD_BITS + first_set
+        word = rank
+        for level in self._levels:
+            word, bit = divmod(word, _WORD_BITS)
+            level[word] ^= 1 << bit
+            if level[word]:
+                break
+        return rank, np.concatenate(self._buckets.pop(rank))
 
 
 class Merger:
-    """Merges the pair of lowest rank first, and of equal pairs the leftmost. Not thread-safe."""
+    """Merges the pair of lowest rank first, and of equal pairs the leftmost."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = ranks
-        # The lowest rank gets the highest bit, because `bit_length` is Python's find-first-set.
-        self._tokens = sorted(ranks, key=ranks.get, reverse=True)
-        self._slots = {token: slot for slot, token in enumerate(self._tokens)}
-        self._buckets = [[] for _ in self._tokens]
-        self._words = [0] * (len(ranks) // _WORD_BITS + 1)
-        self._bits = [1 << bit for bit in range(max(_WORD_BITS, len(self._words)))]
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The ranks of the tokens that the bytes end up as."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        slot_of, tokens, buckets = self._slots.get, self._tokens, self._buckets
-        words, bits, summary, size = self._words, self._bits, 0, len(piece)
-        # A part is known by its first byte. A part that has been absorbed points past the end.
-        following, preceding = [*range(1, size + 2), size + 1], list(range(-1, size))
-        new_pairs = zip(range(size - 1), range(2, size + 1))
-
-        while True:
-            for start, end in new_pairs:
-                slot = slot_of(piece[start:end])
-                if slot is not None:
-                    heappush(buckets[slot], start)
-                    word = slot // _WORD_BITS
-                    words[word] |= bits[slot % _WORD_BITS]
-                    summary |= bits[word]
-            if not summary:
-                break
-            word = summary.bit_length() - 1
-            bit = words[word].bit_length() - 1
-            slot = word * _WORD_BITS + bit
-            start = heappop(buckets[slot])
-            if not buckets[slot]:
-                words[word] ^= bits[bit]
-                if not words[word]:
-                    summary ^= bits[word]
-
-            new_pairs = []
-            middle = following[start]
-            end = following[middle]
-            # The entry is stale if either part has taken part in another merge since.
-            if end - start == len(tokens[slot]):
-                following[start], following[middle], preceding[end] = end, size + 1, start
-                if start:
-                    new_pairs.append((preceding[start], end))
-                if end < size:
-                    new_pairs.append((start, following[end]))
-
-        ids, start = [], 0
-        while start < size:
-            ids.append(self._ranks[piece[start : following[start]]])
-            start = following[start]
-        return ids
+        self._of_byte = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._lengths[list(ranks.values())] = list(map(len, ranks))
+        pairs = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        beyond_all = 2**63 - 1, _NO_TOKEN
+        self._pairs, self._merged = np.array([*sorted(pairs.items()), beyond_all]).T.copy()
+
+    def encode(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all pieces in one array, and the offsets at which each piece's begin."""
+        ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for first, n in zip(*arrays.runs(np.cumsum(list(map(len, pieces))) // _LIST_BYTES)):
+            some = pieces[first : first + n]
+            their_ids, offsets = self._merge(some, singly=False) or self._merge(some, singly=True)
+            ids.append(their_ids)
+            counts.append(np.diff(offsets))
+        return np.concatenate(ids), arrays.offsets_of(np.concatenate(counts))
+
+    def _merge(self, pieces: Sequence[bytes], singly: bool) -> tuple[np.ndarray, np.ndarray] | None:
+        """Without `singly`, give up if a merge makes one of a lower rank possible.
+
+        That one would have to come before the rest of the bucket. Ranks that were learned by
+        merging never do this; for others, each step takes only the first position of each piece.
+        """
+        bounds = arrays.offsets_of([len(piece) + 1 for piece in pieces])
+        token = self._of_byte[np.frombuffer(b" ".join([b"", *pieces, b""]), np.uint8)]
+        token[bounds] = _NO_TOKEN
+        # A piece that is a token as a whole is taken as it is.
+        whole = np.array([self._ranks.get(piece, _NO_TOKEN) for piece in pieces], np.int64)
+        known = np.flatnonzero(whole != _NO_TOKEN)
+        token[arrays.ranges(bounds[known], np.diff(bounds)[known])] = _NO_TOKEN
+        token[bounds[known] + 1] = whole[known]
+        following, preceding = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
+        queue = RankQueue(len(self._lengths))
+
+        def offer(positions: np.ndarray) -> np.ndarray:
+            pair = token[positions] << 32 | token[following[positions]]
+            found = self._pairs.searchsorted(pair)
+            hits = np.flatnonzero(self._pairs[found] == pair)
+            hits = hits[self._merged[found[hits]].argsort()]
+            ranks, positions = self._merged[found[hits]], positions[hits]
+            cuts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist(), len(ranks)]
+            for start, end in zip(cuts, cuts[1:]) if len(ranks) else ():
+                queue.push(ranks.item(start), positions[start:end])
+            return ranks
+
+        offer(np.flatnonzero(token != _NO_TOKEN))
+        while queue:
+            rank, left = queue.pop()
+            # An entry is stale if either of its parts has taken part in another merge since.
+            span = following[following[left]] - left
+            left = np.sort(left[(token[left] != _NO_TOKEN) & (span == self._lengths[rank])])
+            if not len(left):
+                continue
+            if singly:
+                queue.push(rank, left)
+                left = left[arrays.runs(bounds.searchsorted(left))[0]]
+            elif (overlaps := following[left[:-1]] == left[1:]).any():
+                first, n = arrays.runs(np.append(0, np.cumsum(~overlaps)))
+                left = left[(np.arange(len(left)) - first.repeat(n)) % 2 == 0]
+            right = following[left]
+            token[left], token[right] = rank, _NO_TOKEN
+            following[left] = following[right]
+            preceding[following[right]] = left
+
+            before = preceding[left]
+            offered = offer(np.concatenate([left, before[:1], before[1:][before[1:] != left[:-1]]]))
+            if not singly and len(offered) and offered[0] < rank:
+                return None
+        starts = np.flatnonzero(token != _NO_TOKEN)
+        return token[starts].astype(np.int32), starts.searchsorted(bounds)

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tailwatch.errors import SchemaError
-from tailwatch.llm.arrays import text_chunks
+from tailwatch.llm.arrays import CHUNK_BYTES, text_chunks
 from tailwatch.sources.scratch import materialize
 
 KEY = ["key_id", "key_text"]
@@ -93,19 +93,23 @@ def broadcast_if_small(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def with_text_results(
-    rows: DataFrame, compute: Callable[..., dict], schema: str, *other_inputs: str
+    rows: DataFrame,
+    compute: Callable[..., dict],
+    schema: str,
+    *other_inputs: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns in `schema`, which `compute` makes from an Arrow array of texts.
 
-    It gets whole texts, about a megabyte at a time, with nulls read as empty, and one more array
-    for each of `other_inputs`. No other column leaves the JVM.
+    It gets whole texts, about `chunk_bytes` at a time, with nulls read as empty, and one more
+    array for each of `other_inputs`. No other column leaves the JVM.
     """
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
     @F.arrow_udf(result_type)
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in text_chunks(map(pa.RecordBatch.from_struct_array, batches)):
+        for chunk in text_chunks(map(pa.RecordBatch.from_struct_array, batches), chunk_bytes):
             yield pa.record_batch(compute(*chunk.columns), schema=arrow_schema).to_struct_array()
 
     inputs = F.struct(F.make_valid_utf8(text_or_empty()).alias("text"), *other_inputs)

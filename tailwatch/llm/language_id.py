@@ -23,7 +23,7 @@ from tailwatch.llm.corpus import Corpus, with_text_results
 
 UNDETERMINED = "und"
 
-_ORDERS = 2, 3, 4
+_ORDERS = 2, 4
 _HASH_BITS = 17
 _N_BUCKETS = 1 << _HASH_BITS
 # With the number of buckets, this bounds the counts that are collected and the model: 40 MB.
@@ -137,7 +137,7 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     spaced = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
     data, offsets = arrays.to_bytes(spaced)
-    data = _LETTER_OR_SPACE.take(data)
+    data = arrays.translate(data, _LETTER_OR_SPACE)
     keep = (data != _SPACE) | (np.roll(data, 1) != _SPACE)
     keep[offsets[:-1]] = True
     offsets = arrays.offsets_of(np.add.reduceat(keep, offsets[:-1], dtype=np.int32))
@@ -157,7 +157,8 @@ def _evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     buckets, offsets = _ngrams(texts)
     sums = np.zeros((len(weights), len(texts)))
     for total, of_bit in zip(sums, weights):
-        total += np.add.reduceat(of_bit.take(buckets), offsets[:-1], axis=1).sum(axis=0)
+        found = of_bit.take(buckets, mode="wrap")
+        total += np.add.reduceat(found, offsets[:-1], axis=1).sum(axis=0)
     return (sums / (np.diff(offsets) * len(_ORDERS) + _NEUTRAL_NGRAMS)).T
 
 

@@ -1,9 +1,7 @@
 """Each operator as a query over a folder of tables, with digests in place of its bulky outputs."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from tailwatch.llm.near_dedup import find_near_duplicates
 from tailwatch.llm.secret_scan import FORMS, scan_secrets
 from tailwatch.llm.sharding import ShardedTable, reshard, text_size
 from tailwatch.llm.substring_dedup import remove_repeats
-from tailwatch.llm.tokenization import Vocabulary, decode, encode
+from tailwatch.llm.tokenization import Vocabulary, encode
 from tailwatch.llm.toxicity import fit_toxicity_model, score_toxicity
 from tailwatch.sources.scratch import scratch_path
 
@@ -201,16 +199,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text as byte-level BPE tokens, decode them, and digest both."""
-
-    @F.arrow_udf("string")
-    def packed_sha256(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    vocabulary = default_vocabulary(spark)
-    return encode(read_table(spark, data_dir), vocabulary).select(
+    docs, vocabulary = read_table(spark, data_dir), default_vocabulary(spark)
+    return encode(docs, vocabulary, packed=True, also_decode=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        packed_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -3,7 +3,9 @@
 import base64
 import hashlib
 from array import array
+from collections import defaultdict
 from functools import lru_cache
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -22,16 +24,16 @@ from tailwatch.sources.filesystem import Folder
 # The split pattern that goes with the common byte-level vocabularies of 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Together these keep a worker's memory of pre-tokens near 200 MB.
-_MAX_REMEMBERED = 1_200_000
-_MAX_REMEMBERED_LENGTH = 32
+# Each distinct pre-token is merged once per chunk of texts, so larger chunks repeat less work.
+_CHUNK_BYTES = 12 << 20
 
 
 class Vocabulary:
     """A rank file, with a token in base64 and its rank on each line, sent once to each executor."""
 
     def __init__(self, spark: SparkSession, path: str):
-        folder, _, name = (path if "://" in path else f"file://{Path(path).resolve()}").rpartition("/")
+        uri = path if "://" in path else f"file://{Path(path).resolve()}"
+        folder, _, name = uri.rpartition("/")
         content = Folder(spark, folder).read_text(name)
         lines = map(str.split, content.strip().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
@@ -53,23 +55,35 @@ class Vocabulary:
         return isinstance(other, Vocabulary) and self._digest == other._digest
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add `token_ids`: each match of `pattern` in the text, merged on its own.
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    pattern: str = SPLIT_PATTERN,
+    packed: bool = False,
+    also_decode: bool = False,
+) -> DataFrame:
+    """Add `n_tokens` and `token_ids`: each match of `pattern` in the text, merged on its own.
+
+    The ids are an array or, if `packed`, bytes that hold them as little-endian 32-bit numbers.
+    `also_decode` adds the bytes that the ids stand for as `decoded`, in the same pass.
 
     There are no special tokens. A null or empty text has no tokens, and bytes that are not UTF-8
     are read as U+FFFD. Rows are independent, so null or repeated ids and empty tables pass through.
     """
+    added = {"n_tokens": "long", "token_ids": "binary" if packed else "array<int>"}
+    added |= {"decoded": "binary"} if also_decode else {}
 
     def compute(texts: pa.Array) -> dict:
-        split, ids_of = regex.compile(pattern).findall, _pre_tokens(vocabulary).__getitem__
-        packed = [b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = arrays.offsets_of([len(part) for part in packed]) // ids.itemsize
-        return {"token_ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids)}
+        ids, offsets = _encode_texts(texts, pattern, _merger(vocabulary))
+        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        return {
+            "n_tokens": np.diff(offsets),
+            "token_ids": arrays.from_bytes(ids.astype("<u4"), 4 * offsets) if packed else lists,
+        } | ({"decoded": _decode_lists(lists, vocabulary)} if also_decode else {})
 
-    corpus = Corpus(docs)
-    encoded = with_text_results(corpus.rows, compute, "token_ids array<int>")
-    return corpus.result(encoded, "token_ids")
+    corpus, schema = Corpus(docs), ", ".join(map(" ".join, added.items()))
+    encoded = with_text_results(corpus.rows, compute, schema, chunk_bytes=_CHUNK_BYTES)
+    return corpus.result(encoded, *added)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -77,35 +91,34 @@ def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        tokens = _tokens_by_id(vocabulary)
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-        offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        grouped = pa.ListArray.from_arrays(offsets.astype(np.int32), parts, mask=lists.is_null())
-        return pc.binary_join(grouped, b"")
+        return _decode_lists(lists, vocabulary)
 
     return decoded(token_ids)
 
 
-class _PreTokens(dict):
-    """The packed ids of pre-tokens, merged on first use. It starts afresh when it is full."""
+def _encode_texts(texts: pa.Array, pattern: str, merger: Merger) -> tuple[np.ndarray, np.ndarray]:
+    split, numbers = regex.compile(pattern).findall, defaultdict(count().__next__)
+    pieces, first_piece = array("i"), [0]
+    for text in texts:
+        pieces.extend(map(numbers.__getitem__, split(text.as_py(), concurrent=False)))
+        first_piece.append(len(pieces))
+    ids, offsets = merger.encode([piece.encode() for piece in numbers])
+    of_piece = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+    in_order = of_piece.take(np.array(pieces, np.int32))
+    return in_order.values.to_numpy(), in_order.offsets.to_numpy()[first_piece].astype(np.int64)
 
-    def __init__(self, merger: Merger):
-        super().__init__()
-        self._merge = merger.encode
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._merge(piece.encode())).tobytes()
-        if len(self) >= _MAX_REMEMBERED:
-            self.clear()
-        if len(piece) <= _MAX_REMEMBERED_LENGTH:
-            self[piece] = packed
-        return packed
+def _decode_lists(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    tokens, ids = _tokens_by_id(vocabulary), lists.flatten().fill_null(-1).to_numpy()
+    parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    grouped = pa.ListArray.from_arrays(offsets.astype(np.int32), parts, mask=lists.is_null())
+    return pc.binary_join(grouped, b"")
 
 
 @lru_cache(maxsize=1)
-def _pre_tokens(vocabulary: Vocabulary) -> _PreTokens:
-    return _PreTokens(Merger(vocabulary.ranks))
+def _merger(vocabulary: Vocabulary) -> Merger:
+    return Merger(vocabulary.ranks)
 
 
 @lru_cache(maxsize=1)

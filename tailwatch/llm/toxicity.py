@@ -56,7 +56,7 @@ def fit_toxicity_model(
     max_rows: int = 40_000,
     max_cues: int = 8192,
     max_occurrences: int = 4_000_000,
-    sparsity: float = 0.3,
+    sparsity: float = 0.5,
 ) -> ToxicityModel:
     """Learn from the texts of documents that `labels` (`doc_id`, `toxic`) marks as 0 or 1.
 
@@ -107,15 +107,16 @@ class _Sentences:
         # Each step maps one code point to one, so positions still hold for the original texts.
         texts = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SENTENCE_END, ".")
         self.words = Words(pc.replace_substring_regex(texts, _WIDE_SEPARATOR, " "), arrays.LETTERS)
-        self._ends = np.flatnonzero(_ENDS_SENTENCE.take(self.words.data))
+        self._ends = np.flatnonzero(arrays.translate(self.words.data, _ENDS_SENTENCE))
 
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Word numbers and feature hashes: whole words first, then each length of beginning."""
         length = self.words.end - self.words.start
-        yield np.arange(len(length)), ~self.words.hashes()
+        yield np.arange(len(length)), self.words.hashes()
+        leading = self.words.eight_bytes(self.words.start, length)
         for n_bytes in _STEM_BYTES:
             word = np.flatnonzero(length >= n_bytes)
-            yield word, self.words.hashes(n_bytes)[word]
+            yield word, arrays.mix(leading[word] & np.uint64(256**n_bytes - 1))
 
     def find(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the number of a cue in it, sorted."""
