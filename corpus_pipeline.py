@@ -13,7 +13,7 @@ from tailwatch.llm.exact_dedup import find_copies, longest_first
 from tailwatch.llm.language_id import fit_language_model, identify_languages
 from tailwatch.llm.near_dedup import find_near_duplicates
 from tailwatch.llm.queries import default_vocabulary, read_table
-from tailwatch.llm.tokenization import decode, encode
+from tailwatch.llm.tokenization import encode
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,13 +48,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids`, and whether they decode to its text again. A null text is empty."""
-    vocabulary = default_vocabulary(spark)
-    return encode(Corpus(docs).rows, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (decode("token_ids", vocabulary) == text_or_empty().cast("binary")).alias("round_trip"),
-    )
+    encoded = encode(Corpus(docs).rows, default_vocabulary(spark), also_decode=True)
+    round_trip = F.col("decoded") == text_or_empty().cast("binary")
+    return encoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
 
 STAGES = [
