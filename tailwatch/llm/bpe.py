@@ -15,7 +15,7 @@ from tailwatch.llm import arrays
 
 _WORD_BITS = 64
 # Pre-tokens share a list up to this size. Merging takes some 70 bytes of memory for each byte.
-_LIST_BYTES = 2 << 20
+_LIST_BYTES = 800_000
 # Stands between two pre-tokens, and in the place of a part that its predecessor has absorbed.
 _NO_TOKEN = -1
 
@@ -85,6 +85,13 @@ class Merger:
             counts.append(np.diff(offsets))
         return np.concatenate(ids), arrays.offsets_of(np.concatenate(counts))
 
+    def _mergeable(self, left: np.ndarray | int, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these pairs of tokens make a token, and its rank."""
+        pair = left << 32 | right
+        found = self._pairs.searchsorted(pair)
+        [hits] = (self._pairs[found] == pair).nonzero()
+        return hits, self._merged[found[hits]]
+
     def _merge(self, pieces: Sequence[bytes], singly: bool) -> tuple[np.ndarray, np.ndarray] | None:
         """Without `singly`, give up if a merge makes one of a lower rank possible.
 
@@ -103,11 +110,9 @@ class Merger:
         queue = RankQueue(len(self._lengths))
 
         def offer(positions: np.ndarray) -> np.ndarray:
-            pair = token[positions] << 32 | token[following[positions]]
-            found = self._pairs.searchsorted(pair)
-            hits = np.flatnonzero(self._pairs[found] == pair)
-            hits = hits[self._merged[found[hits]].argsort()]
-            ranks, positions = self._merged[found[hits]], positions[hits]
+            hits, ranks = self._mergeable(token[positions], token[following[positions]])
+            order = ranks.argsort()
+            ranks, positions = ranks[order], positions[hits[order]]
             cuts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist(), len(ranks)]
             for start, end in zip(cuts, cuts[1:]) if len(ranks) else ():
                 queue.push(ranks.item(start), positions[start:end])
@@ -128,12 +133,15 @@ class Merger:
                 first, n = arrays.runs(np.append(0, np.cumsum(~overlaps)))
                 left = left[(np.arange(len(left)) - first.repeat(n)) % 2 == 0]
             right = following[left]
+            adjoins = following[right[:-1]] == left[1:]
+            if adjoins.any() and (self._mergeable(rank, token[left[1:][adjoins]])[1] < rank).any():
+                return None
             token[left], token[right] = rank, _NO_TOKEN
             following[left] = following[right]
             preceding[following[right]] = left
 
             before = preceding[left]
-            offered = offer(np.concatenate([left, before[:1], before[1:][before[1:] != left[:-1]]]))
+            offered = offer(np.concatenate([left, before[:1], before[1:][~adjoins]]))
             if not singly and len(offered) and offered[0] < rank:
                 return None
         starts = np.flatnonzero(token != _NO_TOKEN)

@@ -25,7 +25,7 @@ from tailwatch.sources.filesystem import Folder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Each distinct pre-token is merged once per chunk of texts, so larger chunks repeat less work.
-_CHUNK_BYTES = 12 << 20
+_CHUNK_BYTES = 7 << 20
 
 
 class Vocabulary:
@@ -69,6 +69,7 @@ def encode(
 
     There are no special tokens. A null or empty text has no tokens, and bytes that are not UTF-8
     are read as U+FFFD. Rows are independent, so null or repeated ids and empty tables pass through.
+    What counts as a letter follows the Unicode version of the installed `regex` package.
     """
     added = {"n_tokens": "long", "token_ids": "binary" if packed else "array<int>"}
     added |= {"decoded": "binary"} if also_decode else {}
