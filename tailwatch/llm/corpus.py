@@ -1,6 +1,7 @@
 """What the operators share on the Spark side: column handling, row keys and stage tables."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 import pyarrow as pa
@@ -11,19 +12,26 @@ from pyspark.sql.types import StructType
 
 from tailwatch.errors import SchemaError
 from tailwatch.llm.arrays import CHUNK_BYTES, text_chunks
-from tailwatch.sources.scratch import materialize
+from tailwatch.sources.scratch import materialize, scratch_path
 
 KEY = ["key_id", "key_text"]
 
 _LAST_ID = 2**63 - 1
 _MAX_BROADCAST_ROWS = 500_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Corpus:
-    """A table of documents whose other columns travel under names that no operator uses."""
+    """A table of documents whose other columns travel under names that no operator uses.
+
+    A batch of texts on its way to Python is held several times outside the JVM's heap. Unless the
+    session has a limit of its own, such batches are therefore limited to 6 MB from here on.
+    """
 
     def __init__(self, docs: DataFrame, *also_needed: str):
+        if docs.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+            docs.sparkSession.conf.set(_ARROW_BATCH_BYTES, "6m")
         needed = {"doc_id", "text", *also_needed}
         self._original_names = {}
         for position, name in enumerate(docs.columns):
@@ -87,6 +95,19 @@ def stage_table(rows: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLES, before)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store a large step's result in a new folder of its own, which is removed after the block."""
+    spark = rows.sparkSession
+    own = scratch_path(spark, "temporary")
+    rows.write.parquet(own)
+    try:
+        yield spark.read.schema(rows.schema).parquet(own)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(own)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def broadcast_if_small(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a join's side if it has few rows. A larger one is shuffled."""
     return F.broadcast(narrow_rows) if n_rows <= _MAX_BROADCAST_ROWS else narrow_rows

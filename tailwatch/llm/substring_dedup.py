@@ -6,7 +6,7 @@
    words. The first of each kind stays.
 3. The others go back to their documents, which lose the words that they cover.
 
-The shuffles in between hold one row per anchor, about one for seven words, and no text.
+The shuffles in between hold one row per anchor, about two for nine words, and no text.
 """
 
 from collections.abc import Iterator
@@ -73,12 +73,13 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
 
 def _suspects(texts: DataFrame, width: int) -> DataFrame:
     """Per document, the stretches of windows whose anchor also occurs somewhere else."""
-    anchored = stage_table(texts.mapInArrow(partial(_anchor, width), f"{_STRETCH}, anchor long"))
-    # Spark splits a hot key of a join only if neither side comes straight from an aggregate.
-    shared = stage_table(anchored.groupBy("anchor").count().where(F.col("count") > 1))
     stretch = F.struct("first", "n", "anchor", (F.col("count") > _HOT_ANCHOR).alias("hot"))
     suspects = F.sort_array(F.collect_set(stretch)).alias("suspects")
-    return stage_table(anchored.join(shared, "anchor").groupBy(KEY).agg(suspects))
+    parsed = texts.mapInArrow(partial(_anchor, width), f"{_STRETCH}, anchor long")
+    with temporary_table(parsed) as anchored:
+        # Spark splits a hot key of a join only if neither side comes straight from an aggregate.
+        shared = stage_table(anchored.groupBy("anchor").count().where(F.col("count") > 1))
+        return stage_table(anchored.join(shared, "anchor").groupBy(KEY).agg(suspects))
 
 
 def _anchor(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
