@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tailwatch.errors import SettingError
 from tailwatch.llm import arrays
 from tailwatch.llm.arrays import Words
-from tailwatch.llm.corpus import KEY, Corpus, stage_table, with_text_results
+from tailwatch.llm.corpus import KEY, Corpus, stage_table, temporary_table, with_text_results
 from tailwatch.llm.recompression import anchors
 
 # The windows of an anchor that occurs more often meet at their own names, spread over all tasks.
