@@ -42,6 +42,10 @@ LEGAL_WORDS = (
     "cc-by",
     "cc by",
 )
+# A sentence that is not known, but has such wording, may be a notice for a person to read.
+LEGAL_WORDING = (
+    r"\b(?:licen[sc]|copyright|warrant[yi]|redistribut|[al]?gpl(?:v\d)?\b|creative commons)"
+)
 
 _GRANT = (
     r"(?:(?<!not )(?<!never )(?<!no longer )"

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from tailwatch.errors import SettingError
 from tailwatch.frames import evaluate_once
 from tailwatch.llm.corpus import Corpus, let, text_or_empty
-from tailwatch.llm.licence_rules import CATEGORIES, LEGAL_WORDS, RULES, SENTENCES, Rule
+from tailwatch.llm.licence_rules import (
+    CATEGORIES,
+    LEGAL_WORDING,
+    LEGAL_WORDS,
+    RULES,
+    SENTENCES,
+    Rule,
+)
 
 _UNKNOWN = "unknown"
 _ORDINARY = "-"
@@ -61,9 +68,7 @@ def scan_licences(
     rows = evaluate_once(corpus.rows, ids=ids)
     sequence = F.concat(F.lit(" "), F.array_join("ids", " "), F.lit(" "))
     matched = _which_match(sequence, [_rule_pattern(rule, max_gap) for rule in rules], "(?<= )", "")
-    rows = evaluate_once(
-        rows, matched=matched, sentence_ids=F.array_remove("ids", _ORDINARY)
-    )
+    rows = evaluate_once(rows, matched=matched, sentence_ids=F.array_remove("ids", _ORDINARY))
 
     def of_matched(values: list) -> Column:
         return F.transform("matched", lambda number: F.get(F.lit(values), number))
@@ -90,7 +95,8 @@ def _identify(text: Column, sentences: Mapping[str, str], legal_words: Sequence[
         normalised = reduce(lambda s, rule: F.regexp_replace(s, *rule), _NORMALISATIONS, sentence)
         numbers = _which_match(normalised, list(sentences.values()), r"(?<![^ ])", r"(?![^ ])")
         known = F.transform(numbers, lambda number: F.get(F.lit(list(sentences)), number))
-        ids = let(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([_UNKNOWN])))
+        other = F.when(sentence.rlike(LEGAL_WORDING), _UNKNOWN).otherwise(_ORDINARY)
+        ids = let(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.array(other)))
         return F.when(is_legal(sentence), ids).otherwise(F.lit([_ORDINARY]))
 
     identified = F.flatten(F.transform(F.split(text, _SENTENCE_BREAK), ids_of))

@@ -31,22 +31,23 @@ from tailwatch.llm.corpus import (
 
 # A cue is a whole word or so many of its first bytes, which covers inflected forms.
 _STEM_BYTES = 4, 5, 6, 7, 8
-# The G statistic that chance exceeds once in a thousand times.
-_MIN_ASSOCIATION = 10.83
+# The G statistic that chance exceeds once in a hundred times.
+_MIN_ASSOCIATION = 6.63
 _ENDS_SENTENCE = np.array([byte in b".!?\n" for byte in range(256)])
 # Punctuation, symbols and spaces outside ASCII, which would otherwise pass for letters.
 _WIDE_SENTENCE_END = r"[。！？؟।…]"
 _WIDE_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}]"
 _FILTER_BITS = 20
+# The log-odds of a sentence whose cues have no weight: as good as harmless.
+_BIAS = -6.0
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """Sorted hashes of cues with their weights, and the log-odds of a sentence and of the leak."""
+    """Sorted hashes of cues with their weights, and the log-odds of the leak."""
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -55,8 +56,8 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_rows: int = 40_000,
     max_cues: int = 8192,
-    max_occurrences: int = 4_000_000,
-    sparsity: float = 0.5,
+    max_occurrences: int = 1_500_000,
+    sparsity: float = 0.2,
 ) -> ToxicityModel:
     """Learn from the texts of documents that `labels` (`doc_id`, `toxic`) marks as 0 or 1.
 
@@ -79,8 +80,8 @@ def fit_toxicity_model(
     document = arrays.owners(found.value_lengths().to_numpy())
     first, n_cues = arrays.runs(document, sentence)
     problem = _NoisyOr(bags["toxic"].to_numpy() == 1, document[first], arrays.owners(n_cues), cue)
-    weights, bias, leak = problem.fit(len(cues), sparsity)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, leak)
+    weights, leak = problem.fit(len(cues), sparsity)
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -158,7 +159,7 @@ def _score(model: ToxicityModel, threshold: float, texts: pa.Array) -> dict:
     sentences = _Sentences(texts)
     sentence, cue = sentences.find(model.cues)
     first, n_cues = arrays.runs(sentence)
-    log_odds = model.bias + np.bincount(arrays.owners(n_cues), model.weights[cue])
+    log_odds = _BIAS + np.bincount(arrays.owners(n_cues), model.weights[cue])
     sentence, document = sentence[first], sentences.text_of(sentence[first])
     score = -np.expm1(-_hazard(log_odds, document, len(texts), model.leak))
 
@@ -248,25 +249,24 @@ class _NoisyOr:
     sentence: np.ndarray
     cue: np.ndarray
 
-    def gradient(self, theta: np.ndarray) -> np.ndarray:
-        """Of the labels' negative log-likelihood, by the weights, the bias and the leak."""
-        weights, (bias, leak) = theta[:-2], theta[-2:]
-        log_odds = bias + np.bincount(self.sentence, weights[self.cue], len(self.document))
+    def gradient(self, weights: np.ndarray, leak: float) -> np.ndarray:
+        """Of the labels' negative log-likelihood, by the weights and then by the leak."""
+        log_odds = _BIAS + np.bincount(self.sentence, weights[self.cue], len(self.document))
         hazard = _hazard(log_odds, self.document, len(self.toxic), leak)
         by_hazard = np.where(self.toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_log_odds = by_hazard[self.document] * _sigmoid(log_odds)
         by_weight = np.bincount(self.cue, by_log_odds[self.sentence], len(weights))
-        return np.append(by_weight, [by_log_odds.sum(), by_hazard.sum() * _sigmoid(leak)])
+        return np.append(by_weight, by_hazard.sum() * _sigmoid(leak))
 
-    def fit(self, n_cues: int, sparsity: float, steps: int = 400) -> tuple[np.ndarray, float, float]:
+    def fit(self, n_cues: int, sparsity: float, steps: int = 400) -> tuple[np.ndarray, float]:
         """Adam with a falling step size. Weights stay at or above zero: no cue excuses another."""
-        theta = np.append(np.zeros(n_cues), [-6.0, -3.0])
-        penalty = np.append(np.full(n_cues, sparsity), [0, 0])
-        lowest = np.append(np.zeros(n_cues), [-20.0, -10.0])
+        theta = np.append(np.zeros(n_cues), -3.0)
+        penalty = np.append(np.full(n_cues, sparsity), 0)
+        lowest = np.append(np.zeros(n_cues), -10.0)
         mean, square = np.zeros_like(theta), np.zeros_like(theta)
         for step in range(steps):
-            gradient = self.gradient(theta) + penalty
+            gradient = self.gradient(theta[:-1], theta[-1]) + penalty
             mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
             theta -= 0.3 * (1 - step / steps) * mean / (np.sqrt(square) + 1e-9)
             theta = np.maximum(theta, lowest)
-        return theta[:-2], float(theta[-2]), float(theta[-1])
+        return theta[:-1], float(theta[-1])
