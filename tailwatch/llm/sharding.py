@@ -111,7 +111,10 @@ def reshard(
     if folder.exists(_MANIFEST):
         raise StoreError(f"{output} already holds a sharded table")
     sizes = stage_table(table.rows().select("shard", "slot", size(F.col("row")).alias("size")))
-    old_sizes = dict(sizes.groupBy("shard").sum("size").collect())
+    census = sizes.groupBy("shard").agg(F.sum("size"), F.count("*")).collect()
+    if sum(n_rows for *_, n_rows in census) != sum(file.n_rows for file in table.files):
+        raise StoreError("the table's files no longer hold the rows that were listed")
+    old_sizes = {shard: n_bytes for shard, n_bytes, _ in census}
     room = shares(sum(old_sizes.values()), capacities)
     blocks = _cut_between_rows(sizes, cheapest_transfers(old_sizes, room, zones))
 
