@@ -35,15 +35,15 @@ def run_end_to_end(
     requests: DataFrame,
     target: Target = Target(),
     training: Training = Training(),
-    run_id: str = "",
+    run_id: str | None = None,
 ) -> DataFrame:
     """Build the labelled table, train a model on it and answer the requests; return the answers.
 
     A call with the same `run_id` and settings as the last one resumes it and skips its finished
-    stages. Any other call starts afresh.
+    stages. Any other call starts afresh. Without an id, only an unfinished run is resumed.
     """
-    run = repr((run_id, target, training))
-    if store.snapshot().notes.get("run") != run:
+    run, last = repr((run_id, target, training)), store.snapshot()
+    if last.notes.get("run") != run or (not run_id and last.has(ANSWERS)):
         logger.info("building the labelled table")
         with store.commit() as commit:
             commit.pin(LABELLING_JOB, "end-to-end")

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.frames import small_frame
+from tailwatch.frames import cached, small_frame
 from tailwatch.functions.metrics import CONFUSION
 from tailwatch.models.evaluation import evaluate, leaf_counts, quality
 from tailwatch.models.matrix import is_usable, usable_rows
@@ -14,7 +14,7 @@ from tailwatch.models.registry import MODELS, Model, current_model, load_model,
 from tailwatch.models.splits import assign_split, assign_split_by_row, train_and_test
 from tailwatch.models.tree import Tree
 from tailwatch.models.tuning import tune_tree
-from tailwatch.settings import HORIZON_DAYS, Training
+from tailwatch.settings import FEATURES, HORIZON_DAYS, Training
 from tailwatch.sources.schemas import conform
 from tailwatch.sources.scratch import materialize
 from tailwatch.sources.store import Commit, Store, Table
@@ -52,6 +52,8 @@ def train_model(
     Returns the metrics. Unusable rows are left out and counted in `n_unusable`. With `compat` the
     classes are not balanced, and repeats of a row may fall on both sides of the split.
     `horizon_days` is that of the labels; the model keeps it to word its verdicts.
+
+    The table is read twice: to count its rows, and into a narrow cache for all other passes.
     """
     labeled_days = conform(labeled_days, "labeled_days")
     rows = usable_rows(labeled_days)
@@ -66,11 +68,12 @@ def train_model(
         assigned = materialize(assign_split_by_row(rows, training))
     else:
         assigned = assign_split(rows, training)
-    tree = tune_tree(assigned.where(F.col("split") == "train"), training, balanced=not compat)
     totals = {name: F.lit(count).cast("long") for name, count in census.asDict().items()}
-    metrics = _split_metrics(assigned, tree).withColumns(totals)
+    matrix = assigned.select(*FEATURES, "label", "split", "fold")
 
-    with store.commit() as commit:
+    with cached(matrix), store.commit() as commit:
+        tree = tune_tree(matrix.where(F.col("split") == "train"), training, balanced=not compat)
+        metrics = _split_metrics(matrix, tree).withColumns(totals)
         if census.total_rows == 0 and commit.has(MODELS):
             logger.warning("there are no usable rows, so the earlier model stays")
             return metrics
@@ -129,6 +132,7 @@ def retrain_and_promote(
     """
     ensure_serving_model(store, models)
     train, _ = train_and_test(usable_rows(conform(history, "labeled_days")), training)
-    tree = tune_tree(train, training)
+    with cached(train.select(*FEATURES, "label", "fold")) as matrix:
+        tree = tune_tree(matrix, training)
     with store.commit() as commit:
         return challenge(commit, tree, usable_rows(recent))

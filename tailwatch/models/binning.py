@@ -5,13 +5,17 @@ from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailwatch.frames import constants, shuffle_partitions
+from tailwatch.skew import running_totals
+
 MAX_BINS = 32
 
-# Values are tallied on a logarithmic grid; those within 1 part in this many may share a step.
-_GRID_RESOLUTION = 16_384
+_ENTRY = "struct<no int, range int, x double>"
+
+Cuts = dict[str, list[float]]
 
 
 def _between(low: float, high: float) -> float:
@@ -19,34 +23,54 @@ def _between(low: float, high: float) -> float:
     return middle if low <= middle < high else low
 
 
-def candidate_cuts(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
-    """Per feature, up to `MAX_BINS - 1` thresholds that divide the rows about evenly.
+def approximate_cuts(rows: DataFrame, features: Sequence[str], n_parts: int) -> Cuts:
+    """Per feature, fewer than `n_parts` of its values, which divide the rows about evenly."""
+    levels = constants((k / n_parts for k in range(1, n_parts)), "double")
+    found = rows.agg(*[F.percentile_approx(name, levels, 8 * n_parts) for name in features]).first()
+    return {name: sorted(set(values or [])) for name, values in zip(features, found)}
+
+
+def candidate_cuts(rows: DataFrame, features: Sequence[str]) -> Cuts:
+    """Per feature, up to `MAX_BINS - 1` thresholds that divide the rows about evenly."""
+    return cuts_of_subsets(rows, features, [F.lit(True)])[0]
 
-    They come from exact counts of all rows on a fixed grid. Unlike a sample or a quantile sketch,
-    that gives the same thresholds, and so the same tree, for any layout of the data.
+
+def cuts_of_subsets(
+    rows: DataFrame, features: Sequence[str], subsets: Sequence[Column]
+) -> list[Cuts]:
+    """The `candidate_cuts` of the rows that meet each condition, all in the same two passes.
+
+    They follow from the exact rank of every value, so neither the layout of the data nor the unit
+    and origin of a feature changes the tree. The estimated ranges only divide the sorting.
     """
-    value = F.col("value")
-    steps = (
-        rows.select(F.posexplode(F.array(*features)).alias("feature_no", "value"))
-        .groupBy("feature_no", value > 0, F.floor(F.log(F.abs(value)) * _GRID_RESOLUTION))
-        .agg(F.count("*").alias("n_rows"), F.min(value).alias("low"), F.max(value).alias("high"))
+    limits = approximate_cuts(rows, features, 4 * shuffle_partitions(rows))
+    entries = [
+        F.struct(F.lit(no), F.col(f"{name}_range"), F.col(name)).cast(_ENTRY)
+        for no, name in enumerate(features)
+    ]
+    counts = F.array(*[F.count_if(F.col("member")[no]) for no in range(len(subsets))])
+    tally = (
+        to_bins(rows, limits, suffix="_range")
+        .select(F.array(*subsets).alias("member"), F.inline(F.array(*entries)))
+        .groupBy("no", "range", "x")
+        .agg(counts.alias("counts"))
+        .select("no", "range", "x", F.posexplode("counts").alias("subset", "n_rows"))
+        .where(F.col("n_rows") > 0)
+        .withColumn("n_values", F.lit(1))
     )
-    # The grid, and not the number of rows, bounds what these windows see.
-    ascending = Window.partitionBy("feature_no").orderBy("low")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle_rank = F.sum("n_rows").over(ascending) - F.col("n_rows") / 2
-    bin_no = F.when(F.count("*").over(whole) <= MAX_BINS, F.row_number().over(ascending)).otherwise(
-        F.floor(middle_rank * MAX_BINS / F.sum("n_rows").over(whole))
+    middle_rank = F.col("running_n_rows") - F.col("n_rows") / 2
+    bin_no = F.when(F.col("total_n_values") <= MAX_BINS, F.col("running_n_values")).otherwise(
+        F.floor(middle_rank * MAX_BINS / F.col("total_n_rows"))
     )
     bins = (
-        steps.withColumn("bin_no", bin_no)
-        .groupBy("feature_no", "bin_no")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        running_totals(tally, ["subset", "no"], "x", "range", sums=["n_rows", "n_values"])
+        .groupBy("subset", "no", bin_no)
+        .agg(F.min("x").alias("low"), F.max("x").alias("high"))
     )
-    cuts = {name: [] for name in features}
+    cuts = [{name: [] for name in features} for _ in subsets]
     for below, above in pairwise(sorted(bins.collect())):
-        if below.feature_no == above.feature_no:
-            cuts[features[below.feature_no]].append(_between(below.high, above.low))
+        if (below.subset, below.no) == (above.subset, above.no):
+            cuts[below.subset][features[below.no]].append(_between(below.high, above.low))
     return cuts
 
 

@@ -1,7 +1,7 @@
 """Other kinds of model on the same features, to show what the single tree gains or gives up."""
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +10,7 @@ from tailwatch.functions.metrics import CONFUSION, class_counts
 from tailwatch.models.binning import to_bins
 from tailwatch.models.evaluation import quality
 from tailwatch.models.fitting import Cells, cells_of
-from tailwatch.models.matrix import training_matrix
+from tailwatch.models.logistic import fit_logistic
 from tailwatch.models.scoring import score
 from tailwatch.models.splits import train_and_test
 from tailwatch.settings import Training, TreeSettings
@@ -24,26 +24,8 @@ def logistic_baseline(rows: DataFrame) -> DataFrame:
     With fewer than two classes there is no best model, and all but `n_rows` is null.
     """
     n_positive, n_negative = rows.agg(*class_counts()).first()
-    if not (n_positive and n_negative):
-        no_model = (n_positive + n_negative, None, None, None)
-        return small_frame(rows.sparkSession, [no_model], _LOGISTIC_SCHEMA)
-
-    matrix = training_matrix(rows)
-    # Outliers flatten the loss along their feature, so the tolerance is tighter than MLlib's own.
-    learner = LogisticRegression(weightCol="weight", regParam=0.0, maxIter=1000, tol=1e-7)
-    model = learner.fit(matrix.withColumn("features", array_to_vector("features")))
-    coefficients = model.coefficients.toArray().tolist()
-
-    margin = sum(c * F.col("features")[i] for i, c in enumerate(coefficients)) + model.intercept
-    error = F.when(F.col("label") == 1, -margin).otherwise(margin)
-    # ln(1 + exp(error)), in a form that cannot overflow.
-    loss = F.greatest(error, F.lit(0.0)) + F.log1p(F.exp(-F.abs(error)))
-    return matrix.agg(
-        F.count("*").alias("n_rows"),
-        F.lit(model.intercept).alias("intercept"),
-        F.lit(coefficients).alias("coefficients"),
-        (F.sum(F.col("weight") * loss) / F.sum("weight")).alias("log_loss"),
-    )
+    model = fit_logistic(rows, n_positive, n_negative) if n_positive and n_negative else [None] * 3
+    return small_frame(rows.sparkSession, [(n_positive + n_negative, *model)], _LOGISTIC_SCHEMA)
 
 
 def _score_with_forest(cells: Cells, rows: DataFrame, n_trees: int) -> DataFrame:

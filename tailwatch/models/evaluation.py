@@ -40,9 +40,18 @@ def _per_model(values: Mapping[int, Column], name: str) -> Column:
     return F.inline(F.array(*entries))
 
 
-def leaf_counts(rows: DataFrame, trees: Mapping[int, Tree], by: Sequence[str] = ()) -> DataFrame:
-    """Per `model_id`, group `by` and leaf that rows reach: its scores and its class counts."""
+def leaf_counts(
+    rows: DataFrame,
+    trees: Mapping[int, Tree],
+    by: Sequence[str] = (),
+    only_if: Mapping[int, Column] | None = None,
+) -> DataFrame:
+    """Per `model_id`, group `by` and leaf that rows reach: its scores and its class counts.
+
+    A model with an entry in `only_if` is applied only to the rows that meet that condition.
+    """
     positions = {model_id: leaf_position(tree) for model_id, tree in trees.items()}
+    positions |= {no: F.when(wanted, positions[no]) for no, wanted in (only_if or {}).items()}
     return (
         rows.select(*by, "label", _per_model(positions, "position"))
         .groupBy(*by, "model_id", "position")
@@ -110,6 +119,13 @@ def evaluate(*trials: tuple[DataFrame, Mapping[int, Tree]]) -> DataFrame:
     return quality(counts, small_frame(counts.sparkSession, ids, "model_id long"))
 
 
+def evaluate_on_subsets(rows: DataFrame, trials: Sequence[tuple[Tree, Column]]) -> DataFrame:
+    """In one pass, each tree's `quality` on the rows that meet its condition, numbered from 0."""
+    trees, subsets = (dict(enumerate(part)) for part in zip(*trials))
+    ids = small_frame(rows.sparkSession, zip(trees), "model_id long")
+    return quality(leaf_counts(rows, trees, only_if=subsets), ids)
+
+
 def evaluate_stored(rows: DataFrame, models: DataFrame) -> DataFrame:
     """The `quality` of every model in a model table."""
     return evaluate(*[(rows, trees) for trees in tree_batches(models)])

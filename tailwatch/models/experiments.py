@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.frames import concurrently, small_frame, union_all
+from tailwatch.frames import cached, concurrently, small_frame, union_all
+from tailwatch.functions.days import month_start
 from tailwatch.functions.metrics import CONFUSION
-from tailwatch.models.evaluation import evaluate
-from tailwatch.models.fitting import cells_of, fit_tree
+from tailwatch.models.evaluation import evaluate, evaluate_on_subsets
+from tailwatch.models.fitting import Cells, cells_of, cells_of_subsets, fit_tree
 from tailwatch.models.scoring import score
 from tailwatch.models.splits import fold_of, train_and_test
 from tailwatch.settings import FEATURES, HORIZON_DAYS, KEY, Training
@@ -27,32 +28,34 @@ def monthly_backtest(rows: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataF
     no training rows gets null results.
     """
     spark = rows.sparkSession
-    # One row per calendar day.
-    rows_per_day = rows.groupBy("timeid").count().collect()
-    months = sorted({day.replace(day=1) for day, _ in rows_per_day})[1:]
-
-    def backtest(month) -> tuple:
-        n_train = sum(n for day, n in rows_per_day if (month - day).days >= horizon_days)
-        day, start = F.col("timeid"), F.lit(month.isoformat()).cast("date")
-        tree = fit_tree(rows.where(day <= F.date_sub(start, horizon_days)))
-        judged = evaluate((rows.where(day.between(start, F.last_day(start))), {0: tree}))
-        found = judged.select("n_rows", "n_positive", *CONFUSION, "weighted_f1").first()
-        n_test, n_positive, *results = found
-        return month, n_train, n_test, n_positive, *(r if n_train else None for r in results)
-
-    return small_frame(spark, concurrently(spark, backtest, months), _BACKTEST_SCHEMA)
+    with cached(rows.select("timeid", *FEATURES, "label")) as rows:
+        present = rows.select(month_start("timeid")).distinct().collect()
+        months = sorted(row.month_start for row in present)[1:]
+        if not months:
+            return small_frame(spark, [], _BACKTEST_SCHEMA)
+        day, starts = F.col("timeid"), [F.lit(month.isoformat()).cast("date") for month in months]
+        with cells_of_subsets(rows, [day <= F.date_sub(s, horizon_days) for s in starts]) as pasts:
+            trees = concurrently(spark, Cells.fit_tree, pasts)
+        trials = [(tree, day.between(s, F.last_day(s))) for tree, s in zip(trees, starts)]
+        measures = "model_id", "n_rows", "n_positive", *CONFUSION, "weighted_f1"
+        judged = sorted(evaluate_on_subsets(rows, trials).select(*measures).collect())
+    report = []
+    for month, past, (_, n_test, n_positive, *results) in zip(months, pasts, judged):
+        n_train = sum(past.class_sizes)
+        results = results if n_train else [None] * len(results)
+        report.append((month, n_train, n_test, n_positive, *results))
+    return small_frame(spark, report, _BACKTEST_SCHEMA)
 
 
 def unseen_aircraft_predictions(rows: DataFrame, training: Training = Training()) -> DataFrame:
     """Score every row with a tree fitted to other aircraft only; null if there are none."""
-    folded = rows.withColumn("fold", fold_of(["aircraftid"], training))
-
-    def hold_out(fold: int) -> DataFrame:
-        with cells_of(folded.where(F.col("fold") != fold)) as cells:
-            tree = cells.fit_tree()
-        return score(folded.where(F.col("fold") == fold), tree, only_if=F.lit(cells.n_cells > 0))
-
-    scored = union_all(concurrently(rows.sparkSession, hold_out, range(training.folds)))
+    folded, fold = rows.withColumn("fold", fold_of(["aircraftid"], training)), F.col("fold")
+    with cells_of_subsets(folded, [fold != no for no in range(training.folds)]) as others:
+        trees = concurrently(rows.sparkSession, Cells.fit_tree, others)
+    scored = union_all(
+        score(folded.where(fold == no), tree, only_if=F.lit(others[no].n_cells > 0))
+        for no, tree in enumerate(trees)
+    )
     return scored.select(*KEY, "label", "fold", "probability", "prediction")
 
 

@@ -1,4 +1,4 @@
-"""Fit MLlib trees to any number of rows in two passes over them.
+"""Fit MLlib trees to any number of rows in three passes over them.
 
 A tree cannot tell rows apart that have the same label and fall into the same bin of every feature.
 The rows are therefore counted into such cells first, and MLlib works on the cells. With four
@@ -7,6 +7,7 @@ tree cost the same for a million rows as for a trillion.
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -16,8 +17,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.frames import cached, evaluate_once, small_frame
-from tailwatch.models.binning import MAX_BINS, candidate_cuts, to_bins
+from tailwatch.frames import cached, constants, evaluate_once, small_frame
+from tailwatch.models.binning import MAX_BINS, Cuts, cuts_of_subsets, to_bins
 from tailwatch.models.matrix import COMPAT_WEIGHT
 from tailwatch.models.tree import Node, Tree
 from tailwatch.settings import FEATURES, TreeSettings
@@ -55,7 +56,7 @@ class Cells:
     """Training rows, counted by label and by the bin of each feature."""
 
     counts: DataFrame
-    cuts: dict[str, list[float]]
+    cuts: Cuts
     class_sizes: tuple[int, int]
     n_cells: int
 
@@ -138,15 +139,49 @@ class Cells:
         return node._replace(weight_0=weight_0, weight_1=weight_1)
 
 
+def _count_cells(rows: DataFrame, subsets: Sequence[Column], cuts: list[Cuts]) -> DataFrame:
+    """Bin the rows once by the cuts of all subsets, and look up each subset's own bins."""
+    finest = {name: sorted({cut for own in cuts for cut in own[name]}) for name in cuts[0]}
+
+    def own_bin(name: str) -> Column:
+        floors = [-math.inf, *finest[name]]
+        table = constants((bisect_right(own[name], low) for own in cuts for low in floors), "int")
+        return F.get(table, F.col("subset") * len(floors) + F.col(name)).alias(name)
+
+    marked = rows.select(*finest, "label", F.array(*subsets).alias("member"))
+    return (
+        to_bins(marked, finest)
+        .select(*finest, "label", F.posexplode("member").alias("subset", "is_member"))
+        .where("is_member")
+        .groupBy("subset", *map(own_bin, finest), "label")
+        .agg(F.count("*").alias("n_rows"))
+    )
+
+
+@contextmanager
+def cells_of_subsets(
+    rows: DataFrame, subsets: Sequence[Column], features: Sequence[str] = tuple(FEATURES)
+) -> Iterator[list[Cells]]:
+    """The cells of the usable rows that meet each condition, cached for any number of fits.
+
+    All subsets share the passes over the rows, but each has cuts and class sizes of its own.
+    """
+    cuts = cuts_of_subsets(rows, features, subsets)
+    sizes = [F.sum(F.when(F.col("label") == c, F.col("n_rows")).otherwise(0)) for c in (0, 1)]
+    with cached(_count_cells(rows, subsets, cuts)) as counts:
+        census = counts.groupBy("subset").agg(*sizes, F.count("*")).collect()
+        found = {no: ((n_0, n_1), n_cells) for no, n_0, n_1, n_cells in census}
+        yield [
+            Cells(counts.where(F.col("subset") == no), own, *found.get(no, ((0, 0), 0)))
+            for no, own in enumerate(cuts)
+        ]
+
+
 @contextmanager
 def cells_of(rows: DataFrame, features: Sequence[str] = tuple(FEATURES)) -> Iterator[Cells]:
     """Count usable labelled rows into cells, which stay cached for any number of fits."""
-    cuts = candidate_cuts(rows, features)
-    counts = to_bins(rows, cuts).groupBy(*features, "label").agg(F.count("*").alias("n_rows"))
-    sizes = [F.sum(F.when(F.col("label") == label, F.col("n_rows"))) for label in (0, 1)]
-    with cached(counts):
-        n_negative, n_positive, n_cells = counts.agg(*sizes, F.count("*")).first()
-        yield Cells(counts, cuts, (n_negative or 0, n_positive or 0), n_cells)
+    with cells_of_subsets(rows, [F.lit(True)], features) as [cells]:
+        yield cells
 
 
 def fit_tree(

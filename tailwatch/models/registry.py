@@ -32,7 +32,8 @@ class Model:
     horizon_days: int = HORIZON_DAYS
 
 
-def _from_row(row: Row) -> Model:
+def model_of_row(row: Row) -> Model:
+    """The model in a row of a model table."""
     columns = row.asDict()
     tree = Tree(
         nodes=tuple(Node(**node.asDict()) for node in row.nodes),
@@ -47,13 +48,13 @@ def current_model(models: DataFrame) -> Model:
     row = models.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
     if row is None:
         raise StoreError("the model table is empty; train a model first")
-    return _from_row(row)
+    return model_of_row(row)
 
 
 def tree_batches(models: DataFrame, max_nodes: int = _NODES_PER_PASS) -> Iterator[dict[int, Tree]]:
     """All trees under their ids, in groups small enough to be applied in one pass each."""
     batch, n_nodes = {}, 0
-    for model in map(_from_row, models.toLocalIterator()):
+    for model in map(model_of_row, models.toLocalIterator()):
         if batch and n_nodes + len(model.tree.nodes) > max_nodes:
             yield batch
             batch, n_nodes = {}, 0

@@ -1,10 +1,9 @@
 """Apply trees as column expressions: no join, no shuffle and no Python on the executors."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailwatch.frames import constants
 from tailwatch.models.tree import Node, Tree
 
 # Larger trees are too much for Spark's SQL parser and generated code as one nested condition.
@@ -12,11 +11,6 @@ _MAX_NESTED_DEPTH = 12
 _MAX_NESTED_NODES = 255
 
 
-def _constants(values: Iterable[float], kind: str) -> Column:
-    """A literal array, passed to the JVM as one text instead of one call per element."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
-
-
 def _positions(tree: Tree) -> dict[int, int]:
     return {node.node_no: position for position, node in enumerate(tree.nodes)}
 
@@ -43,7 +37,7 @@ def _stepwise_descent(tree: Tree) -> Column:
         else (node.feature_no, node.threshold, positions[node.left_no], positions[node.right_no])
         for at, node in enumerate(tree.nodes)
     ]
-    feature, threshold, left, right = map(_constants, zip(*steps), ("int", "double", "int", "int"))
+    feature, threshold, left, right = map(constants, zip(*steps), ("int", "double", "int", "int"))
     values = F.array(*tree.features)
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(tree.depth)),
@@ -60,7 +54,7 @@ def leaf_position(tree: Tree) -> Column:
 
 def predict(tree: Tree) -> Column:
     """A row's prediction alone."""
-    return _constants((node.prediction for node in tree.nodes), "double")[leaf_position(tree)]
+    return constants((node.prediction for node in tree.nodes), "double")[leaf_position(tree)]
 
 
 def score(rows: DataFrame, tree: Tree, only_if: Column | None = None) -> DataFrame:
@@ -70,10 +64,10 @@ def score(rows: DataFrame, tree: Tree, only_if: Column | None = None) -> DataFra
     """
     position = leaf_position(tree) if only_if is None else F.when(only_if, leaf_position(tree))
     of_leaf = {
-        "leaf_no": _constants((node.node_no for node in tree.nodes), "int"),
-        "raw_score": _constants((node.weight_1 for node in tree.nodes), "double"),
-        "probability": _constants((node.probability for node in tree.nodes), "double"),
-        "prediction": _constants((node.prediction for node in tree.nodes), "double"),
+        "leaf_no": constants((node.node_no for node in tree.nodes), "int"),
+        "raw_score": constants((node.weight_1 for node in tree.nodes), "double"),
+        "probability": constants((node.probability for node in tree.nodes), "double"),
+        "prediction": constants((node.prediction for node in tree.nodes), "double"),
     }
     return (
         rows.withColumn("leaf_position", position)

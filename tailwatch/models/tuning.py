@@ -4,15 +4,15 @@ from collections import defaultdict
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.frames import concurrently, small_frame
-from tailwatch.models.evaluation import evaluate
-from tailwatch.models.fitting import cells_of, fit_tree
+from tailwatch.frames import cached, concurrently, small_frame
+from tailwatch.models.evaluation import evaluate_on_subsets
+from tailwatch.models.fitting import Cells, cells_of_subsets
 from tailwatch.models.splits import train_and_test
 from tailwatch.models.tree import Tree
-from tailwatch.settings import Training, TreeSettings
+from tailwatch.settings import FEATURES, Training, TreeSettings
 
 
 @dataclass(frozen=True)
@@ -28,36 +28,39 @@ class Trial:
         return sum(self.fold_f1) / len(self.fold_f1)
 
 
-def fit_grid(rows: DataFrame, training: Training, balanced: bool = True) -> list[Tree]:
-    """One tree per pair of depth and node size.
-
-    All share one count of the rows, and all depths of a node size share the deepest fit.
-    """
+def fit_grid(cells: Cells, training: Training, balanced: bool = True) -> list[Tree]:
+    """One tree per pair of depth and node size. All depths of a node size share the deepest fit."""
     deepest = [TreeSettings(max(training.max_depths), size) for size in training.min_instances]
-    with cells_of(rows) as cells:
-        grown = concurrently(rows.sparkSession, lambda s: cells.fit_tree(s, balanced), deepest)
+    grown = concurrently(cells.counts.sparkSession, lambda s: cells.fit_tree(s, balanced), deepest)
     return [tree.cut_back(depth) for depth, tree in product(training.max_depths, grown)]
 
 
-def cross_validate(rows: DataFrame, training: Training, balanced: bool = True) -> list[Trial]:
-    """Fit every setting without each `fold` of the rows in turn, and judge it on that fold.
-
-    Thresholds and class weights come from the other folds only. An empty fold scores 0.
-    """
+def _without_each_fold(training: Training) -> list[Column]:
+    return [F.col("fold") != fold for fold in range(training.folds)]
 
-    def hold_out(fold: int) -> tuple[DataFrame, dict[int, Tree]]:
-        trees = fit_grid(rows.where(F.col("fold") != fold), training, balanced)
-        return rows.where(F.col("fold") == fold), dict(enumerate(trees, fold * len(trees)))
 
-    folds = concurrently(rows.sparkSession, hold_out, range(training.folds))
-    f1_of = dict(evaluate(*folds).select("model_id", "weighted_f1").collect())
+def _judge_grid(
+    rows: DataFrame, without_fold: list[Cells], training: Training, balanced: bool
+) -> list[Trial]:
+    grids = concurrently(rows.sparkSession, lambda c: fit_grid(c, training, balanced), without_fold)
+    trials = [(tree, F.col("fold") == fold) for fold, grid in enumerate(grids) for tree in grid]
+    f1_of = dict(evaluate_on_subsets(rows, trials).select("model_id", "weighted_f1").collect())
     scores = defaultdict(list)
-    for _, trees in folds:
-        for number, tree in trees.items():
-            scores[tree.settings].append(f1_of[number] or 0.0)
+    for number, (tree, _) in enumerate(trials):
+        scores[tree.settings].append(f1_of[number] or 0.0)
     return [Trial(settings, tuple(scores[settings])) for settings in sorted(scores)]
 
 
+def cross_validate(rows: DataFrame, training: Training, balanced: bool = True) -> list[Trial]:
+    """Fit every setting without each `fold` of the rows in turn, and judge it on that fold.
+
+    Thresholds and class weights come from the other folds only. An empty fold scores 0. The rows
+    are read four times, whatever the number of folds and settings.
+    """
+    with cells_of_subsets(rows, _without_each_fold(training)) as without_fold:
+        return _judge_grid(rows, without_fold, training, balanced)
+
+
 def best_trial(trials: list[Trial]) -> Trial:
     """The trial with the greatest mean; on a tie, the smallest depth and then node size."""
     return min(trials, key=lambda trial: (-trial.mean_f1, trial.settings))
@@ -65,13 +68,16 @@ def best_trial(trials: list[Trial]) -> Trial:
 
 def tune_tree(rows: DataFrame, training: Training = Training(), balanced: bool = True) -> Tree:
     """Cross-validate on rows that have a `fold`, then fit the best settings to all of them."""
-    settings = best_trial(cross_validate(rows, training, balanced)).settings
-    return fit_tree(rows, settings, balanced=balanced)
+    subsets = [F.lit(True), *_without_each_fold(training)]
+    with cells_of_subsets(rows, subsets) as (whole, *without_fold):
+        best = best_trial(_judge_grid(rows, without_fold, training, balanced))
+        return whole.fit_tree(best.settings, balanced)
 
 
 def cross_validation_report(rows: DataFrame, training: Training = Training()) -> DataFrame:
     """Cross-validate on the training share of usable rows, and list every setting's scores."""
-    trials = cross_validate(train_and_test(rows, training)[0], training)
+    with cached(train_and_test(rows, training)[0].select(*FEATURES, "label", "fold")) as train:
+        trials = cross_validate(train, training)
     best, total_rows = best_trial(trials), rows.count()
     return small_frame(
         rows.sparkSession,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tailwatch.frames import shuffle_partitions, small_frame, union_all
 from tailwatch.functions import metrics
 from tailwatch.functions.days import month_start
-from tailwatch.models.binning import MAX_BINS, to_bins
+from tailwatch.models.binning import MAX_BINS, approximate_cuts, to_bins
 from tailwatch.models.evaluation import pr_area, pr_height
 from tailwatch.settings import FEATURES
 
@@ -28,13 +28,6 @@ def _by_feature(rows: DataFrame, keep: list[str], value: str) -> DataFrame:
     return rows.unpivot(keep, FEATURES, "feature", value)
 
 
-def _approximate_cuts(rows: DataFrame, n_parts: int) -> dict[str, list[float]]:
-    """Per feature, fewer than `n_parts` of its values, which divide the rows about evenly."""
-    levels = F.expr(f"array({', '.join(f'{k / n_parts}D' for k in range(1, n_parts))})")
-    found = rows.agg(*[F.percentile_approx(name, levels, 8 * n_parts) for name in FEATURES]).first()
-    return {name: sorted(set(values or [])) for name, values in zip(FEATURES, found)}
-
-
 def _ranked_values(rows: DataFrame, worth_opening: Column) -> DataFrame:
     """Distinct `value`s of each `feature` with their class counts: own, `running_` and `total_`.
 
@@ -51,7 +44,7 @@ def _ranked_values(rows: DataFrame, worth_opening: Column) -> DataFrame:
         )
         for name in FEATURES
     ]
-    placed = to_bins(rows, _approximate_cuts(rows, n_ranges), suffix="_range").select(
+    placed = to_bins(rows, approximate_cuts(rows, FEATURES, n_ranges), suffix="_range").select(
         "label", F.inline(F.array(*entries))
     )
     feature = Window.partitionBy("feature")
@@ -125,7 +118,7 @@ def approximate_pr_areas(rows: DataFrame) -> DataFrame:
     Scores are pooled between quantiles of the positive rows. Each quantile value is a pool of its
     own, so a frequent value gives the same point as on the exact curve.
     """
-    quantiles = _approximate_cuts(rows.where(F.col("label") == 1), _SCORE_POOLS)
+    quantiles = approximate_cuts(rows.where(F.col("label") == 1), FEATURES, _SCORE_POOLS)
     cuts = {
         name: sorted({edge for v in values for edge in (math.nextafter(v, -math.inf), v)})
         for name, values in quantiles.items()

@@ -175,25 +175,82 @@ def test_a_resumed_run_answers_like_an_unbroken_one(spark, store, fleet, tmp_pat
     assert store.version() == 3 and store.read(METRICS).count() == 2
 
 
-@pytest.mark.parametrize("dataset", ["fleet", "awkward"])
-def test_the_logistic_model_reaches_the_minimum(request, dataset):
-    rows = usable_rows(request.getfixturevalue(dataset).labeled_days)
-    table = np.array(rows.select(F.lit(1.0), *FEATURES, "label").collect())
+def weighted_loss(table, beta) -> float:
     x, y = table[:, :-1], table[:, -1]
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
+    return weight @ np.logaddexp(0, (1 - 2 * y) * (x @ beta))
 
-    def loss(beta):
-        return weight @ np.logaddexp(0, (1 - 2 * y) * (x @ beta))
 
-    best = np.zeros(5)
+def best_parameters(table, *ignored):
+    """Plain Newton steps on rows of 1, features and label, with some cells taken as zero."""
+    x, y = table[:, :-1].copy(), table[:, -1]
+    for cells in ignored:
+        x[cells] = 0
+    weight, best = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum()), np.zeros(5)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ best))
-        best -= np.linalg.solve(x.T * (weight * p * (1 - p)) @ x, x.T @ (weight * (p - y)))
+        best -= np.linalg.lstsq(x.T * (weight * p * (1 - p)) @ x, x.T @ (weight * (p - y)))[0]
+    return best
+
 
+def logistic_loss(rows, table) -> float:
     [model] = challengers.logistic_baseline(rows).collect()
-    assert model.n_rows == len(y)
-    assert model.log_loss == pytest.approx(loss([model.intercept, *model.coefficients]), abs=1e-12)
-    assert model.log_loss == pytest.approx(loss(best), abs=1e-9)
+    recomputed = weighted_loss(table, [model.intercept, *model.coefficients])
+    assert model.n_rows == len(table) and model.log_loss == pytest.approx(recomputed, abs=1e-12)
+    return model.log_loss
+
+
+@pytest.mark.parametrize("dataset", ["fleet", "awkward"])
+def test_the_logistic_model_reaches_the_minimum(request, dataset):
+    rows = usable_rows(request.getfixturevalue(dataset).labeled_days)
+    table = np.array(rows.select(F.lit(1.0), *FEATURES, "label").collect())
+    least = weighted_loss(table, best_parameters(table))
+    assert logistic_loss(rows, table) == pytest.approx(least, abs=1e-9)
+
+
+@pytest.mark.parametrize(("sensor", "label"), [(1e12, 1), (1e15, 1), (1e12, 0)])
+def test_an_outlier_does_not_stall_the_logistic_model(spark, history, sensor, label):
+    outlier = frame(spark, "labeled_days", [(day("2024-01-01"), "XY-AAA", sensor, 1, 1, 0, label)])
+    rows = history.unionByName(outlier)
+    table = np.array(rows.select(F.lit(1.0), *FEATURES, "label").collect())
+    # A positive outlier is predicted perfectly and costs nothing. A negative one forbids any
+    # positive slope, and costs nothing at one just below zero.
+    best = best_parameters(table, -1) if label else best_parameters(table, -1, np.s_[:, 1])
+    best[1] = best[1] if label else -40 / sensor
+    assert logistic_loss(rows, table) == pytest.approx(weighted_loss(table, best), abs=1e-9)
+
+
+def test_training_reads_the_table_twice(spark, store, planted):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    train_model(store, planted.mapInArrow(counted, planted.schema))
+    assert rows_read.value == 2 * 2000
+
+
+def test_rows_within_a_horizon_of_a_month_do_not_reach_its_tree(spark):
+    def rows(date, high_is_positive, copies):
+        pairs = [(10, 1 - high_is_positive), (90, high_is_positive)] * copies
+        return [(day(date), "XY-AAA", sensor, 0, 0, 0, label) for sensor, label in pairs]
+
+    # Either of the later days would outvote the past, and the month would be predicted rightly.
+    days = rows("2024-01-25", 1, 20) + rows("2024-01-26", 0, 100) + rows("2024-02-01", 0, 50)
+    [month] = tuples(experiments.monthly_backtest(frame(spark, "labeled_days", days)))
+    assert month == (day("2024-02-01"), 40, 100, 50, 0, 50, 50, 0, 0.0)
+
+
+def test_only_an_explicit_id_resumes_a_finished_run(store, golden):
+    def n_answers(requests, run_id=None):
+        sources = golden.files, golden.utilization, golden.interruptions
+        return run_end_to_end(store, *sources, requests, training=QUICK, run_id=run_id).count()
+
+    few, everything = golden.requests.where("request_id < 3"), golden.requests
+    assert [n_answers(few), n_answers(everything)] == [2, 6]
+    assert [n_answers(few, "monday"), n_answers(everything, "monday")] == [2, 2]
 
 
 def test_the_backtest_trains_on_the_past_only(history):

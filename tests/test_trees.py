@@ -2,8 +2,9 @@
 
 from fractions import Fraction
 
+import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from tailwatch.errors import SchemaError
 from tailwatch.models import evaluation
 from tailwatch.models.binning import candidate_cuts
-from tailwatch.models.fitting import fit_tree, fitted_nodes
+from tailwatch.models.fitting import cells_of, fit_tree, fitted_nodes
 from tailwatch.models.matrix import usable_rows
+from tailwatch.models.mllib_export import save_mllib_tree
 from tailwatch.models.mllib_import import load_mllib_tree
-from tailwatch.models.registry import Model, load_model, save_model, tree_batches
+from tailwatch.models.registry import Model, current_model, load_model, save_model, tree_batches
 from tailwatch.models.scoring import score
 from tailwatch.models.tree import Node, Tree
 from tailwatch.models.tuning import fit_grid
@@ -68,6 +70,28 @@ def test_every_cut_is_the_best_candidate_and_every_count_exact(request, dataset)
     check(nodes[0], rows, 0)
 
 
+def test_a_shifted_feature_keeps_its_tree_and_a_nearly_best_root(fleet):
+    history = usable_rows(fleet.labeled_days)
+    table = history.toPandas()
+    sizes = np.array([(table.label == 0).sum(), table.label.sum()])
+
+    def decrease(n_left):
+        sides = n_left / sizes, 1 - n_left / sizes
+        return 0.5 - sum(side.prod(axis=-1) / side.sum(axis=-1) for side in sides)
+
+    def at_every_threshold(name):
+        counts = table.groupby([name, "label"]).size().unstack(fill_value=0)
+        return decrease(counts.cumsum().to_numpy()[:-1])
+
+    plain = fitted_nodes(history).drop("threshold").collect()
+    left = plain[plain[0].left_no]
+    best = max(at_every_threshold(name).max() for name in FEATURES)
+    assert decrease(np.array([left.n_rows - left.n_positive, left.n_positive])) >= 0.9 * best
+    for offset in (1e5, 1e6):
+        shifted = history.withColumn("sensor_avg", F.col("sensor_avg") + offset)
+        assert fitted_nodes(shifted).drop("threshold").collect() == plain
+
+
 def test_the_size_limit_counts_rows_even_if_they_are_all_alike(spark):
     def n_nodes(n_positive):
         return len(fit_tree(labeled(spark, [(1, 0)] * 500 + [(2, 1)] * n_positive)).nodes)
@@ -97,7 +121,9 @@ def test_the_tree_does_not_depend_on_the_layout(fleet):
 
 def test_cutting_back_predicts_like_a_shallower_fit(fleet):
     rows = usable_rows(fleet.labeled_days)
-    for tree in fit_grid(rows, Training(min_instances=(14, 200))):
+    with cells_of(rows) as cells:
+        grid = fit_grid(cells, Training(min_instances=(14, 200)))
+    for tree in grid:
         direct = fit_tree(rows, tree.settings)
         assert_same_rows(*(score(rows, t).select(*KEY, "prediction") for t in (tree, direct)))
 
@@ -155,6 +181,16 @@ def test_an_imported_pipeline_scores_and_measures_as_in_mllib(spark, fleet, tmp_
         assert ours[name] == pytest.approx(evaluator.evaluate(theirs), abs=1e-12)
 
 
+def test_an_exported_tree_scores_alike_in_mllib(spark, fleet, tmp_path):
+    rows, tree = usable_rows(fleet.labeled_days), current_model(fleet.models).tree
+    save_mllib_tree(spark, tree, str(tmp_path / "model"))
+    theirs = PipelineModel.load(str(tmp_path / "model")).transform(rows)
+    assert_same_rows(
+        score(rows, tree).select(*KEY, "probability", "prediction"),
+        theirs.select(*KEY, vector_to_array("probability")[1], "prediction"),
+    )
+
+
 def test_a_cross_validators_best_tree_can_be_imported(spark, tmp_path):
     rows = frame(spark, "labeled_days", planted_signal())
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
