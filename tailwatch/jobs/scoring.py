@@ -14,6 +14,7 @@ from tailwatch.operators.requests import (
     attach_features,
     parse_requests,
     requested_features,
+    sources_of_question,
 )
 from tailwatch.settings import KEY
 from tailwatch.sources.store import Snapshot, Store, Table
@@ -36,6 +37,14 @@ def answer_requests(
     return answer(found, model).select(ANSWER_COLUMNS)
 
 
+def answer_question(
+    aircraft: str | None, day: str | None, files: DataFrame, utilization: DataFrame, model: Model
+) -> DataFrame:
+    """Answer one question from that aircraft's files and that aircraft-day's KPI rows alone."""
+    sources = sources_of_question(aircraft, day, files, utilization)
+    return answer_requests(single_request(files.sparkSession, aircraft, day), *sources, model)
+
+
 def answer_from_stored_days(requests: DataFrame, days: Snapshot, model: Model) -> DataFrame:
     """Answer requests from the `aircraft_days` of a refreshed or streamed labelled table.
 

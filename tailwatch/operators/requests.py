@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.frames import small_frame, union_all
+from tailwatch.frames import evaluate_once, small_frame, union_all
 from tailwatch.functions.days import minute_number
 from tailwatch.functions.numbers import TOTALS, mean_of_totals, pooled_totals, totals_of
 from tailwatch.functions.parsing import aircraft_of, parse_day
@@ -13,10 +13,9 @@ from tailwatch.models.registry import Model
 from tailwatch.models.scoring import score
 from tailwatch.models.tree import Tree
 from tailwatch.operators.kpis import complete_kpis, current_kpis, kpi_version, version_columns
-from tailwatch.operators.readings import daily_means, readings
+from tailwatch.operators.readings import as_means, readings
 from tailwatch.settings import FEATURES, KEY
 from tailwatch.skew import lookup, running_totals
-from tailwatch.sources.scratch import materialize
 
 # The two verdicts, worded as planners know them.
 MAINTENANCE = "Unscheduled maintenance predicted in the next {days} days for that flight."
@@ -25,9 +24,14 @@ NO_MAINTENANCE = "No maintenance predicted in the next {days} days for that flig
 REQUEST_COLUMNS = ["request_id", "aircraftid", "timeid"]
 ANSWER_COLUMNS = [*REQUEST_COLUMNS, "status", "prediction", "verdict"]
 
-_MAX_LITERAL_AIRCRAFT = 32
-# Aircraft are broadcast as 8-byte hashes, however long the text that was typed.
-_MAX_BROADCAST_AIRCRAFT = 1_000_000
+
+def _parse_deliveries(requests: DataFrame, *keep: Column | str) -> DataFrame:
+    return requests.select(
+        "request_id",
+        F.trim("aircraftid").alias("aircraftid"),
+        parse_day(F.trim("request_date")).alias("timeid"),
+        *keep,
+    )
 
 
 def parse_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -35,35 +39,24 @@ def parse_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Retries are copies of a row and collapse. `keep` names further columns to pass on.
     """
-    return requests.select(
-        "request_id",
-        F.trim("aircraftid").alias("aircraftid"),
-        parse_day(F.trim("request_date")).alias("timeid"),
-        *keep,
-    ).distinct()
+    return _parse_deliveries(requests, *keep).distinct()
 
 
-def narrow_sources(
-    requests: DataFrame, files: DataFrame, utilization: DataFrame
+def sources_of_question(
+    aircraft: str | None, day: str | None, files: DataFrame, utilization: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Drop files and KPI rows of aircraft that nobody asks about, before any text is parsed.
+    """Narrow the sources to one typed question, by filters that reach file listings and databases.
 
-    A few aircraft become a literal filter, which reaches file listings and databases. More become
-    a broadcast join. Beyond that the sources are returned whole; the answers are the same.
+    Files are chosen by aircraft alone, because a name says nothing certain about the days inside.
     """
-    asked = requests.select(F.trim("aircraftid").alias("mark")).distinct()
-    n_asked = asked.count()
-    of_file, of_kpis = aircraft_of("file_path"), F.col("aircraftid")
-    if n_asked <= _MAX_LITERAL_AIRCRAFT:
-        marks = [row.mark for row in asked.collect()]
-        return files.where(of_file.isin(marks)), utilization.where(of_kpis.isin(marks))
-    if n_asked <= _MAX_BROADCAST_AIRCRAFT:
-        hashes = F.broadcast(asked.select(F.xxhash64("mark").alias("asked")))
-        return (
-            files.join(hashes, F.xxhash64(of_file) == F.col("asked"), "left_semi"),
-            utilization.join(hashes, F.xxhash64(of_kpis) == F.col("asked"), "left_semi"),
-        )
-    return files, utilization
+    mark = F.trim(F.lit(aircraft))
+    asked = (F.col("aircraftid") == mark) & (F.col("timeid") == parse_day(F.trim(F.lit(day))))
+    return files.where(aircraft_of("file_path") == mark), utilization.where(asked)
+
+
+def _on_asked_days(rows: DataFrame, parsed: DataFrame) -> DataFrame:
+    # Typed years have four digits, so the calendar bounds what is broadcast.
+    return rows.join(F.broadcast(parsed.select("timeid").distinct()), "timeid", "left_semi")
 
 
 def _status() -> Column:
@@ -86,9 +79,14 @@ def attach_features(parsed: DataFrame, *day_tables: DataFrame) -> DataFrame:
 
 
 def requested_features(requests: DataFrame, files: DataFrame, utilization: DataFrame) -> DataFrame:
-    """Each request with its `status` and whichever features its aircraft-day has."""
-    files, utilization = narrow_sources(requests, files, utilization)
-    found = attach_features(parse_requests(requests), daily_means(files), current_kpis(utilization))
+    """Each request with its `status` and whichever features its aircraft-day has.
+
+    Readings and KPI rows of days that nobody asks about are dropped before they are aggregated.
+    """
+    parsed = parse_requests(requests)
+    totals = _on_asked_days(readings(files), parsed).groupBy(KEY).agg(*totals_of(F.col("value")))
+    kpis = current_kpis(_on_asked_days(utilization, parsed))
+    found = attach_features(parsed, as_means(totals), kpis)
     return found.select(*REQUEST_COLUMNS, "status", *FEATURES)
 
 
@@ -119,11 +117,11 @@ def explain(requests_with_features: DataFrame, tree: Tree) -> DataFrame:
 def _knowledge_over_time(parsed: DataFrame, files: DataFrame, utilization: DataFrame) -> DataFrame:
     """Per aircraft-day and instant of a request, what had arrived by then, and what in the end."""
     deliveries = (
-        readings(files)
+        _on_asked_days(readings(files), parsed)
         .groupBy(*KEY, F.col("arrived_at").alias("instant"))
         .agg(*totals_of(F.col("value")))
     )
-    loads = complete_kpis(utilization).select(
+    loads = complete_kpis(_on_asked_days(utilization, parsed)).select(
         *KEY, F.col("loaded_at").alias("instant"), kpi_version().alias("kpis")
     )
     questions = parsed.select(*KEY, "instant", F.lit(True).alias("asked")).dropna()
@@ -132,8 +130,14 @@ def _knowledge_over_time(parsed: DataFrame, files: DataFrame, utilization: DataF
         .groupBy(*KEY, "instant")
         .agg(*pooled_totals(), F.max("kpis").alias("kpis"), F.max("asked").alias("asked"))
     )
-    in_minutes = materialize(timeline).withColumn("minute", minute_number("instant"))
-    return running_totals(in_minutes, KEY, "instant", "minute", TOTALS, ["kpis"]).where("asked")
+    # The timeline is read twice. The two reads share one parse of the files only if Spark pushes
+    # the same filters into both, so the instant is hidden from filters.
+    timeline = evaluate_once(
+        timeline.withColumnRenamed("instant", "at"), instant=F.col("at"), minute=minute_number("at")
+    ).drop("at")
+    return running_totals(
+        timeline, KEY, "instant", "minute", TOTALS, ["kpis", "asked"], keep_if=F.col("total_asked")
+    ).where("asked")
 
 
 def replay(requests: DataFrame, files: DataFrame, utilization: DataFrame, tree: Tree) -> DataFrame:
@@ -142,15 +146,14 @@ def replay(requests: DataFrame, files: DataFrame, utilization: DataFrame, tree:
     Arrivals and questions are merged into one timeline per aircraft-day, so a day with many
     files and many requests costs their sum and not their product.
     """
-    parsed = parse_requests(requests, keep=["requested_at"])
-    parsed = parsed.withColumnRenamed("requested_at", "instant")
-    knowledge = _knowledge_over_time(parsed, *narrow_sources(requests, files, utilization))
+    parsed = _parse_deliveries(requests, F.col("requested_at").alias("instant"))
+    knowledge = _knowledge_over_time(parsed, files, utilization)
 
     def answered_from(rows: DataFrame, prefix: str) -> DataFrame:
         features = {"sensor_avg": mean_of_totals(prefix)} | version_columns(f"{prefix}kpis")
         return _score_answerable(rows.withColumns(features).withColumn("status", _status()), tree)
 
-    found = lookup(parsed, [*KEY, "instant"], [knowledge], spread_by=["request_id"])
+    found = lookup(parsed.distinct(), [*KEY, "instant"], [knowledge], spread_by=["request_id"])
     with_hindsight = answered_from(found, "total_").withColumnRenamed(
         "prediction", "final_prediction"
     )

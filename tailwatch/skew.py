@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailwatch.frames import shuffle_partitions
@@ -20,9 +20,10 @@ def lookup(
     only to the salts that ask for it, so quiet keys cost nothing extra. `probes` is read twice.
     """
     salted = probes.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
-    found = salted.select(*key, "salt").distinct()
+    found = salted.groupBy(key).agg(F.collect_set("salt").alias("salt"))
     for table in facts:
         found = found.join(table, key, "left")
+    found = found.withColumn("salt", F.explode("salt"))
     return salted.join(found, [*key, "salt"], "left").drop("salt")
 
 
@@ -63,13 +64,14 @@ def running_totals(
     block: str,
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
+    keep_if: Column | None = None,
 ) -> DataFrame:
     """Add `running_x` (up to and including the row) and `total_x` (of the whole key) per column.
 
     One window per key would sort a hot key in a single task. Here the window covers one `block`
     only, and what earlier blocks contribute comes from a table with one row per block. `block`
     must never fall as `order_by` rises, and `order_by` must be unique within a key. `rows` is read
-    twice.
+    twice. Keys whose totals fail `keep_if` are dropped before their rows are sorted.
     """
     aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
     blocks = Window.partitionBy(key).orderBy(block)
@@ -86,6 +88,8 @@ def running_totals(
         *[f(x).over(earlier).alias(f"carried_{x}") for x, f in aggregates.items()],
         *[f(x).over(every).alias(f"total_{x}") for x, f in aggregates.items()],
     )
+    if keep_if is not None:
+        carried = carried.where(keep_if)
     running = {
         f"running_{x}": F.zeroifnull(f"carried_{x}") + F.zeroifnull(F.sum(x).over(so_far))
         for x in sums

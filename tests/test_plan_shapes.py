@@ -4,8 +4,7 @@ import re
 
 import pytest
 
-from tailwatch.jobs.scoring import single_request
-from tailwatch.operators.requests import narrow_sources
+from tailwatch.operators.requests import sources_of_question
 from tailwatch.plans.catalog import named_queries
 from tailwatch.plans.common import labeled_samples_of
 from tailwatch.sources.sensor_folder import read_sensor_folder
@@ -34,6 +33,7 @@ def n_shuffles(plan: str) -> int:
         "inspection_schedule",
         "label_maturity",
         "model_disagreement",
+        "point_in_time_scores",
         "recorder_fault_rates",
         "score_requests",
         "sensor_outages",
@@ -64,6 +64,13 @@ def test_the_labelling_joins_reuse_the_shuffles_of_the_aggregations(golden):
     assert "recorder_id" not in plan and "recorded_at" not in plan
 
 
+@pytest.mark.parametrize(("name", "most"), [("score_requests", 7), ("point_in_time_scores", 13)])
+def test_request_tables_prune_both_sources_by_day(spark, golden, name, most):
+    plan = plan_of(spark, golden, name)
+    assert len(re.findall(r"BroadcastHashJoin \[timeid#\d+\], .* LeftSemi", plan)) == 2
+    assert n_shuffles(plan) <= most
+
+
 def test_the_watch_list_is_cut_to_size_before_its_shuffle(spark, golden):
     assert re.search("WindowGroupLimit .* Partial", plan_of(spark, golden, "top_risk_aircraft"))
 
@@ -71,9 +78,8 @@ def test_the_watch_list_is_cut_to_size_before_its_shuffle(spark, golden):
 def test_one_question_opens_only_that_aircrafts_files(spark, golden, tmp_path):
     for mark in ("XY-AAA", "XY-BBB"):
         (tmp_path / f"f1-{mark}.csv").write_text(flight(("2024-02-01", 1)))
-    question = single_request(spark, "XY-AAA", "2024-02-01")
     folder = read_sensor_folder(spark, str(tmp_path))
-    files, utilization = narrow_sources(question, folder, golden.utilization)
+    files, utilization = sources_of_question("XY-AAA", "2024-2-1", folder, golden.utilization)
 
     assert len(files.collect()) == 1
     scan = files._jdf.queryExecution().executedPlan().collectLeaves().head()

@@ -2,12 +2,12 @@
 
 import pytest
 
-from tailwatch.jobs.scoring import answer_requests, single_request
+from tailwatch.jobs.scoring import answer_question
 from tailwatch.models.registry import current_model
-from tailwatch.operators.requests import narrow_sources, replay
+from tailwatch.operators.requests import replay
 from tailwatch.plans import scoring
 from tests.datasets import MAINTENANCE, NO_MAINTENANCE, flight
-from tests.support import assert_matches_sql, assert_same_rows, at, day, frame, run_sql, tuples
+from tests.support import assert_same_rows, at, day, frame, run_sql, tuples
 
 
 def test_each_request_gets_one_verdict_or_the_reason_for_none(spark, golden):
@@ -23,26 +23,20 @@ def test_each_request_gets_one_verdict_or_the_reason_for_none(spark, golden):
 
 @pytest.mark.parametrize(
     ("aircraft", "typed_day", "status"),
-    [("XY-AAA", "2024-2-29", "ok"), (None, "2024-02-29", "no_record"), ("", None, "invalid_date")],
+    [
+        ("XY-AAA", "2024-2-29", "ok"),
+        (" XY-AAA ", " 2024-02-24 ", "ok"),
+        ("XY-BBB", "2024-02-28", "no_kpi_data"),
+        (None, "2024-02-29", "no_record"),
+        ("", None, "invalid_date"),
+    ],
 )
-def test_a_single_question(spark, golden, aircraft, typed_day, status):
-    question, model = single_request(spark, aircraft, typed_day), current_model(golden.models)
-    [answer] = answer_requests(question, golden.files, golden.utilization, model).collect()
+def test_a_single_question(golden, aircraft, typed_day, status):
+    sources = golden.files, golden.utilization, current_model(golden.models)
+    [answer] = answer_question(aircraft, typed_day, *sources).collect()
     assert answer.status == status
 
 
-@pytest.mark.parametrize(("literal", "broadcast", "n_files"), [(9, 9, 7), (0, 9, 7), (0, 0, 8)])
-def test_every_way_of_narrowing_gives_the_same_answers(
-    spark, golden, monkeypatch, literal, broadcast, n_files
-):
-    monkeypatch.setattr("tailwatch.operators.requests._MAX_LITERAL_AIRCRAFT", literal)
-    monkeypatch.setattr("tailwatch.operators.requests._MAX_BROADCAST_AIRCRAFT", broadcast)
-    files, _ = narrow_sources(golden.requests, golden.files, golden.utilization)
-    assert files.count() == n_files
-    answers = scoring.score_requests(spark, golden.folder)
-    assert_matches_sql(answers, golden.folder, scoring.SCORE_REQUESTS_SQL)
-
-
 def test_a_replay_sees_what_had_arrived_by_that_very_instant(spark, golden):
     files = [
         ("f1-XY-AAA.csv", 1, at("2024-03-01 10:00"), flight(("2024-03-01", 10))),
