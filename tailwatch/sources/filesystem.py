@@ -22,6 +22,11 @@ class Folder:
         """The root with its scheme, so that other libraries reach the same file system."""
         return self._fs.makeQualified(self._path_class(self.root)).toUri().toASCIIString()
 
+    def matching_folders(self) -> list[str]:
+        """The URIs of the folders that the root stands for when it is read as a pattern."""
+        found = self._fs.globStatus(self._path_class(self.root)) or []
+        return [entry.getPath().toUri().toASCIIString() for entry in found if entry.isDirectory()]
+
     def is_file(self) -> bool:
         """Whether the root is in fact a single file."""
         return self._fs.isFile(self._path_class(self.root))

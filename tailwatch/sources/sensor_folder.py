@@ -1,6 +1,7 @@
 """Sensor files as real files in a folder, instead of rows of a table."""
 
 import hashlib
+import logging
 import uuid
 from urllib.parse import quote
 
@@ -15,8 +16,11 @@ from tailwatch.errors import StoreError
 from tailwatch.functions.parsing import base_name
 from tailwatch.sources.filesystem import Folder
 from tailwatch.sources.inputs import MAX_BATCH_BYTES, file_stream_reader
+from tailwatch.sources.overlooked import arrow_uri, list_overlooked, read_overlooked
 from tailwatch.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 HEADER = b"ts;channel;value\n"
 # A file is read back as one row, which should stay small beside a task's memory.
 TARGET_FILE_BYTES = 4 * 2**20
@@ -35,24 +39,39 @@ def read_sensor_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read all files below a folder, at any depth, as rows of the `sensor_files` table.
 
     A file arrives at its modification time and has no recorder. A filter on `file_path` skips
-    files without opening them. As everywhere in Spark, zero-length files and names that begin
-    with a dot or an underscore are not seen.
+    files without opening them. Empty files and hidden names count too; only the markers, checksums
+    and drafts that writers leave behind do not.
     """
-    return _load_files(spark.read, folder)
+    files, overlooked = _load_files(spark.read, folder), list_overlooked(spark, folder)
+    if not overlooked.isEmpty():
+        files = files.unionByName(read_overlooked(overlooked))
+    return _as_sensor_files(files)
 
 
 def stream_sensor_folder(
     spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Like `read_sensor_folder`, but follow the folder. Files must be moved into it complete."""
-    return _load_files(file_stream_reader(spark, max_batch_bytes), folder)
+    """Like `read_sensor_folder`, but follow the folder. Files must be moved into it complete.
+
+    A stream cannot see empty files or hidden names. Those there at the start get a warning.
+    """
+    overlooked = list_overlooked(spark, folder)
+    n_files, example = overlooked.agg(F.count("*"), F.min("below")).first()
+    if n_files:
+        message = "a stream cannot read %d empty or hidden files in %s, such as %s"
+        logger.warning(message, n_files, folder, example)
+    return _as_sensor_files(_load_files(file_stream_reader(spark, max_batch_bytes), folder))
 
 
 def _load_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    reader = reader.format("binaryFile").schema(_FILE_COLUMNS)
-    path = _percent_decode(F.col("_metadata.file_path"))
+    files = reader.format("binaryFile").schema(_FILE_COLUMNS).load(folder, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
+
+
+def _as_sensor_files(files: DataFrame) -> DataFrame:
+    path = _percent_decode(F.col("uri"))
     was_encoded = base_name(path).startswith(_ENCODED)
-    return reader.load(folder, recursiveFileLookup=True).select(
+    return files.select(
         F.when(was_encoded, _percent_decode(path)).otherwise(path).alias("file_path"),
         F.lit(None).cast("long").alias("recorder_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
@@ -75,7 +94,7 @@ def write_sensor_folder(
         raise StoreError(f"{folder} already exists")
     destination.create()
     lines = lines.select("file_path", "line_no", "line", "reason", "aircraftid")
-    writer = _partition_writer(destination.uri().replace("s3a://", "s3://", 1), target_bytes)
+    writer = _partition_writer(arrow_uri(destination.uri()), target_bytes)
     rejects = materialize(lines.mapInArrow(writer, lines.schema))
     destination.publish_text("_SUCCESS", "")
     return rejects.drop("aircraftid")

@@ -12,9 +12,14 @@ from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 
 from tailwatch.functions.parsing import aircraft_of, day_in_name, reading_values
+from tailwatch.jobs.archive import ingest_archive
 from tailwatch.operators.readings import daily_means, parse_lines, readings
 from tailwatch.sources.scratch import materialize
-from tailwatch.sources.sensor_folder import read_sensor_folder, write_sensor_folder
+from tailwatch.sources.sensor_folder import (
+    read_sensor_folder,
+    stream_sensor_folder,
+    write_sensor_folder,
+)
 from tests.datasets import ODD_DATES, ODD_VALUES, flight
 from tests.support import assert_same_rows, at, day, frame, tuples
 
@@ -131,6 +136,22 @@ def test_a_folder_of_any_depth_reads_like_the_table(spark, golden, tmp_path):
     assert_same_rows(daily_means(from_folder), daily_means(golden.files))
 
 
+def test_hidden_and_empty_files_are_read_once_and_a_stream_warns(spark, store, tmp_path, caplog):
+    root = tmp_path / "in box"
+    folders = ["a/", "_incoming/", "a/_", ".old/", "_metadata/", "_day=1/", "a/b/c/d/.%41 é"]
+    files = {f"{folder}f-XY-AAA.csv": flight(("2024-02-01", 1)) for folder in folders}
+    files["empty-XY-AAA.csv"] = ""
+    for name, text in (files | {"_SUCCESS": "", f".draft-{'0' * 32}": "unfinished"}).items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(text)
+
+    ledger = ingest_archive(store, read_sensor_folder(spark, str(root))).collect()
+    found = [(row.file_path.partition("/in box/")[2], row.n_readings) for row in ledger]
+    assert sorted(found) == sorted((name, int(bool(text))) for name, text in files.items())
+    stream_sensor_folder(spark, str(root))
+    assert "cannot read 5 empty or hidden files" in caplog.text
+
+
 def test_a_writing_task_that_runs_twice_doubles_nothing(spark, golden, tmp_path):
     folder = tmp_path / "packed"
 
