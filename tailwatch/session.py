@@ -6,11 +6,6 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     # Flight files are tiny. At Spark's default cost of 4 MB a task would get only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
-    # Streams never drop late data, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

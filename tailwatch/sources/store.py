@@ -27,8 +27,13 @@ logger = logging.getLogger(__name__)
 _COMMITS = "_commits"
 _PERIOD = "period"
 _UNDATED = "undated"
+# The weeks of all other years share one period, so that mistyped dates make no folder each.
+_USUAL_YEARS = 1990, 2099
 _WRITERS_PER_PERIOD = 4
-_WRITTEN_FOLDER = re.compile(r"\d{8}-[0-9a-f]{12}")
+# So many folders of a period are joined into one, whose name ends in one more mark than theirs.
+_FOLDERS_PER_JOIN = 16
+_JOINED = "j"
+_WRITTEN_FOLDER = re.compile(rf"\d{{8}}-[0-9a-f]{{12}}{_JOINED}*")
 
 
 @dataclass(frozen=True)
@@ -38,19 +43,30 @@ class Table:
     With a `date_column` it is partitioned into periods, weeks or single days, named by their first
     date. Updates then read and rewrite only the periods that they touch. A table whose rows may
     crowd into one day names a column to `spread_by`, so that several tasks write each period.
+    With `bucket_by`, the hash of that column divides each period into `n_buckets` smaller ones.
     """
 
     name: str
     date_column: str | None = None
     daily: bool = False
     spread_by: str | None = None
+    bucket_by: str | None = None
+    n_buckets: int = 1
 
     def period(self) -> Column:
         """The name of a row's period."""
+        if self.bucket_by is None:
+            return self._dates()
+        bucket = F.pmod(F.hash(self.bucket_by), F.lit(self.n_buckets))
+        return F.concat_ws("_", self._dates(), bucket)
+
+    def _dates(self) -> Column:
         if self.date_column is None:
             return F.lit(_UNDATED)
         day = F.col(self.date_column).cast("date")
-        first_day = day if self.daily else F.trunc(day, "week")
+        usual = F.year(day).between(*_USUAL_YEARS)
+        week = F.when(usual, F.trunc(day, "week").cast("string")).when(~usual, "far")
+        first_day = day if self.daily else week
         return F.coalesce(first_day.cast("string"), F.lit(_UNDATED))
 
     def periods_of(self, rows: DataFrame) -> list[str]:
@@ -82,6 +98,10 @@ class Snapshot:
         """Whether the table has been written, even if without rows."""
         return table.name in self._tables
 
+    def periods(self, table: Table) -> list[str]:
+        """The names of the periods in which a table has folders."""
+        return sorted(self._periods(table))
+
     def folders(self, table: Table, periods: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders of a table or of some of its periods, for any tool to read."""
         stored = self._periods(table)
@@ -163,6 +183,23 @@ class Commit(Snapshot):
                 rows = self.read(table, [period]).hint("rebalance")
                 folders[:] = self._write(Table(table.name), rows).values()
 
+    def join_small_appends(self) -> None:
+        """Join folders in tiers, so that their list grows with the logarithm of the appends."""
+
+        def tier(folder: str) -> int:
+            return len(folder) - len(folder.rstrip(_JOINED))
+
+        for table in map(Table, self.table_names()):
+            for folders in self._periods(table).values():
+                while True:
+                    peers = [name for name in folders if tier(name) == tier(folders[-1])]
+                    if len(peers) < _FOLDERS_PER_JOIN:
+                        break
+                    joined = self.new_folder(table.name) + _JOINED * (tier(folders[-1]) + 1)
+                    rows = self._scan(table, [self._folder.path(name) for name in peers])
+                    rows.hint("rebalance").write.parquet(self._folder.path(joined))
+                    folders[:] = [*(name for name in folders if name not in peers), joined]
+
     def drop(self, *tables: Table) -> None:
         """Leave tables out from this commit on. Their files stay."""
         for table in tables:
@@ -183,7 +220,7 @@ class Commit(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = self.new_folder(table.name)
-        if table.date_column is None:
+        if table.date_column is None and table.bucket_by is None:
             rows.write.parquet(self._folder.path(folder))
             return {_UNDATED: folder}
         writer = F.pmod(F.xxhash64(table.spread_by or F.lit(0)), F.lit(_WRITERS_PER_PERIOD))
@@ -209,11 +246,18 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._last_seen = 0
 
     def version(self) -> int:
-        """The number of the last commit; 0 before the first."""
-        name = self.folder.last_name_in(_COMMITS)
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of the last commit; 0 before the first. Commits are listed only once."""
+        version = self._last_seen
+        if not self.folder.exists(self._commit_file(version)):
+            name = self.folder.last_name_in(_COMMITS)
+            version = int(name.removesuffix(".json")) if name else 0
+        while self.folder.exists(self._commit_file(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The state after a given commit, by default the last."""
@@ -229,9 +273,11 @@ class Store:
         """Publish the block's changes if it ends without an error."""
         base = self.version()
         state = self._state(base)
-        yield Commit(self, base + 1, **state)
+        commit = Commit(self, base + 1, **state)
+        yield commit
         if state == self._state(base):
             return
+        commit.join_small_appends()
         if not self.folder.publish_text(self._commit_file(base + 1), json.dumps(state)):
             raise StoreError(f"another job has written to {self.folder.root} in the meantime")
         logger.info("published version %d of %s", base + 1, self.folder.root)

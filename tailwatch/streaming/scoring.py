@@ -1,12 +1,14 @@
 """Streams that apply a stored model: to arriving requests, and to arriving sensor files."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tailwatch.frames import cached
+from tailwatch.frames import cached, union_all
+from tailwatch.functions.days import wall_clock
 from tailwatch.functions.numbers import TOTALS, mean_of_totals, pooled_totals
 from tailwatch.jobs.corrections import CURRENT_KPIS
 from tailwatch.models.registry import Model
@@ -22,10 +24,28 @@ from tailwatch.streaming.sink import start_committing
 DAY_FEATURES = Table("day_features", "timeid")
 # A retry repeats `requested_at`, so an earlier answer can only lie in that week.
 STREAMED_ANSWERS = Table("answers", "requested_at", spread_by="request_id")
-FLEET_STATUS = Table("fleet_status")
-
-# Given the weeks that a batch asks about: their features per aircraft-day, and the model to use.
-Knowledge = Callable[[list[str]], tuple[DataFrame, Model]]
+FLEET_STATUS = Table("fleet_status", bucket_by="aircraftid", n_buckets=16)
+
+# Models in order, under the times from which they serve. The first also takes all earlier requests.
+Succession = dict[str, Model]
+# Given the weeks that a batch asks about: their features per aircraft-day, and the models to use.
+Knowledge = Callable[[list[str]], tuple[DataFrame, Succession]]
+
+
+def _answer_in_turn(asked: DataFrame, features: DataFrame, succession: Succession) -> DataFrame:
+    """Answer each request with the model that was serving when it was made."""
+    models, handovers = list(succession.values()), list(succession)[1:]
+    passed = [F.when(F.col("requested_at") >= wall_clock(t), 1).otherwise(0) for t in handovers]
+    turn = F.aggregate(F.array(F.lit(0), *passed), F.lit(0), lambda total, one: total + one)
+    turns = [row[0] for row in asked.select(turn).distinct().collect()] if handovers else []
+    return union_all(
+        answer(attach_features(asked.where(turn == no), features), models[no]).select(
+            *ANSWER_COLUMNS,
+            "requested_at",
+            F.lit(models[no].model_id).cast("long").alias("model_id"),
+        )
+        for no in turns or [0]
+    )
 
 
 def start_answering(
@@ -35,16 +55,11 @@ def start_answering(
 
     def answer_batch(commit: Commit, batch: DataFrame) -> None:
         with cached(parse_requests(batch, keep=["requested_at"])) as asked:
-            features, model = knowledge(DAY_FEATURES.periods_of(asked))
+            features, succession = knowledge(DAY_FEATURES.periods_of(asked))
             if commit.has(STREAMED_ANSWERS):
                 answered = commit.read(STREAMED_ANSWERS, STREAMED_ANSWERS.periods_of(asked))
                 asked = asked.join(answered, "request_id", "left_anti")
-            answers = answer(attach_features(asked, features), model).select(
-                *ANSWER_COLUMNS,
-                "requested_at",
-                F.lit(model.model_id).cast("long").alias("model_id"),
-            )
-            commit.append(STREAMED_ANSWERS, answers)
+            commit.append(STREAMED_ANSWERS, _answer_in_turn(asked, features, succession))
 
     return start_committing(store, requests, answer_batch, every)
 
@@ -65,7 +80,7 @@ def start_request_scoring(
     with store.commit() as prepared:
         prepared.replace(DAY_FEATURES, features.select(*KEY, *FEATURES))
     return start_answering(
-        store, requests, lambda weeks: (prepared.read(DAY_FEATURES, weeks), model), every
+        store, requests, lambda weeks: (prepared.read(DAY_FEATURES, weeks), {"": model}), every
     )
 
 
@@ -99,13 +114,17 @@ def start_fleet_status(
     model: Model,
     recent_days: int = HORIZON_DAYS,
     every: str | None = None,
+    n_buckets: int = FLEET_STATUS.n_buckets,
 ) -> StreamingQuery:
     """Keep each aircraft's latest verdict and its number of recent alerts in `fleet_status`.
 
     An aircraft's latest sample never moves back, so days that have left its recent window cannot
     matter again. Its row carries the totals of those few days, and that is all the state there is.
+    A batch reads and rewrites only the buckets of the aircraft that it has files of.
     """
+    table = replace(FLEET_STATUS, n_buckets=n_buckets)
     with store.commit() as prepared:
+        prepared.pin("n_buckets", n_buckets)
         prepared.replace(CURRENT_KPIS, current_kpis(utilization))
 
     def update(commit: Commit, batch: DataFrame) -> None:
@@ -114,11 +133,12 @@ def start_fleet_status(
             days = totals.join(kpis, KEY).select(
                 *KEY, *TOTALS, F.struct(*KPIS).alias("kpis"), F.lit(True).alias("is_new")
             )
-            if commit.has(FLEET_STATUS):
-                affected = commit.read(FLEET_STATUS).join(totals, "aircraftid", "left_semi")
+            if commit.has(table):
+                buckets = commit.read(table, table.periods_of(totals))
+                affected = buckets.join(totals, "aircraftid", "left_semi")
                 earlier = affected.select("aircraftid", F.inline("recent_days"))
                 days = days.unionByName(earlier.withColumn("is_new", F.lit(False)))
             board = _status_board(days, model.tree, recent_days)
-            commit.upsert(FLEET_STATUS, board, ["aircraftid"])
+            commit.upsert(table, board, ["aircraftid"])
 
     return start_committing(store, files, update, every)

@@ -1,5 +1,7 @@
 """Streams of arriving sensor files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from tailwatch.sources.store import Commit, Store, Table
 from tailwatch.streaming.sink import start_committing
 
 SEEN_DELIVERIES = Table("seen_deliveries", "name_day", spread_by="file_path")
-LIVE_MEANS = Table("live_means", "timeid")
+LIVE_MEANS = Table("live_means", "timeid", bucket_by="aircraftid", n_buckets=4)
 CLOSED_DAYS = Table("closed_days", "timeid")
 LATE_READINGS = Table("late_readings")
 
@@ -49,22 +51,31 @@ def start_sensor_ingest(store: Store, files: DataFrame, every: str | None = None
     return start_committing(store, described, ingest, every)
 
 
-def start_daily_means(store: Store, files: DataFrame, every: str | None = None) -> StreamingQuery:
+def _pool_means(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return (
+        union_all([stored, arrivals])
+        .groupBy(KEY)
+        .agg(*pooled_totals(), F.max("last_arrival").alias("last_arrival"))
+        .withColumn("sensor_avg", mean_of_totals())
+    )
+
+
+def start_daily_means(
+    store: Store, files: DataFrame, every: str | None = None, n_buckets: int = LIVE_MEANS.n_buckets
+) -> StreamingQuery:
     """Keep each aircraft-day's mean in `live_means` current.
 
-    The running totals are Spark state: four numbers per aircraft-day, kept for good.
+    The table holds the running totals, and there is no other state. A batch rewrites only the weeks
+    and buckets of aircraft that it touches, so a larger fleet calls for more buckets.
     """
-    means = (
-        readings(files)
-        .groupBy(KEY)
-        .agg(*totals_of(F.col("value")), F.max("arrived_at").alias("last_arrival"))
-        .select(*KEY, "n_readings", mean_of_totals().alias("sensor_avg"), "last_arrival")
-    )
+    table = replace(LIVE_MEANS, n_buckets=n_buckets)
+    measures = *totals_of(F.col("value")), F.max("arrived_at").alias("last_arrival")
 
-    def upsert(commit: Commit, changed: DataFrame) -> None:
-        commit.upsert(LIVE_MEANS, changed, KEY)
+    def pool(commit: Commit, batch: DataFrame) -> None:
+        commit.pin("n_buckets", n_buckets)
+        commit.merge(table, readings(batch).groupBy(KEY).agg(*measures), _pool_means)
 
-    return start_committing(store, means, upsert, every, output_mode="update")
+    return start_committing(store, files, pool, every)
 
 
 def _pool_closed_days(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -103,10 +103,31 @@ def test_sensor_ingest(store, awkward, landing, bumpy_run):
 
 def test_daily_means(store, awkward, landing, bumpy_run):
     bumpy_run(lambda: sensors.start_daily_means(store, landing.stream("sensor_files")))
-    means = store.read(sensors.LIVE_MEANS)
+    means = store.read(sensors.LIVE_MEANS).select(
+        "timeid", "aircraftid", "n_readings", "sensor_avg", "last_arrival"
+    )
     assert_matches_sql(means, awkward.folder, streams.STREAM_DAILY_SENSOR_AVG_SQL)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("table", [sensors.LIVE_MEANS, scoring.FLEET_STATUS], ids=lambda t: t.name)
+def test_one_more_flight_rewrites_one_file(spark, store, golden, landing, table):
+    marks, noon = [f"XY-{number}" for number in range(99)], at("2024-03-01 12:00")
+    flights = [(f"f-{mark}.csv", 1, noon, datasets.flight((noon, 1))) for mark in marks]
+    kpis = frame(spark, "aircraft_utilization", [(noon.date(), m, 1, 1, 0, noon) for m in marks])
+    files, written = landing.stream("sensor_files"), []
+    for delivery in (flights, flights[:1]):
+        landing.deliver("sensor_files", delivery)
+        if table == sensors.LIVE_MEANS:
+            query = sensors.start_daily_means(store, files)
+        else:
+            query = scoring.start_fleet_status(store, files, kpis, current_model(golden.models))
+        query.awaitTermination()
+        written.append(set(store.read(table).inputFiles()))
+    assert len(written[0]) == len(written[1]) == table.n_buckets
+    assert len(written[1] - written[0]) == 1
+
+
 def test_closed_days(store, awkward, landing, bumpy_run):
     bumpy_run(lambda: sensors.start_closed_days(store, landing.stream("sensor_files")))
     days = store.read(sensors.CLOSED_DAYS).selectExpr(
@@ -163,18 +184,17 @@ def test_a_store_refuses_a_stream_from_another_checkpoint(store, landing):
 def test_the_running_scorer_switches_to_a_better_model(spark, store, fleet, landing, tmp_path):
     always_alert = [datasets.model_row(1, "2023-01-01", [datasets.leaf(0, 0, 1)])]
     models, learner = frame(spark, "tree_models", always_alert), Store(spark, str(tmp_path / "ml"))
-    stamps = dict(zip(learning.SOURCES, ["arrived_at", "loaded_at", "recorded_at"]))
 
     def learn(start, end):
-        for table, stamp in stamps.items():
+        for table, stamp in zip(learning.SOURCES, learning.STAMPS):
             rows = fleet.read(table).where(f"{stamp} >= '{start}' AND {stamp} < '{end}'")
             landing.deliver(table, rows.collect())
         feeds = map(landing.stream, learning.SOURCES)
         learning.start_retraining(learner, *feeds, models).awaitTermination()
 
-    def ask(request_id):
+    def ask(request_id, asked_on):
         quiet = learner.read(TRAINING_TABLE).orderBy("sensor_avg").first()
-        question = request_id, quiet.aircraftid, str(quiet.timeid), at("2024-04-01")
+        question = request_id, quiet.aircraftid, str(quiet.timeid), at(asked_on)
         landing.deliver("scoring_requests", [question])
         scorer.processAllAvailable()
         return store.read(scoring.STREAMED_ANSWERS).where(f"request_id = {request_id}").first()
@@ -184,13 +204,18 @@ def test_the_running_scorer_switches_to_a_better_model(spark, store, fleet, land
         store, landing.stream("scoring_requests"), learner, "100 milliseconds"
     )
     try:
-        before = ask(1)
+        before = ask(1, "2024-01-15")
         learn("2024-01-15", "2025-01-01")
-        after = ask(2)
+        after, delayed = ask(2, "2025-01-01"), ask(3, "2024-04-01")
     finally:
         scorer.stop()
 
-    [decision] = learner.read(PROMOTIONS).collect()
-    assert decision.promoted and load_model(learner).model_id == 2
+    # One batch settled the four fortnights with a past, which end from 31 January to 13 March.
+    decisions = learner.read(PROMOTIONS).orderBy("candidate_model_id").collect()
+    assert [row.candidate_model_id for row in decisions] == [2, 3, 4, 5] and decisions[0].promoted
+    winner = max(row.candidate_model_id for row in decisions if row.promoted)
+    assert load_model(learner).model_id == winner
     assert (before.model_id, before.prediction) == (1, 1.0)
-    assert (after.model_id, after.prediction) == (2, 0.0)
+    assert (after.model_id, after.prediction) == (winner, 0.0)
+    # The winner has seen rows that arrived after this request was made.
+    assert (delayed.model_id, delayed.prediction) == (1, 1.0)
