@@ -14,6 +14,7 @@ from tailwatch.errors import InvalidInput, TailwatchError
 from tailwatch.jobs import archive, corrections, quarantine, scoring, training, training_table
 from tailwatch.jobs.end_to_end import run_end_to_end
 from tailwatch.jobs.refresh import refresh_training_table
+from tailwatch.models.mllib_export import save_mllib_tree
 from tailwatch.models.mllib_import import load_mllib_tree
 from tailwatch.models.registry import Model, current_model, save_model
 from tailwatch.operators.readings import READING_COLUMNS, readings
@@ -22,6 +23,7 @@ from tailwatch.plans.catalog import named_queries
 from tailwatch.session import build_session
 from tailwatch.settings import Target, Training
 from tailwatch.sources.inputs import MAX_BATCH_BYTES
+from tailwatch.sources.jdbc import DatabaseTable
 from tailwatch.sources.locations import LocatedInputs
 from tailwatch.sources.schemas import SCHEMAS
 from tailwatch.sources.store import Store, Table
@@ -52,13 +54,16 @@ _OPTIONS = {
     "strict": dict(action="store_true", help="fail if any input is invalid"),
     "compat": dict(action="store_true", help="use the compatibility rules"),
     "until": dict(type=datetime.fromisoformat, metavar="TIME", help="leave later arrivals out"),
-    "run-id": dict(default="", help="a new id starts afresh; the same id resumes"),
+    "run-id": dict(help="the same id resumes; without one, only an unfinished run does"),
+    "jdbc-slices": dict(type=int, metavar="N", help="connections per database; default 8"),
+    "jdbc-option": dict(action="append", metavar="KEY=VALUE", help="repeatable; driver=..., say"),
     "aircraft": dict(help="ask about one aircraft, together with --date"),
     "date": dict(help="year-month-day"),
     "every": dict(metavar="INTERVAL", help="such as '1 minute'; default: catch up, then stop"),
     "batch-bytes": dict(type=int, metavar="N", help="most input per source and micro-batch"),
+    "buckets": dict(type=int, default=16, metavar="N", help="parts that the fleet is stored in"),
     "learner": dict(metavar="DIR", required=True, help="the output of stream-retraining"),
-    "mllib-model": dict(metavar="DIR", required=True, help="a model saved by MLlib"),
+    "mllib-model": dict(metavar="DIR", required=True, help="a model in MLlib's format"),
     "name": dict(help="leave out to list the choices"),
 }
 _RAW_SOURCES = "data sensor-files utilization interruptions"
@@ -78,13 +83,17 @@ class Run:
         )
         self.training = Training(seed=given.get("seed", Training.seed))
         self.store = Store(spark, args.output) if given.get("output") else None
+        # One question fetches a few rows, which is not worth a census of the table for slicing.
+        default_slices = 1 if given.get("aircraft") else DatabaseTable.slices
         self.inputs = LocatedInputs(
             spark,
             given.get("data"),
             {table: given.get(table) for table in SCHEMAS},
-            self.target.subsystems,
+            None if args.command == "validate" else self.target.subsystems,
             extract_once=args.command != "score",
             max_batch_bytes=given.get("batch_bytes") or MAX_BATCH_BYTES,
+            jdbc_slices=given.get("jdbc_slices") or default_slices,
+            jdbc_options=dict(pair.partition("=")[::2] for pair in given.get("jdbc_option") or ()),
         )
 
     def raw_sources(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -106,7 +115,10 @@ class Run:
 
 def _command(name: str, options: str) -> Callable:
     def register(function: Callable) -> Callable:
-        _COMMANDS[name] = function, options.split()
+        names = options.split()
+        if {"utilization", "interruptions"} & set(names):
+            names += ["jdbc-slices", "jdbc-option"]
+        _COMMANDS[name] = function, names
         return function
 
     return register
@@ -139,8 +151,10 @@ def _score(run: Run) -> DataFrame:
     if run.args.days:
         days = Store(run.spark, run.args.days).snapshot()
         answers = scoring.answer_from_stored_days(requests, days, run.model())
-    else:
+    elif None in question:
         answers = scoring.answer_requests(requests, inputs.files, inputs.utilization, run.model())
+    else:
+        answers = scoring.answer_question(*question, inputs.files, inputs.utilization, run.model())
     return run.keep(scoring.ANSWERS, answers.select(ANSWER_COLUMNS))
 
 
@@ -184,6 +198,12 @@ def _import_model(run: Run) -> None:
         save_model(commit, Model(commit.version, load_mllib_tree(run.spark, run.args.mllib_model)))
 
 
+@_command("export-model", "data models mllib-model")
+def _export_model(run: Run) -> None:
+    """Save the current tree in MLlib's format."""
+    save_mllib_tree(run.spark, run.model().tree, run.args.mllib_model)
+
+
 @_command("validate", f"{_RAW_SOURCES} labeled-days output strict")
 def _validate(run: Run) -> DataFrame:
     """Count the faulty rows of all inputs."""
@@ -243,11 +263,11 @@ def _stream_ingest(run: Run) -> None:
     sensors.start_sensor_ingest(run.store, files, run.args.every).awaitTermination()
 
 
-@_command("stream-means", f"data sensor-files {_STREAMING}")
+@_command("stream-means", f"data sensor-files buckets {_STREAMING}")
 def _stream_means(run: Run) -> None:
     """Keep daily sensor means current."""
     files = run.inputs.stream("sensor_files")
-    sensors.start_daily_means(run.store, files, run.args.every).awaitTermination()
+    sensors.start_daily_means(run.store, files, run.args.every, run.args.buckets).awaitTermination()
 
 
 @_command("stream-closed-days", f"data sensor-files {_STREAMING}")
@@ -271,11 +291,12 @@ def _stream_score(run: Run) -> None:
     live.start_request_scoring(run.store, *tables, run.model(), run.args.every).awaitTermination()
 
 
-@_command("stream-fleet", f"data sensor-files utilization models {_STREAMING}")
+@_command("stream-fleet", f"data sensor-files utilization models buckets {_STREAMING}")
 def _stream_fleet(run: Run) -> None:
     """Keep a board with each aircraft's latest verdict."""
     sources = run.inputs.stream("sensor_files"), run.inputs.utilization, run.model()
-    live.start_fleet_status(run.store, *sources, every=run.args.every).awaitTermination()
+    settings = {"every": run.args.every, "n_buckets": run.args.buckets}
+    live.start_fleet_status(run.store, *sources, **settings).awaitTermination()
 
 
 @_command("stream-outcomes", f"data requests interruptions subsystem horizon {_STREAMING}")

@@ -1,4 +1,4 @@
-"""Remember how far each growing source has been read, and find the rows beyond that point."""
+"""Remember which rows of each growing source have been read, and find the others."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,13 +7,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.errors import InvalidInput
-from tailwatch.frames import concurrently, union_all
+from tailwatch.frames import cached, union_all
 from tailwatch.functions.days import wall_clock
 from tailwatch.sources.store import Commit, Table
 
-# The rows that bear each source's newest time stamp. More rows with that stamp may still come.
-LAST_ARRIVALS = Table("last_arrivals")
+ROWS_READ = Table("rows_read")
 
 
 @dataclass(frozen=True)
@@ -25,35 +23,21 @@ class Feed:
     stamp: str
     identity: Sequence[str]
 
-    def before(self, instant: datetime | str) -> Column:
-        """Whether a row arrived earlier than an instant."""
-        return F.col(self.stamp) < wall_clock(instant)
-
     def row_id(self) -> Column:
-        """A text that tells a row from the others."""
-        stamp = F.col(self.stamp).cast("string").alias(self.stamp)
-        return F.to_json(F.struct(stamp, *self.identity)).alias("row_id")
-
-
-def _unread(commit: Commit, feed: Feed, mark: dict | None, until: datetime | None) -> DataFrame:
-    rows = feed.rows if until is None else feed.rows.where(feed.before(until))
-    if mark is None:
-        return rows
-    if feed.rows.where(feed.before(mark["stamp"])).count() > mark["n_earlier"]:
-        raise InvalidInput(
-            f"{feed.name} was read through {mark['stamp']} but has gained rows with an earlier"
-            f" {feed.stamp}; correct their stamps, or start a new output folder"
-        )
-    seen = commit.read(LAST_ARRIVALS).where(F.col("source") == feed.name)
-    recent = rows.where(~feed.before(mark["stamp"])).select("*", feed.row_id())
-    return recent.join(seen, "row_id", "left_anti").drop("row_id")
+        """Sixteen bytes that tell a row from the others, also from those of other sources."""
+        stamp = F.col(self.stamp).cast("string").alias(self.name)
+        return F.unhex(F.md5(F.to_json(F.struct(stamp, *self.identity)))).alias("row_id")
 
+    def row_ids(self) -> DataFrame:
+        """The `source`, `stamp` and `row_id` of every row."""
+        source, stamp = F.lit(self.name).alias("source"), F.col(self.stamp).alias("stamp")
+        return self.rows.select(source, stamp, self.row_id())
 
-def _mark_after(feed: Feed, unread: DataFrame) -> dict | None:
-    stamp = unread.agg(F.max(feed.stamp).cast("string")).first()[0]
-    if stamp is None:
-        return None
-    return {"stamp": stamp, "n_earlier": feed.rows.where(feed.before(stamp)).count()}
+    def among(self, ids: DataFrame, earliest: str | None) -> DataFrame:
+        """The rows with these ids. Those that arrived before `earliest` are not even read."""
+        stamp = F.col(self.stamp)
+        recent = self.rows.where(stamp.isNull() | (stamp >= F.lit(earliest).cast("timestamp_ntz")))
+        return recent.select("*", self.row_id()).join(ids, "row_id", "left_semi").drop("row_id")
 
 
 def take_arrivals(
@@ -61,24 +45,20 @@ def take_arrivals(
 ) -> tuple[list[DataFrame], bool]:
     """Each feed's unread rows that arrived before `until`, and whether there are any.
 
-    They count as read once the commit is published. Rows that turn up with a stamp behind the
-    point already reached would be lost, so they raise `InvalidInput`.
+    They count as read once the commit is published. Rows are known by their identity, so backdated
+    ones are found, and old ones may be purged from a source. This reads no old file's text.
     """
-    marks = commit.notes.setdefault("read_through", {})
-
-    def advance(feed: Feed) -> tuple[DataFrame, dict | None]:
-        unread = _unread(commit, feed, marks.get(feed.name), until)
-        return unread, _mark_after(feed, unread)
-
-    arrivals, reached = zip(*concurrently(commit.spark, advance, feeds))
-    if any(reached):
-        marks.update({feed.name: mark for feed, mark in zip(feeds, reached) if mark})
-        last_rows = [
-            feed.rows.where(F.col(feed.stamp) == wall_clock(marks[feed.name]["stamp"])).select(
-                F.lit(feed.name).alias("source"), feed.row_id()
-            )
-            for feed in feeds
-            if feed.name in marks
-        ]
-        commit.replace(LAST_ARRIVALS, union_all(last_rows).distinct())
-    return list(arrivals), any(reached)
+    unread = union_all(feed.row_ids() for feed in feeds)
+    if until is not None:
+        unread = unread.where(F.col("stamp") < wall_clock(until))
+    if commit.has(ROWS_READ):
+        unread = unread.join(commit.read(ROWS_READ), "row_id", "left_anti")
+    with cached(unread):
+        earliest = dict(unread.groupBy("source").agg(F.min("stamp").cast("string")).collect())
+        if earliest or not commit.has(ROWS_READ):
+            commit.append(ROWS_READ, unread.select("row_id").distinct())
+    ids = commit.added(ROWS_READ)
+    return [
+        feed.among(ids, earliest[feed.name]) if feed.name in earliest else feed.rows.limit(0)
+        for feed in feeds
+    ], bool(earliest)

@@ -31,9 +31,9 @@ class LocatedInputs(Inputs):
     """Inputs with a location per table; those without one are looked for in `folder`.
 
     A location is a Parquet path, the output folder of another job, `csv:<folder>` for real sensor
-    files, or `jdbc:<address>#<table>`. From a database, only reports on `subsystems` are fetched.
-    With `extract_once`, a database is read a single time, so that all steps of a job see the same
-    rows; without, filters still reach it.
+    files, or `jdbc:<address>#<table>`. From a database, only reports on `subsystems` are fetched,
+    or all if that is `None`. With `extract_once`, a database is read a single time, so that all
+    steps of a job see the same rows; without, filters still reach it.
     """
 
     def __init__(
@@ -41,14 +41,17 @@ class LocatedInputs(Inputs):
         spark: SparkSession,
         folder: str | None,
         locations: Mapping[str, str | None],
-        subsystems: Sequence[str] = (NAVIGATION,),
+        subsystems: Sequence[str] | None = (NAVIGATION,),
         extract_once: bool = True,
         max_batch_bytes: int = MAX_BATCH_BYTES,
+        jdbc_slices: int = jdbc.DatabaseTable.slices,
+        jdbc_options: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, folder, max_batch_bytes)
         self._locations = locations
         self._subsystems = subsystems
         self._extract_once = extract_once
+        self._jdbc_settings = jdbc_slices, jdbc_options or {}
 
     def path(self, table: str) -> str:
         """The table's own location, or else its place in the common folder."""
@@ -92,7 +95,7 @@ class LocatedInputs(Inputs):
         user, password = (
             os.environ.get(f"{_LOGIN_PREFIXES[table]}_{part}") for part in ("USER", "PASSWORD")
         )
-        source = jdbc.DatabaseTable(url, name, user, password)
+        source = jdbc.DatabaseTable(url, name, user, password, *self._jdbc_settings)
         if table == "aircraft_utilization":
             return jdbc.read_utilization(self.spark, source)
         return jdbc.read_interruptions(self.spark, source, self._subsystems)

@@ -6,14 +6,19 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tailwatch.cli import main
+from tailwatch.jobs.refresh import refresh_training_table
 from tailwatch.jobs.training_table import build_training_table
+from tailwatch.operators.requests import sources_of_question
 from tailwatch.sources.jdbc import (
     DatabaseTable,
     read_interruption_days,
     read_interruptions,
     read_kpis,
+    read_utilization,
 )
 from tailwatch.sources.locations import LocatedInputs
+from tailwatch.sources.store import Table
 from tests.support import assert_same_rows, at, day, executed_plan, tuples
 
 STATEMENTS = [
@@ -33,6 +38,18 @@ STATEMENTS = [
     "CREATE VIEW bare_reports AS SELECT aircraftregistration, starttime, subsystem FROM reports",
     "CREATE TABLE no_kpis AS SELECT * FROM kpis WITH NO DATA",
     "CREATE TABLE no_reports AS SELECT * FROM reports WITH NO DATA",
+    """CREATE VIEW stamped_reports AS
+       SELECT reports.*, CURRENT_TIMESTAMP AS recorded_at FROM reports""",
+    """CREATE VIEW corrected_kpis AS
+       SELECT timeid, aircraftid, 4 * flighthours AS flighthours, flightcycles, delayedminutes
+       FROM kpis""",
+    """CREATE TABLE crowded (interruption_id BIGINT, starttime TIMESTAMP, aircraftid VARCHAR(20),
+                             timeid DATE DEFAULT '2024-03-01', flighthours INT, flightcycles INT,
+                             delayedminutes INT)""",
+    "INSERT INTO crowded (interruption_id, starttime, aircraftid) VALUES"
+    " (9000000000000000000, '1900-01-01 00:00:00', NULL), (NULL, NULL, 'it''s'), "
+    + ", ".join(f"({n * n}, '2024-03-01 10:{n:02}:00', 'XY-{n}')" for n in range(58)),
+    "CREATE VIEW bare_crowded AS SELECT starttime FROM crowded",
 ]
 
 
@@ -99,7 +116,39 @@ def test_a_log_without_ids_is_sliced_by_time(spark, url):
     with_ids = read_interruptions(spark, DatabaseTable(url, "reports"))
     without = read_interruptions(spark, DatabaseTable(url, "bare_reports"))
     assert_same_rows(without, with_ids.drop("interruption_id"))
-    assert "numPartitions=8" in executed_plan(without)
+    assert "numPartitions=3" in executed_plan(without)
+
+
+@pytest.mark.parametrize("by", ["id", "time", "day"])
+def test_neither_a_stray_value_nor_a_hot_day_fills_one_slice(spark, url, by):
+    source = DatabaseTable(url, "bare_crowded" if by == "time" else "crowded", slices=4)
+    rows = read_kpis(spark, source) if by == "day" else read_interruptions(spark, source, None)
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60 and len(sizes) == 4 and max(sizes) <= 21
+
+
+def test_one_question_sends_its_aircraft_and_day_to_the_database(spark, url, golden):
+    warehouse = read_utilization(spark, DatabaseTable(url, "kpis", slices=1))
+    _, kpis = sources_of_question("XY-BBB", "2024-2-27", golden.files, warehouse)
+    assert len(kpis.collect()) == 1
+    scan = kpis._jdf.queryExecution().executedPlan().collectLeaves().head()
+    pushed = scan.metadata().apply("PushedFilters")
+    assert "*EqualTo(AIRCRAFTID,XY-BBB)" in pushed and "*EqualTo(TIMEID,2024-02-27)" in pushed
+
+
+def test_a_correction_without_load_times_wins_even_if_it_is_greater(spark, url, golden, store):
+    for name in ("kpis", "corrected_kpis"):
+        extract = read_utilization(spark, DatabaseTable(url, name, slices=1))
+        table = refresh_training_table(store, golden.files, extract, golden.interruptions)
+    assert set(tuples(table.select("flighthours", "change"))) == {(5, "updated"), (24, "updated")}
+
+
+def test_validation_sees_the_reports_of_every_subsystem(url, golden, store):
+    command = f"validate --data {golden.folder} --interruptions {url}#stamped_reports --rows 0"
+    options = f"--jdbc-slices 2 --jdbc-option fetchsize=2 --output {store.folder.root}"
+    assert main(f"{command} {options}".split()) == 0
+    report = store.read(Table("validation_report")).where("check_name = 'incomplete_event'")
+    assert tuples(report.select("n_checked", "n_failed")) == [(6, 2)]
 
 
 def test_empty_tables(spark, url):

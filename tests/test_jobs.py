@@ -104,11 +104,17 @@ def test_a_refresh_finds_a_newcomer_that_shares_the_newest_stamp(store, golden):
     ]
 
 
-def test_a_refresh_never_silently_skips_a_backdated_row(spark, store, golden):
-    refresh_training_table(store, *raw(golden))
-    backdated = frame(spark, "sensor_files", [("f-XY-AAA.csv", 1, at("2024-01-01"), "")])
-    with pytest.raises(InvalidInput, match="sensor_files .* earlier arrived_at"):
-        refresh_training_table(store, golden.files.unionByName(backdated), *raw(golden)[1:])
+def test_a_refresh_merges_a_backdated_file_although_another_was_purged(spark, store, golden):
+    def with_file(name, arrival, value):
+        row = f"{name}-XY-AAA.csv", 1, at(arrival), flight(("2024-03-01", value))
+        return golden.files.unionByName(frame(spark, "sensor_files", [row]))
+
+    refresh_training_table(store, with_file("purged", "2024-03-02", 10), *raw(golden)[1:])
+    table = refresh_training_table(store, with_file("late", "2024-03-01", 100), *raw(golden)[1:])
+    changes = table.where("change <> 'unchanged'").select("timeid", "sensor_avg", "change")
+    assert tuples(changes) == [(day("2024-03-01"), 60.0, "updated")] and table.count() == 7
+    compared = [path for path in table.inputFiles() if "/aircraft_days/" in path]
+    assert compared and all("=2024-02-26/" in path for path in compared)
 
 
 def test_a_refreshed_table_refuses_another_target_and_another_job(store, golden):
