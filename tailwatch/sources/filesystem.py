@@ -61,6 +61,10 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
+        """Like `publish_bytes`, in UTF-8."""
+        return self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> bool:
         """Make a small file appear whole or not at all. False if the name is taken."""
         if self.exists(name):
             return False
@@ -68,7 +72,7 @@ class Folder:
         draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self._fs.rename(draft, target)
