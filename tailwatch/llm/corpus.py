@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tailwatch.errors import SchemaError
 from tailwatch.llm.arrays import CHUNK_BYTES, text_chunks
+from tailwatch.llm.workers import prepare_workers
 from tailwatch.sources.scratch import materialize, scratch_path
 
 KEY = ["key_id", "key_text"]
@@ -19,19 +20,13 @@ KEY = ["key_id", "key_text"]
 _LAST_ID = 2**63 - 1
 _MAX_BROADCAST_ROWS = 500_000
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Corpus:
-    """A table of documents whose other columns travel under names that no operator uses.
-
-    A batch of texts on its way to Python is held several times outside the JVM's heap. Unless the
-    session has a limit of its own, such batches are therefore limited to 6 MB from here on.
-    """
+    """A table of documents whose other columns travel under names that no operator uses."""
 
     def __init__(self, docs: DataFrame, *also_needed: str):
-        if docs.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
-            docs.sparkSession.conf.set(_ARROW_BATCH_BYTES, "6m")
+        prepare_workers(docs.sparkSession)
         needed = {"doc_id", "text", *also_needed}
         self._original_names = {}
         for position, name in enumerate(docs.columns):
@@ -105,7 +100,8 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(own)
     finally:
         folder = spark._jvm.org.apache.hadoop.fs.Path(own)
-        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
+        folder.getFileSystem(hadoop_conf).delete(folder, True)
 
 
 def broadcast_if_small(narrow_rows: DataFrame, n_rows: int) -> DataFrame:
