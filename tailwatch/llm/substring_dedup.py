@@ -6,7 +6,7 @@
    words. The first of each kind stays.
 3. The others go back to their documents, which lose the words that they cover.
 
-The shuffles in between hold one row per anchor, about two for nine words, and no text.
+The shuffles in between hold one row per anchor, about one for four words, and no text.
 """
 
 from collections.abc import Iterator
@@ -54,6 +54,8 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     texts = rows.select(*KEY, "text")
     repeats = stage_table(
         texts.join(_suspects(texts, window_words), KEY)
+        # What a chunk settles decides where its rows go, so a repeated task must cut the same ones.
+        .sortWithinPartitions(KEY)
         .mapInArrow(partial(_name_suspects, window_words), f"{_STRETCH}, meet long, names binary")
         .repartition("meet")
         .sortWithinPartitions("meet", *KEY, "first")
@@ -166,7 +168,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         key_id, key_text, first, n, meet = (c.to_numpy() for c in batch.columns[:-1])
         name = arrays.to_bytes(batch["names"])[0].view(np.int64)
-        arrived = key_id.repeat(n), key_text.repeat(n), arrays.ranges(first, n), meet.repeat(n), name
+        start = arrays.ranges(first, n)
+        arrived = key_id.repeat(n), key_text.repeat(n), start, meet.repeat(n), name
         windows = _Windows(*map(np.concatenate, zip(seen, arrived)))
         repeats = windows.are_repeats()
         seen = windows.where(~repeats & (windows.meet == meet[-1]))
