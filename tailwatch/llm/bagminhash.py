@@ -1,9 +1,10 @@
 """Bags of word shingles, their BagMinHash signatures, and their exact weighted Jaccard similarity.
 
-After Ertl, "BagMinHash: minwise hashing algorithm for weighted sets" (2018). Weights are discretised
-to whole numbers, which is exact for counts. Each element has one Poisson process of rate 1 per unit
-of weight, each point falls on a random component, and a component keeps its earliest point. Two bags
-agree in a component with probability sum(min(weights)) / sum(max(weights)).
+After Ertl, "BagMinHash: minwise hashing algorithm for weighted sets" (2018). Weights are
+discretised to whole numbers, which is exact for counts. Each element has one Poisson process of
+rate 1 per unit of weight, each point falls on a random component, and a component keeps its
+earliest point. Two bags agree in a component with probability sum(min(weights)) /
+sum(max(weights)).
 
 The processes are arranged in binary trees over the weight levels (0, 1], (1, 2], (2, 4], and so on.
 A node stands for all levels below it, and is split only while its next point could still win.

@@ -1,8 +1,8 @@
 """Byte-pair merging of pre-tokens, with a rank queue kept in a hierarchical bitmap.
 
 The parts of the pre-tokens form one linked list. Each merge rank has a bucket of list positions
-where that merge was once possible, and a tree of bits tells which buckets hold any. Finding the next
-rank takes a find-first-set per level instead of a scan, and its whole bucket is merged in one
+where that merge was once possible, and a tree of bits tells which buckets hold any. Finding the
+next rank takes a find-first-set per level instead of a scan, and its whole bucket is merged in one
 vectorised step. The cost so follows the number of bytes, however long a single pre-token is.
 """
 
@@ -85,7 +85,7 @@ class Merger:
             counts.append(np.diff(offsets))
         return np.concatenate(ids), arrays.offsets_of(np.concatenate(counts))
 
-    def _mergeable(self, left: np.ndarray | int, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _mergeable(self, left: np.ndarray | int, right: np.ndarray) -> tuple[np.ndarray, ...]:
         """Which of these pairs of tokens make a token, and its rank."""
         pair = left << 32 | right
         found = self._pairs.searchsorted(pair)

@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From links (`node`, `root`), each node with the smallest node of its component as `root`.
 
     Those smallest nodes have no row. In a round, each task contracts the links that it holds into
-    stars, and then every link skips to its root's root. Links are dealt by their greater end, so the
-    centre of a huge star gathers nothing. Each round's result is stored.
+    stars, and then every link skips to its root's root. Links are dealt by their greater end, so
+    the centre of a huge star gathers nothing. Each round's result is stored.
     """
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     links = links.where(F.col("node") != F.col("root")).select(*ends)

@@ -15,12 +15,14 @@ def find_contamination(
     window_words: int = 13,
     min_percent: float = 5,
     slop: int = 0,
+    postings: DataFrame | None = None,
 ) -> DataFrame:
     """Measure how much of each document consists of windows of benchmark items (`item_id`, `text`).
 
     A window is `window_words` consecutive words of an item, or all words of a shorter item. A word
-    of a document is hit if it lies inside an occurrence of a window. With a positive `slop`, windows
-    whose words have moved by up to that many places count too.
+    of a document is hit if it lies inside an occurrence of a window. With a positive `slop`,
+    windows whose words have moved by up to that many places count too. With the `postings` of an
+    earlier index of these documents, none is built.
 
     Adds `n_words`, `n_hit`, `hits` (the occurrences, as word ranges [start, end)), the sorted
     `item_ids` that occur, and `contaminated`: some word is hit, and at least `min_percent` are.
@@ -36,7 +38,7 @@ def find_contamination(
     windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
     phrases = items.select(F.explode(windows).alias("words"), F.col("item_id").alias("tag"))
 
-    index = PositionalIndex(docs)
+    index = PositionalIndex(docs, postings)
     added = {
         "n_hit": _words_covered(F.col("matches")),
         "hits": F.transform("matches", lambda match: match.dropFields("exact", "tags")),

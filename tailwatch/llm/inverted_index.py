@@ -33,13 +33,18 @@ def _terms(rows: DataFrame, words: Column, position: str, *kept: str) -> DataFra
 
 
 class PositionalIndex:
-    """Where each word of a corpus stands. Build it once and search it for any number of phrases."""
+    """Where each word of a corpus stands. Build it once and search it for any number of phrases.
 
-    def __init__(self, docs: DataFrame):
+    To keep an index, write its `postings` to a table, and pass that in with the same documents.
+    """
+
+    def __init__(self, docs: DataFrame, postings: DataFrame | None = None):
         self.corpus = Corpus(docs)
         self._documents = self.corpus.keyed()
-        postings = _terms(self._documents, words_of(text_or_empty()), "position", *KEY)
-        self.postings = stage_table(postings.sortWithinPartitions("term"))
+        if postings is None:
+            unsorted = _terms(self._documents, words_of(text_or_empty()), "position", *KEY)
+            postings = stage_table(unsorted.sortWithinPartitions("term"))
+        self.postings = postings
 
     def search(self, queries: DataFrame, slop: int = 0) -> DataFrame:
         """Find the `text` of each query. Returns `query_id`, `doc_id`, `start`, `end` and `exact`.
@@ -52,7 +57,8 @@ class PositionalIndex:
             words_of(text_or_empty()).alias("words"), F.col("query_id").alias("tag")
         )
         matches = self.annotate(phrases, slop).select("doc_id", F.inline("matches"))
-        return matches.select(F.explode("tags").alias("query_id"), "doc_id", "start", "end", "exact")
+        query_id = F.explode("tags").alias("query_id")
+        return matches.select(query_id, "doc_id", "start", "end", "exact")
 
     def annotate(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every row of the corpus, with `n_words` and the `matches` of phrases (`words`, `tag`).
@@ -107,10 +113,9 @@ class PositionalIndex:
             *[probe.term.alias(f"term_{rank}") for rank, probe in enumerate(probes)],
             *[probe.offset.alias(f"offset_{rank}") for rank, probe in enumerate(probes)],
         )
-        found = (
-            self.postings.join(broadcast_if_small(plans, n_plans), F.col("term") == F.col("term_0"))
-            .withColumn("start", F.col("position") - F.col("offset_0"))
-        )
+        of_rarest = F.col("term") == F.col("term_0")
+        found = self.postings.join(broadcast_if_small(plans, n_plans), of_rarest)
+        found = found.withColumn("start", F.col("position") - F.col("offset_0"))
         for rank in range(1, _INTERSECTED_LISTS):
             term, place = F.col(f"term_{rank}"), F.col("start") + F.col(f"offset_{rank}")
             postings = self._postings_of(plans.select(term.alias("term")), n_plans)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """A licence (by SPDX id where it has one) and its sentences in order. `?` marks optional ones."""
+    """A licence, by SPDX id if it has one, and its sentences in order. `?` marks optional ones."""
 
     licence: str
     category: str
@@ -127,7 +127,8 @@ _GRANTED = _NAMED | _GNU_LICENCES | _creative_commons_licences()
 
 # The wording by which each sentence of the public licence texts is known.
 SENTENCES = {
-    f"grant_{licence}": f"(?:{_GRANT}|{_GNU_GRANT}){name}" for licence, (_, name) in _GRANTED.items()
+    f"grant_{licence}": f"(?:{_GRANT}|{_GNU_GRANT}){name}"
+    for licence, (_, name) in _GRANTED.items()
 } | {
     "or_later": r"or (?:at your option )?(?:any )?later",
     "all_rights_reserved": r"all rights reserved",

@@ -1,8 +1,8 @@
 """Recognise licence notices by their sentences, in column expressions only. Nothing is shuffled.
 
-A text is cut into sentences, each is normalised and replaced by the identifiers of the known licence
-sentences in it, and the sequence of identifiers is matched against ordered rules (after German,
-Manabe and Inoue, "A sentence-matching method for automatic license identification", 2010).
+A text is cut into sentences, each is normalised and replaced by the identifiers of the known
+licence sentences in it, and the sequence of identifiers is matched against ordered rules (after
+German, Manabe and Inoue, "A sentence-matching method for automatic license identification", 2010).
 """
 
 import re

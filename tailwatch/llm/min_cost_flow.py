@@ -46,8 +46,8 @@ class _Network:
     def send_all(self, source: Hashable, sink: Hashable) -> None:
         while sink in (distance := self._distances(source)):
             shortest = {
-                node: [a for a in self._arcs[node] if distance.get(a.head) == (cost + a.cost, n + 1)]
-                for node, (cost, n) in distance.items()
+                node: [a for a in self._arcs[node] if distance.get(a.head) == (c + a.cost, n + 1)]
+                for node, (c, n) in distance.items()
             }
             self._saturate(shortest, source, sink)
 

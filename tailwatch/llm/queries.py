@@ -87,7 +87,8 @@ FROM texts LEFT JOIN removed USING (doc_id)
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in 13-word windows of benchmark items."""
-    found = find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    found = find_contamination(docs, benchmark)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -113,7 +114,8 @@ WITH texts AS (
     FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS start FROM texts, widths
           WHERE NOT is_item OR width = least(len(words), 13))
 ), hits AS (
-    SELECT doc.id, item.id::VARCHAR AS item, unnest(range(doc.start, doc.start + doc.width)) AS place
+    SELECT doc.id, item.id::VARCHAR AS item,
+        unnest(range(doc.start, doc.start + doc.width)) AS place
     FROM windows doc JOIN windows item USING (phrase) WHERE item.is_item AND NOT doc.is_item
 )
 SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
@@ -175,7 +177,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that never saw a quarter of them."""
     docs, held_out = read_table(spark, data_dir), _in_fold(4, 2)
     identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

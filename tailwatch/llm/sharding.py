@@ -76,7 +76,7 @@ class ShardedTable(NamedTuple):
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         scan = reader.parquet(*[escape_glob(unquote(file.uri)) for file in self.files])
         place = scan.metadataColumn("_metadata")
-        files = small_frame(self.spark, self.files, "shard int, first long, n_rows long, uri string")
+        files = small_frame(self.spark, self.files, "shard int, first long, n long, uri string")
         return (
             scan.select(F.struct("*").alias("row"), place.file_path, place.row_index)
             .toDF("row", "uri", "row_index")
@@ -118,7 +118,7 @@ def reshard(
     room = shares(sum(old_sizes.values()), capacities)
     blocks = _cut_between_rows(sizes, cheapest_transfers(old_sizes, room, zones))
 
-    n_staying = Counter({b.old_shard: b.last_slot + 1 for b in blocks if b.old_shard == b.new_shard})
+    n_staying = Counter({old: last + 1 for old, _, last, new, _ in blocks if old == new})
     files = [f for f in table.files if f.first_slot + f.n_rows <= n_staying[f.shard]]
     if affected := sorted(set(table.files) - set(files)):
         next_slot = Counter({f.shard: f.first_slot + f.n_rows for f in sorted(files)})

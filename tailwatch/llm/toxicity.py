@@ -89,7 +89,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     `sentences` lists `start`, `end` (code points, end exclusive) and `score` of each sentence that
     reaches the threshold, and always the worst sentence of a document that does. A null or empty
-    text scores the leak. Rows are independent, so null or repeated ids and empty tables pass through.
+    text scores the leak. Rows are independent, so null or repeated ids and empty tables pass
+    through.
     """
     corpus = Corpus(docs)
     scored = with_text_results(

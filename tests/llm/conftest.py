@@ -15,4 +15,5 @@ def corpus_dir():
 @pytest.fixture(scope="session")
 def corpus_rows(corpus_dir):
     """Those documents by id."""
-    return {row["doc_id"]: row for row in pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()}
+    rows = pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row for row in rows}

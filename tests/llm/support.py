@@ -50,7 +50,7 @@ def documents(spark, rows, schema: str = DOCUMENTS) -> DataFrame:
 
 
 def results(rows: DataFrame, *added: str) -> list[dict]:
-    """An operator's rows, after a check that every extra column that it does not replace is whole."""
+    """An operator's rows, after a check that the extra columns it does not replace are whole."""
     table = rows.toArrow()
     carried = [name for name in CLASHING if name.lower() not in added]
     assert table.column_names[-len(carried) - len(added) :] == [*carried, *added]

@@ -66,7 +66,8 @@ def test_empty_tables(spark):
 
 def test_proximity_allows_each_word_to_move_a_little(spark):
     texts = ["so rare old red fox", "rare old big red fox", "rare old a b red fox", "old red fox"]
-    index = PositionalIndex(documents(spark, list(enumerate(texts))))
+    docs = documents(spark, list(enumerate(texts)))
+    index = PositionalIndex(docs, postings=PositionalIndex(docs).postings)
     query = small_frame(spark, [(7, "Rare old red fox"), (8, None)], "query_id long, text string")
     assert tuples(index.search(query)) == [(7, 0, 1, 5, True)]
     assert tuples(index.search(query, slop=1)) == [(7, 0, 1, 5, True), (7, 1, 0, 4, False)]

@@ -60,4 +60,5 @@ def test_a_missing_column_is_named(spark):
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir):
-    assert_matches_sql(queries.exact_copies(spark, corpus_dir), corpus_dir, queries.EXACT_COPIES_SQL)
+    found = queries.exact_copies(spark, corpus_dir)
+    assert_matches_sql(found, corpus_dir, queries.EXACT_COPIES_SQL)

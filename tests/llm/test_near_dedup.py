@@ -99,14 +99,16 @@ def awkward_rows():
 
 
 def crowded_rows():
-    """A crowd of near copies, near misses around it, and pairs that are close to a near miss only."""
+    """A crowd of near copies, near misses around it, and texts close to a near miss only."""
     base = prose(200)
     misses = [edited(base, 6, seed) for seed in range(100, 130)]
     texts = [edited(base, 1 + seed % 4, seed) for seed in range(90)]
     return list(enumerate([*texts, *misses, *(edited(text, 1, 999) for text in misses[:10])]))
 
 
-@pytest.mark.parametrize("rows", [awkward_rows(), crowded_rows(), []], ids=["odd", "crowd", "empty"])
+@pytest.mark.parametrize(
+    "rows", [awkward_rows(), crowded_rows(), []], ids=["odd", "crowd", "empty"]
+)
 def test_classes_are_those_of_all_pairs(spark, monkeypatch, rows):
     monkeypatch.setattr("tailwatch.llm.tiles._BLOCK_ROWS", 16)
     found = results(find_near_duplicates(documents(spark, rows)), *ADDED)
