@@ -1,7 +1,8 @@
 """From raw documents to token ids: keep what is in a known language, unique and not a benchmark.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds `documents.parquet`
-and `benchmark.parquet`. All but the last return the rows of `docs` that they keep, unchanged.
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds
+`documents.parquet` and `benchmark.parquet`. All but the last return the rows of `docs` that they
+keep, unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,14 @@ from tailwatch.llm.tokenization import encode
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in no one language clearly.
 
-    The languages are learned from the column `lang`. A row's own `lang` may be null, but if all
-    are, no language is known and nothing is kept.
+    The languages are learned from the column `lang`. A row's own `lang` may be null. If all are,
+    there is nothing to judge by, and every text that has a letter stays.
     """
     corpus = Corpus(docs, "lang")
-    identified = identify_languages(corpus.rows, fit_language_model(corpus.rows))
-    return corpus.result(identified.where(~F.col("ambiguous")))
+    model = fit_language_model(corpus.rows)
+    if not model.languages:
+        return corpus.result(corpus.rows.where(F.col("text").rlike(r"\p{L}")))
+    return corpus.result(identify_languages(corpus.rows, model).where(~F.col("ambiguous")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
