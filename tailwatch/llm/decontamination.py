@@ -34,8 +34,11 @@ def find_contamination(
     if window_words < 1:
         raise SettingError("window_words must be at least 1")
     items = evaluate_once(benchmark.select("item_id", "text"), words=words_of(text_or_empty()))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
+    items, width = items.where(F.size("words") > 0), F.least(F.size("words"), F.lit(window_words))
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size("words") - width),
+        lambda at: F.transform(F.sequence(at, at + width - 1), lambda i: F.get("words", i)),
+    )
     phrases = items.select(F.explode(windows).alias("words"), F.col("item_id").alias("tag"))
 
     index = PositionalIndex(docs, postings)

@@ -6,6 +6,8 @@ is spread over all files.
 """
 
 import string
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,26 +130,24 @@ class PositionalIndex:
 
 
 def _confirmed(candidates: Column, words: Column, slop: int) -> Column:
-    """The candidates whose every word really stands in the document, as sorted matches."""
+    """The candidates whose every word really stands in the document, as sorted matches.
 
-    def between(start: Column, end: Column) -> Column:
-        start = F.greatest(start, F.lit(0))
-        return F.slice(words, start + 1, F.greatest(end - start, F.lit(0)))
+    Words are fetched one by one, because a slice inside an array function copies the whole array.
+    """
 
-    def holds(candidate: Column) -> Column:
+    def all_within(candidate: Column, distance: int) -> Column:
         def is_near(word: Column, offset: Column) -> Column:
-            place = candidate.start + offset
-            return F.array_contains(between(place - slop, place + slop + 1), word)
+            places = [candidate.start + offset + by for by in range(-distance, distance + 1)]
+            return reduce(or_, [word.eqNullSafe(F.get(words, place)) for place in places])
 
         return F.array_min(F.transform(candidate.words, is_near))
 
     def as_match(candidate: Column) -> Column:
-        end = candidate.start + F.size(candidate.words)
         return F.struct(
             F.greatest(candidate.start, F.lit(0)).alias("start"),
-            F.least(end, F.size(words)).alias("end"),
-            (between(candidate.start, end) == candidate.words).alias("exact"),
+            F.least(candidate.start + F.size(candidate.words), F.size(words)).alias("end"),
+            all_within(candidate, 0).alias("exact"),
             candidate.tags.alias("tags"),
         )
 
-    return F.sort_array(F.transform(F.filter(candidates, holds), as_match))
+    return F.sort_array(F.transform(F.filter(candidates, lambda c: all_within(c, slop)), as_match))

@@ -18,6 +18,7 @@ import numpy as np
 from tailwatch.llm.arrays import combine, runs
 
 _SHRINKAGE_PER_ROUND = 4 / 3
+_WINDOWS_PER_PARSE = 20_000
 
 
 class Symbols(NamedTuple):
@@ -82,7 +83,16 @@ def anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     The choice depends on the window's words alone, so equal windows have equal anchors at equal
     offsets. Neighbouring windows mostly share theirs. There must be at least one window.
+
+    For the same reason, a long text can be parsed in overlapping pieces, which bounds the memory.
     """
+    firsts = range(0, len(words) - width + 1, _WINDOWS_PER_PARSE)
+    pieces = (words[first : first + _WINDOWS_PER_PARSE + width - 1] for first in firsts)
+    names, starts = zip(*(_choose_anchors(piece, width) for piece in pieces))
+    return np.concatenate(names), np.concatenate([s + first for s, first in zip(starts, firsts)])
+
+
+def _choose_anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     name, start, end, low, high = map(np.concatenate, zip(*symbols_within(words, width)))
     n_windows = len(words) - width + 1
     first, last = (high - width).clip(min=0), low.clip(max=n_windows - 1)

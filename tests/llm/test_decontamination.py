@@ -58,6 +58,12 @@ def test_every_occurrence_is_found(spark, monkeypatch, max_broadcast):
         assert row["item_ids"] == sorted(ids - {None})
 
 
+def test_a_long_document_that_is_a_long_item_throughout(spark):
+    text = prose(10_000)
+    [row] = contamination(spark, [(1, text)], [(2, text)])
+    assert (row["n_hit"], len(row["hits"]), row["item_ids"]) == (10_000, 10_000 - 12, [2])
+
+
 def test_empty_tables(spark):
     assert contamination(spark, [], [(1, QUESTION)]) == []
     [row] = contamination(spark, [(1, QUESTION)], [])

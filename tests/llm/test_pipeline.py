@@ -47,6 +47,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, monkey
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in tokens)
 
 
+def test_without_any_label_only_texts_without_letters_go(spark, folder):
+    docs = documents(spark, [(1, "words", None), (2, "123", None), (3, None, None)], LABELLED)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(folder))
+    assert_same_rows(kept, docs.where("doc_id = 1"))
+
+
 def test_an_empty_corpus_stays_empty(spark, folder):
     documents(spark, [], LABELLED).write.parquet(str(folder / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(folder)).isEmpty()
