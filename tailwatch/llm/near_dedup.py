@@ -34,7 +34,7 @@ def find_near_duplicates(
     bands: int = 32,
     band_size: int = 4,
 ) -> DataFrame:
-    """Put documents into one class if a chain of pairs, each at least `threshold` alike, joins them.
+    """Class documents together if a chain of pairs, each at least `threshold` alike, joins them.
 
     Words are separated by ASCII white space and lower-cased, and a shingle counts as often as it
     occurs. No pair below the threshold is linked. With the default bands, about one in 50,000 pairs
@@ -59,7 +59,10 @@ def find_near_duplicates(
         .select("bag", "first.*", "n", F.monotonically_increasing_id().alias("node"))
     )
     hints = _link_by_signature(nodes, threshold, bands, band_size)
-    links = _link_by_overlap(hints, nodes, rows, threshold, shingle_words)
+    texts = rows.select(*KEY, "text")
+    if not corpus.ids_are_unique:
+        texts, signed = texts.dropDuplicates(KEY), signed.dropDuplicates(KEY)
+    links = _link_by_overlap(hints, nodes, texts, threshold, shingle_words)
 
     classed = rows.join(_classes(signed, nodes, connected_components(links)), KEY)
     if not corpus.ids_are_unique:
@@ -102,7 +105,7 @@ def _link_by_signature(nodes: DataFrame, threshold: float, bands: int, band_size
 
 
 def _link_by_overlap(
-    hints: DataFrame, nodes: DataFrame, rows: DataFrame, threshold: float, shingle_words: int
+    hints: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float, shingle_words: int
 ) -> DataFrame:
     def prepare(texts: pa.Array) -> np.ndarray:
         return np.fromiter(shingle_bags(texts, shingle_words).as_sets(), object)
@@ -115,13 +118,13 @@ def _link_by_overlap(
     )
     # The text that a crowd was copied from sits in its fullest buckets, and is the best pivot.
     centrality = hints.groupBy("node").agg(F.sum("group_size").alias("priority"))
-    text = F.make_valid_utf8(text_or_empty())
     members = stage_table(
         clusters.dropDuplicates(["node"])
         .join(centrality, "node")
         .join(nodes.select("node", *KEY), "node")
-        .join(rows.select(*KEY, text.alias("payload")).dropDuplicates(KEY), KEY)
-        .select("group", "node", "priority", "payload", F.octet_length("payload").alias("n_bytes"))
+        .join(texts, KEY)
+        .select("group", "node", "priority", F.make_valid_utf8(text_or_empty()).alias("payload"))
+        .withColumn("n_bytes", F.octet_length("payload"))
     )
     payloads = members.select("node", "payload")
     return link_similar(members.drop("payload"), payloads, Similarity(prepare, compare))
@@ -140,5 +143,4 @@ def _classes(signed: DataFrame, nodes: DataFrame, components: DataFrame) -> Data
         signed.select(*KEY, "bag")
         .join(classed.select("bag", "root").join(heads, "root"), "bag")
         .select(*KEY, F.col("head.doc_id").alias("class_id"), "class_size", is_head.alias("kept"))
-        .dropDuplicates(KEY)
     )
