@@ -128,6 +128,8 @@ def with_text_results(
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunk in text_chunks(map(pa.RecordBatch.from_struct_array, batches), chunk_bytes):
             yield pa.record_batch(compute(*chunk.columns), schema=arrow_schema).to_struct_array()
+        # The worker may now sit idle beside a stage that needs the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     inputs = F.struct(F.make_valid_utf8(text_or_empty()).alias("text"), *other_inputs)
     # Behind a generator, a later filter on one result cannot make Spark run the function twice.
