@@ -33,6 +33,8 @@ from tailwatch.llm.corpus import (
 _STEM_BYTES = 4, 5, 6, 7, 8
 # The G statistic that chance exceeds once in a hundred times.
 _MIN_ASSOCIATION = 6.63
+# A cue must make at least this share of otherwise harmless texts toxic. Weaker ones are many.
+_MIN_STRENGTH = 0.2
 _ENDS_SENTENCE = np.array([byte in b".!?\n" for byte in range(256)])
 # Punctuation, symbols and spaces outside ASCII, which would otherwise pass for letters.
 _WIDE_SENTENCE_END = r"[。！？؟।…]"
@@ -227,7 +229,8 @@ def _select_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
         .groupBy("feature")
         .agg(F.sum("toxic_count").alias("n"), F.sum("toxic_sum").alias("toxic"))
         .withColumn("association", surprise(toxic, n) + surprise(n_toxic - toxic, n_texts - n))
-        .where((toxic > n * rate) & (F.col("association") >= _MIN_ASSOCIATION))
+        .where(toxic >= n * (rate + _MIN_STRENGTH * (1 - rate)))
+        .where(F.col("association") >= _MIN_ASSOCIATION)
         .orderBy(F.desc("association"), "feature")
         .limit(max_cues)
     )
