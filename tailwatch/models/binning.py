@@ -1,23 +1,35 @@
 """The thresholds that a tree may choose from, and the bins between them."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailwatch.frames import constants, shuffle_partitions
-from tailwatch.skew import running_totals
+from tailwatch.frames import constants, shuffle_partitions, small_frame
 
 MAX_BINS = 32
 
 _ENTRY = "struct<no int, range int, x double>"
+_RANGE = ["subset", "no", "range"]
+# This bounds the counts that are collected. The number of ranges has no effect on the cuts.
+_MAX_RANGES = 4096
 
 Cuts = dict[str, list[float]]
 
 
+class _Run(NamedTuple):
+    """The rows whose value lies from `low` to `high`, both of which occur."""
+
+    low: float
+    high: float
+    n_rows: int
+
+
 def _between(low: float, high: float) -> float:
     middle = low / 2 + high / 2
     return middle if low <= middle < high else low
@@ -38,42 +50,94 @@ def candidate_cuts(rows: DataFrame, features: Sequence[str]) -> Cuts:
 def cuts_of_subsets(
     rows: DataFrame, features: Sequence[str], subsets: Sequence[Column]
 ) -> list[Cuts]:
-    """The `candidate_cuts` of the rows that meet each condition, all in the same two passes.
+    """The `candidate_cuts` of the rows that meet each condition, all in the same three passes.
 
-    They follow from the exact rank of every value, so neither the layout of the data nor the unit
-    and origin of a feature changes the tree. The estimated ranges only divide the sorting.
+    They follow from exact ranks, so neither the layout of the data nor the unit and origin of a
+    feature changes the tree. The rows are counted into estimated ranges, and only the values of
+    the few ranges in which a bin ends are shuffled and sorted.
     """
-    limits = approximate_cuts(rows, features, 4 * shuffle_partitions(rows))
+    limits = approximate_cuts(rows, features, min(4 * shuffle_partitions(rows), _MAX_RANGES))
     entries = [
         F.struct(F.lit(no), F.col(f"{name}_range"), F.col(name)).cast(_ENTRY)
         for no, name in enumerate(features)
     ]
-    counts = F.array(*[F.count_if(F.col("member")[no]) for no in range(len(subsets))])
-    tally = (
+    values = (
         to_bins(rows, limits, suffix="_range")
-        .select(F.array(*subsets).alias("member"), F.inline(F.array(*entries)))
-        .groupBy("no", "range", "x")
-        .agg(counts.alias("counts"))
-        .select("no", "range", "x", F.posexplode("counts").alias("subset", "n_rows"))
-        .where(F.col("n_rows") > 0)
-        .withColumn("n_values", F.lit(1))
-    )
-    middle_rank = F.col("running_n_rows") - F.col("n_rows") / 2
-    bin_no = F.when(F.col("total_n_values") <= MAX_BINS, F.col("running_n_values")).otherwise(
-        F.floor(middle_rank * MAX_BINS / F.col("total_n_rows"))
-    )
-    bins = (
-        running_totals(tally, ["subset", "no"], "x", "range", sums=["n_rows", "n_values"])
-        .groupBy("subset", "no", bin_no)
-        .agg(F.min("x").alias("low"), F.max("x").alias("high"))
+        .select(F.array(*entries).alias("entries"), F.posexplode(F.array(*subsets)))
+        .where("col")
+        .select(F.col("pos").alias("subset"), F.inline("entries"))
     )
+    ranges = defaultdict(dict)
+    census = values.groupBy(_RANGE).agg(F.min("x"), F.max("x"), F.count("*"))
+    for subset, no, range_no, *run in sorted(census.collect()):
+        ranges[subset, no][range_no] = _Run(*run)
+
     cuts = [{name: [] for name in features} for _ in subsets]
-    for below, above in pairwise(sorted(bins.collect())):
-        if (below.subset, below.no) == (above.subset, above.no):
-            cuts[below.subset][features[below.no]].append(_between(below.high, above.low))
+    for (subset, no), runs in _runs_within_bins(values, ranges).items():
+        cuts[subset][features[no]] = _cuts_between(sorted(runs))
     return cuts
 
 
+def _runs_within_bins(
+    values: DataFrame, ranges: Mapping[tuple[int, int], Mapping[int, _Run]]
+) -> dict[tuple[int, int], list[_Run]]:
+    """Per subset and feature, its ranges, of which those that may span bins come in pieces."""
+    runs, unsettled = defaultdict(list), []
+    for key, own in ranges.items():
+        before, total = 0, sum(run.n_rows for run in own.values())
+        maybe_few = sum(1 + (run.low < run.high) for run in own.values()) <= MAX_BINS
+        for range_no, run in own.items():
+            spans_bins = _bin_at(before + 0.5, total) < _bin_at(before + run.n_rows - 0.5, total)
+            if run.low < run.high and (spans_bins or maybe_few):
+                unsettled.append((*key, range_no, before, total, maybe_few))
+            else:
+                runs[key].append(run)
+            before += run.n_rows
+    for subset, no, *run in _pieces(values, unsettled).collect() if unsettled else ():
+        runs[subset, no].append(_Run(*run))
+    return runs
+
+
+def _pieces(values: DataFrame, unsettled: list[tuple]) -> DataFrame:
+    """Sort these ranges, at most `MAX_BINS` per subset and feature, and cut them where bins end."""
+    schema = "subset int, no int, range int, before long, total long, maybe_few boolean"
+    wanted = small_frame(values.sparkSession, unsettled, schema)
+    so_far = Window.partitionBy(_RANGE).orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    middle_rank = F.col("before") + F.sum("count").over(so_far) - F.col("count") / 2
+    value_no = F.least(F.row_number().over(so_far), F.lit(MAX_BINS + 1))
+    piece = {
+        "bin": F.floor(middle_rank * MAX_BINS / F.col("total")),
+        "value_no": F.when(F.col("maybe_few"), value_no),
+    }
+    return (
+        values.join(F.broadcast(wanted), _RANGE)
+        .groupBy(*wanted.columns, "x")
+        .count()
+        .withColumns(piece)
+        .groupBy(*_RANGE, *piece)
+        .agg(F.min("x"), F.max("x"), F.sum("count"))
+        .drop("range", *piece)
+    )
+
+
+def _bin_at(rank: float, total: int) -> int:
+    return math.floor(rank * MAX_BINS / total)
+
+
+def _cuts_between(runs: list[_Run]) -> list[float]:
+    """A value's bin is that of its middle rank, unless all values can have a bin of their own."""
+    if len(runs) <= MAX_BINS and all(run.low == run.high for run in runs):
+        bins = range(len(runs))
+    else:
+        ends = list(accumulate(run.n_rows for run in runs))
+        bins = [_bin_at(end - run.n_rows / 2, ends[-1]) for run, end in zip(runs, ends)]
+    return [
+        _between(below.high, above.low)
+        for (below, bin_below), (above, bin_above) in pairwise(zip(runs, bins))
+        if bin_below < bin_above
+    ]
+
+
 def to_bins(rows: DataFrame, cuts: Mapping[str, Sequence[float]], suffix: str = "") -> DataFrame:
     """Replace each feature by the number of its ascending `cuts` that it exceeds.
 

@@ -1,4 +1,4 @@
-"""Fit MLlib trees to any number of rows in three passes over them.
+"""Fit MLlib trees to any number of rows in four passes over them.
 
 A tree cannot tell rows apart that have the same label and fall into the same bin of every feature.
 The rows are therefore counted into such cells first, and MLlib works on the cells. With four

@@ -55,7 +55,7 @@ def cross_validate(rows: DataFrame, training: Training, balanced: bool = True) -
     """Fit every setting without each `fold` of the rows in turn, and judge it on that fold.
 
     Thresholds and class weights come from the other folds only. An empty fold scores 0. The rows
-    are read four times, whatever the number of folds and settings.
+    are read five times, whatever the number of folds and settings.
     """
     with cells_of_subsets(rows, _without_each_fold(training)) as without_fold:
         return _judge_grid(rows, without_fold, training, balanced)

@@ -3,6 +3,7 @@
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tailwatch.errors import SchemaError
 from tailwatch.models import evaluation
-from tailwatch.models.binning import candidate_cuts
+from tailwatch.models.binning import MAX_BINS, candidate_cuts, cuts_of_subsets
 from tailwatch.models.fitting import cells_of, fit_tree, fitted_nodes
 from tailwatch.models.matrix import usable_rows
 from tailwatch.models.mllib_export import save_mllib_tree
@@ -99,6 +100,29 @@ def test_the_size_limit_counts_rows_even_if_they_are_all_alike(spark):
     assert (n_nodes(13), n_nodes(14)) == (1, 3)
 
 
+@pytest.mark.parametrize("n_tasks", [1, 60], ids=["wide ranges", "narrow ranges"])
+def test_cuts_are_those_of_a_full_sort(spark, monkeypatch, n_tasks):
+    monkeypatch.setattr("tailwatch.models.binning.shuffle_partitions", lambda rows: n_tasks)
+    draw, n = np.random.default_rng(0), 3200
+    features = {
+        "smooth": draw.normal(size=n),
+        "crowded": np.where(draw.random(n) < 0.4, 0.5, draw.random(n)),
+        "just_few": np.where(np.arange(n) < MAX_BINS, np.arange(n), 0.0),
+        "just_many": np.where(np.arange(n) <= MAX_BINS, np.arange(n), 0.0),
+        "zeros": draw.choice([-0.0, 0.0], n),
+    }
+
+    def by_sorting(values):
+        distinct, counts = np.unique(values, return_counts=True)
+        bins = np.floor((counts.cumsum() - counts / 2) * MAX_BINS / max(len(values), 1))
+        ends = (np.diff(bins) > 0) | (len(distinct) <= MAX_BINS)
+        return (distinct[:-1] / 2 + distinct[1:] / 2)[ends].tolist()
+
+    rows, sizes = spark.createDataFrame(pa.table(features | {"id": np.arange(n)})), [n, 777, 20, 0]
+    found = cuts_of_subsets(rows, list(features), [F.col("id") < size for size in sizes])
+    assert found == [{name: by_sorting(x[:size]) for name, x in features.items()} for size in sizes]
+
+
 def test_a_dominant_value_can_be_cut_off_on_both_sides(spark):
     values = [*range(40), *[50] * 5000, *range(60, 100)]
     cuts = candidate_cuts(labeled(spark, [(value, 0) for value in values]), ["sensor_avg"])
