@@ -17,6 +17,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 6
+_MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_BROADCAST_ROW = 64
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -40,6 +42,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def keep_listed(wide: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The wide rows whose text `key` is among the `listed`, if possible without shuffling them.
+
+    Only the keys are compared at first. Those that stay or those that go, whichever are smaller,
+    are then broadcast. The rows themselves are shuffled only if both are too large for that.
+    """
+    marked = wide.select(key).join(listed.select(key, F.lit(True).alias("stays")), key, "left")
+    stays, size = F.isnotnull("stays"), F.octet_length(key) + _BYTES_PER_BROADCAST_ROW
+    sides = {"left_semi": stays, "left_anti": ~stays}
+    sizes = marked.agg(*[F.zeroifnull(F.sum(F.when(side, size))) for side in sides.values()])
+    n_bytes, how = min(zip(sizes.first(), sides))
+    if n_bytes > _MAX_BROADCAST_BYTES:
+        return wide.join(listed, key, "left_semi")
+    keys = F.broadcast(marked.where(sides[how]).select(key).dropna())
+    return wide.where(F.isnotnull(key)).join(keys, key, how)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session is set to divide a shuffle among."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

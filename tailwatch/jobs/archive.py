@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch.errors import StoreError
-from tailwatch.frames import union_all
+from tailwatch.frames import keep_listed, union_all
 from tailwatch.functions.days import wall_clock
 from tailwatch.functions.parsing import aircraft_of
 from tailwatch.jobs.quarantine import REJECTED_LINES
@@ -46,7 +46,7 @@ def _unloaded(store: Snapshot, files: DataFrame) -> DataFrame | None:
     if earliest is None:
         return None
     recent = files.where(F.col("arrived_at") >= wall_clock(earliest))
-    return recent.join(loaded, "file_path", "left_anti")
+    return keep_listed(recent, new_paths, "file_path")
 
 
 def _ledger(files: DataFrame, readings: DataFrame, rejects: DataFrame) -> DataFrame:

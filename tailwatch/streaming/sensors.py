@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tailwatch.frames import cached, union_all
+from tailwatch.frames import cached, keep_listed, union_all
 from tailwatch.functions.days import day_of
 from tailwatch.functions.numbers import mean_of_totals, pooled_totals, totals_of
 from tailwatch.functions.parsing import base_name, content_digest, day_in_name
@@ -39,7 +39,7 @@ def start_sensor_ingest(store: Store, files: DataFrame, every: str | None = None
                 seen = commit.read(SEEN_DELIVERIES, SEEN_DELIVERIES.periods_of(batch))
                 unseen = unseen.join(seen, identity, "left_anti")
             commit.append(SEEN_DELIVERIES, unseen)
-            store_lines(commit, batch.join(commit.added(SEEN_DELIVERIES), "file_path", "left_semi"))
+            store_lines(commit, keep_listed(batch, commit.added(SEEN_DELIVERIES), "file_path"))
 
     described = files.select(
         "file_path",
