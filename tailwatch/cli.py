@@ -7,7 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch.errors import InvalidInput, TailwatchError
@@ -64,6 +64,8 @@ _OPTIONS = {
     "buckets": dict(type=int, default=16, metavar="N", help="parts that the fleet is stored in"),
     "learner": dict(metavar="DIR", required=True, help="the output of stream-retraining"),
     "mllib-model": dict(metavar="DIR", required=True, help="a model in MLlib's format"),
+    "table": dict(default="training_table", metavar="NAME", help="default training_table"),
+    "to": dict(metavar="DIR", required=True, help="a folder that does not exist yet"),
     "name": dict(help="leave out to list the choices"),
 }
 _RAW_SOURCES = "data sensor-files utilization interruptions"
@@ -355,6 +357,17 @@ def _show(run: Run) -> DataFrame | None:
     return None
 
 
+@_command("export-table", "output table to")
+def _export_table(run: Run) -> None:
+    """Copy the current rows of a table into one new folder of plain Parquet."""
+    try:
+        run.store.read(Table(run.args.table)).write.parquet(run.args.to)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        raise TailwatchError(f"{run.args.to} exists already") from error
+
+
 @_command("consolidate", "output")
 def _consolidate(run: Run) -> None:
     """Join the small files that many appends have left in an output folder."""

@@ -37,6 +37,14 @@ def test_build_train_promote_and_score(spark, run, tmp_path, capsys):
     assert name == "answers" and spark.read.parquet(folder).count() == 6
 
 
+def test_an_exported_table_is_plain_parquet_and_replaces_nothing(spark, run, tmp_path, capsys):
+    run("build-table --data {data} --output {out}/table")
+    assert [run("export-table --output {out}/table --to {out}/plain") for _ in range(2)] == [0, 1]
+    assert "exists already" in capsys.readouterr().err
+    stored = Store(spark, str(tmp_path / "table")).read(Table("training_table"))
+    assert sorted(spark.read.parquet(str(tmp_path / "plain")).collect()) == sorted(stored.collect())
+
+
 def test_one_question_from_a_compacted_folder(run, capsys):
     run("compact --data {data} --output {out}")
     folder = capsys.readouterr().out.strip()
