@@ -5,6 +5,7 @@ range, which makes equal texts neighbours, and each text is compared in full wit
 
 A row's place among the splitters is the start of its content, then a hash of all of it, then a hash
 of its id. Splitters so stay short, and can divide texts with a common start or a crowd of copies.
+If a crowd shares even its id, the rows are stored with serial numbers, which stand in for the ids.
 """
 
 from collections import Counter
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailwatch.frames import evaluate_once, shuffle_partitions
-from tailwatch.llm.corpus import Corpus, text_or_empty
+from tailwatch.llm.corpus import Corpus, stage_table, text_or_empty
 
 # Ranges reach tasks by hash, so it takes several per task to even them out.
 _RANGES_PER_TASK = 8
@@ -56,12 +57,18 @@ def find_copies(
         F.isnull("doc_id").alias("lacks_id"),
         "doc_id",
     )
-    splitters, crowds = _sample_splitters(corpus.rows, content)
-    placed = _with_place(corpus.rows, content).withColumns(
+    rows = corpus.rows.withColumn("salt", F.col("doc_id"))
+    places = _sample_places(rows, content)
+    if len(set(places)) < len(places):
+        # Serial numbers stay the same for a repeated task only once they are stored.
+        rows = stage_table(rows.withColumn("salt", F.monotonically_increasing_id()))
+        places = _sample_places(rows, content)
+    splitters, crowds = _splitters_and_crowds(places)
+    placed = _with_place(rows, content).withColumns(
         {"range": _range_of(F.col("place"), splitters), "rank": rank}
     )
     # The content is made again after the shuffle, so that a text does not travel twice.
-    ranges = placed.drop("content", "place").repartition("range")
+    ranges = placed.drop("content", "place", "salt").repartition("range")
     groups = _compare_neighbours(evaluate_once(ranges, content=content))
     if crowds:
         content_place = F.left("place", F.length("place") - _HASH_DIGITS)
@@ -73,20 +80,24 @@ def _with_place(rows: DataFrame, content: Column) -> DataFrame:
     place = F.concat(
         F.rpad(F.hex(F.substring("content", 1, _LEADING_BYTES)), 2 * _LEADING_BYTES, "0"),
         F.lpad(F.hex(F.xxhash64("content")), _HASH_DIGITS, "0"),
-        F.lpad(F.hex(F.xxhash64("doc_id")), _HASH_DIGITS, "0"),
+        F.lpad(F.hex(F.xxhash64("salt")), _HASH_DIGITS, "0"),
     )
     return evaluate_once(evaluate_once(rows, content=content), place=place)
 
 
-def _sample_splitters(rows: DataFrame, content: Column) -> tuple[list[str], list[str]]:
-    """Evenly spaced places from a sample, and the contents that are too common for one range.
-
-    A splitter keeps its hash of the id only within such a crowd, so no other group is cut.
-    """
+def _sample_places(rows: DataFrame, content: Column) -> list[str]:
+    """Evenly spaced places from a sample, about one for each range."""
     n_ranges = min(shuffle_partitions(rows) * _RANGES_PER_TASK, _MAX_RANGES)
     sample = rows.sample(min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(rows.count(), 1)), seed=0)
     places = sorted(row.place for row in _with_place(sample, content).select("place").collect())
-    chosen = places[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    return places[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+
+
+def _splitters_and_crowds(chosen: list[str]) -> tuple[list[str], list[str]]:
+    """Splitters at the chosen places, and the contents that are too common for one range.
+
+    A splitter keeps its hash of the id only within such a crowd, so no other group is cut.
+    """
     times = Counter(place[:-_HASH_DIGITS] for place in chosen)
     splitters = {p if times[p[:-_HASH_DIGITS]] > 1 else p[:-_HASH_DIGITS] for p in chosen}
     return sorted(splitters), [place for place, n in times.items() if n > 1]

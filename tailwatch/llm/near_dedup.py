@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch.errors import SettingError
@@ -64,13 +64,22 @@ def find_near_duplicates(
         texts, signed = texts.dropDuplicates(KEY), signed.dropDuplicates(KEY)
     links = _link_by_overlap(hints, nodes, texts, threshold, shingle_words)
 
-    classed = rows.join(_classes(signed, nodes, connected_components(links)), KEY)
-    if not corpus.ids_are_unique:
-        first_copy = F.row_number().over(Window.partitionBy(KEY).orderBy("kept")) == 1
-        classed = classed.withColumn("kept", F.col("kept") & first_copy)
+    classes = _classes(signed, nodes, connected_components(links))
+    classed = rows.join(classes, KEY) if corpus.ids_are_unique else _keep_once(rows, classes)
     return corpus.result(classed, "class_id", "class_size", "kept")
 
 
+def _keep_once(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Join rows that may agree in id and text to their classes, keeping only the first of those.
+
+    Stored serial numbers tell them apart. Unlike a window, the join can be split for a huge crowd.
+    """
+    numbered = stage_table(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    firsts = numbered.groupBy(KEY).agg(F.min("row_no").alias("first_no"))
+    classed = numbered.join(stage_table(classes.join(firsts, KEY)), KEY)
+    return classed.withColumn("kept", F.col("kept") & (F.col("row_no") == F.col("first_no")))
+
+
 def _sign(shingle_words: int, size: int, texts: pa.Array) -> dict:
     bags = shingle_bags(texts, shingle_words)
     offsets = np.arange(len(texts) + 1) * size * _COMPONENT_BYTES

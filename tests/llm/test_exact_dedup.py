@@ -54,6 +54,18 @@ def test_a_crowd_is_spread_over_the_tasks_and_keeps_its_smallest_id(spark):
     assert max(Counter(row.task for row in crowd).values()) < len(crowd) / 3
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_crowds_that_share_even_their_id_are_spread_and_keep_one_row(spark):
+    crowds = [(7, "one row"), (None, None)]
+    docs = documents(spark, crowds * 2000 + [(n, f"text {n}") for n in range(2000)])
+    rows = find_copies(docs).withColumn("task", F.spark_partition_id()).collect()
+    for doc_id, text in crowds:
+        crowd = [row for row in rows if row.text == text]
+        assert Counter((row.keep_id, row.group_size) for row in crowd) == {(doc_id, 2000): 2000}
+        assert sum(row.kept for row in crowd) == 1
+        assert max(Counter(row.task for row in crowd).values()) < len(crowd) / 3
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(SchemaError, match="text"):
         find_copies(documents(spark, []).drop("text"))

@@ -119,6 +119,13 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch, rows):
     assert sum(row["class_size"] for row in kept) == len(rows)
 
 
+def test_a_crowd_that_shares_even_its_id_keeps_one_row_without_a_window(spark):
+    classed = find_near_duplicates(documents(spark, [(7, prose(9))] * 3000 + [(8, prose(9))] * 2))
+    assert "Window" not in classed._jdf.queryExecution().optimizedPlan().toString()
+    found = Counter(map(tuple, classed.select("doc_id", *ADDED).collect()))
+    assert found == {(7, 7, 3002, True): 1, (7, 7, 3002, False): 2999, (8, 7, 3002, False): 2}
+
+
 def test_the_query_finds_the_classes_of_all_pairs(spark, corpus_dir, corpus_rows):
     found = Counter(row[:3] for row in near_duplicate_classes(spark, corpus_dir).collect())
     assert found == classes_of_all_pairs([(n, row["text"]) for n, row in corpus_rows.items()])
