@@ -27,8 +27,7 @@ CATEGORIES = (
     "proprietary",
 )
 
-# Every known sentence contains one of these. Other sentences are not even normalised.
-LEGAL_WORDS = (
+_LICENSING_WORDS = (
     "licen",
     "copyright",
     "rights",
@@ -42,6 +41,9 @@ LEGAL_WORDS = (
     "cc-by",
     "cc by",
 )
+# Every known sentence contains one of these, however it is wrapped or punctuated. Other sentences
+# are not even normalised.
+LEGAL_WORDS = (*_LICENSING_WORDS, "under", "later", "provided", "shall", "endorse", "gnu")
 # A sentence that is not known, but has such wording, may be a notice for a person to read.
 LEGAL_WORDING = (
     r"\b(?:licen[sc]|copyright|warrant[yi]|redistribut|[al]?gpl(?:v\d)?\b|creative commons)"
@@ -154,6 +156,10 @@ SENTENCES = {
     "public_domain": r"(?<!not )(?:is|placed|released|dedicated) (?:in|into|to) the public domain",
 }
 
+# Known wording that is also everyday speech, as in "needs Python 3 or later", counts only if its
+# sentence, before it is normalised, matches the pattern here too.
+CONTEXTS = {"or_later": "|".join((*_LICENSING_WORDS, r"your\W+option"))}
+
 # Where two rules start at the same sentence, the earlier one here wins.
 RULES = (
     Rule("BSD-3-Clause", "permissive", "bsd_permission bsd_source bsd_binary bsd_no_endorsement"),

@@ -8,7 +8,7 @@ German, Manabe and Inoue, "A sentence-matching method for automatic license iden
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tailwatch.frames import evaluate_once
 from tailwatch.llm.corpus import Corpus, let, text_or_empty
 from tailwatch.llm.licence_rules import (
     CATEGORIES,
+    CONTEXTS,
     LEGAL_WORDING,
     LEGAL_WORDS,
     RULES,
@@ -43,7 +44,7 @@ def scan_licences(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    legal_words: Sequence[str] = LEGAL_WORDS,
+    legal_words: Sequence[str] | None = None,
     max_gap: int = 2,
 ) -> DataFrame:
     """Add what each text says about its licence.
@@ -55,6 +56,9 @@ def scan_licences(
     - `sentence_ids`: the identifiers of the legal sentences in order, as evidence.
     - `n_unknown`: how many of those sentences are not known.
 
+    `legal_words` only save time: a sentence without any is skipped, so every match of `sentences`
+    must contain one. By default nothing is skipped unless the sentences are the built-in ones.
+
     A null or empty text has the category `none`. Rows are independent, so null or repeated ids and
     empty tables pass through.
     """
@@ -63,6 +67,8 @@ def scan_licences(
             raise SettingError(f"the rule for {rule.licence} names unknown sentences: {missing}")
         if rule.category not in CATEGORIES:
             raise SettingError(f"the category of {rule.licence} must be one of {CATEGORIES}")
+    if legal_words is None:
+        legal_words = LEGAL_WORDS if sentences == SENTENCES else ()
     corpus = Corpus(docs)
     ids = let(F.lower(text_or_empty()), lambda text: _identify(text, sentences, legal_words))
     rows = evaluate_once(corpus.rows, ids=ids)
@@ -89,12 +95,16 @@ def _identify(text: Column, sentences: Mapping[str, str], legal_words: Sequence[
     """The identifiers of a lower-cased text's sentences; none if it has no legal word at all."""
 
     def is_legal(part: Column) -> Column:
-        return reduce(or_, [part.contains(word) for word in legal_words])
+        return reduce(or_, map(part.contains, legal_words)) if legal_words else F.lit(True)
+
+    def in_context(name: Column, sentence: Column) -> Column:
+        return reduce(and_, [(name != key) | sentence.rlike(p) for key, p in CONTEXTS.items()])
 
     def ids_of(sentence: Column) -> Column:
         normalised = reduce(lambda s, rule: F.regexp_replace(s, *rule), _NORMALISATIONS, sentence)
         numbers = _which_match(normalised, list(sentences.values()), r"(?<![^ ])", r"(?![^ ])")
-        known = F.transform(numbers, lambda number: F.get(F.lit(list(sentences)), number))
+        names = F.transform(numbers, lambda number: F.get(F.lit(list(sentences)), number))
+        known = F.filter(names, lambda name: in_context(name, sentence))
         other = F.when(sentence.rlike(LEGAL_WORDING), _UNKNOWN).otherwise(_ORDINARY)
         ids = let(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.array(other)))
         return F.when(is_legal(sentence), ids).otherwise(F.lit([_ORDINARY]))

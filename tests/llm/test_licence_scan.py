@@ -1,9 +1,11 @@
 """Licence notices by their sentences. The authors in them are made up for the test."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tailwatch.errors import SettingError
-from tailwatch.llm.licence_rules import Rule
+from tailwatch.llm.licence_rules import LEGAL_WORDING, LEGAL_WORDS, SENTENCES, Rule
 from tailwatch.llm.licence_scan import scan_licences
 from tailwatch.llm.queries import licence_notices
 from tests.llm.support import ODD_ROWS, documents, results
@@ -67,6 +69,57 @@ def test_notices_and_odd_rows(spark):
     assert evidence == ["mit_permission", "mit_keep_notice", "as_is"]
 
 
+def test_notices_in_plain_words_are_found_with_and_without_the_shortcut(spark):
+    plain = {
+        "Released under MIT.": (["MIT"], "permissive"),
+        "Distributed under Apache 2.0.": (["Apache-2.0"], "permissive"),
+        "Available under BSD-3-Clause.": (["BSD-3-Clause"], "permissive"),
+        "Published under MPL-2.0.": (["MPL-2.0"], "weak_copyleft"),
+        "Available under CC\nBY-NC 4.0.": (["CC-BY-NC-4.0"], "non_commercial"),
+        "\n".join(BSD).split(" without specific")[0]: (["BSD-3-Clause"], "permissive"),
+        'The software is provided "as is".': ([], "unknown"),
+        "In no event\nshall Nobody be liable.": ([], "unknown"),
+        "You should have received a copy of the GNU FDL.": ([], "unknown"),
+        "Released under GPLv2. Or, at your option, any later version.": (
+            ["GPL-2.0-or-later"],
+            "copyleft",
+        ),
+    }
+    docs = documents(spark, [*enumerate(NOTICES | plain)])
+    quick, full = (
+        {row["text"]: row for row in results(scan_licences(docs, legal_words=words), *ADDED)}
+        for words in (LEGAL_WORDS, [""])
+    )
+    assert quick == full
+    for text, expected in plain.items():
+        assert (quick[text]["licences"], quick[text]["category"]) == expected
+
+
+@pytest.mark.parametrize("name", [*SENTENCES, "unknown"])
+@settings(max_examples=25, deadline=None, derandomize=True)
+@given(data=st.data())
+def test_every_known_sentence_has_a_legal_word(name, data):
+    sentence = data.draw(st.from_regex(SENTENCES.get(name, LEGAL_WORDING), fullmatch=True))
+    # Only letters are sure to stand in the text as they do in the normalised sentence.
+    assert any(word in sentence for word in LEGAL_WORDS if word.isalpha())
+
+
+def test_an_everyday_or_later_is_no_notice(spark):
+    cases = {
+        "Sooner or later it rains under the bridge.": ([], "none"),
+        "Released under GPLv2. Needs Python 3 or later.": (["GPL-2.0"], "copyleft"),
+        "Released under GPLv2 or later.": (["GPL-2.0-or-later"], "copyleft"),
+    }
+    found = results(scan_licences(documents(spark, [*enumerate(cases)])), *ADDED)
+    assert {row["text"]: (row["licences"], row["category"]) for row in found} == cases
+
+
+def test_own_sentences_need_no_legal_word(spark):
+    docs = documents(spark, [(1, "Ask us first.")])
+    found = scan_licences(docs, {"ask": "ask us first"}, [Rule("House", "proprietary", "ask")])
+    assert results(found, *ADDED)[0]["licences"] == ["House"]
+
+
 def test_rules_are_a_parameter(spark):
     own = {"ask": "ask for permission", "pay": "pay for a license"}
     rules = [Rule("House", "proprietary", "ask pay")]
