@@ -27,28 +27,28 @@ def start_sensor_ingest(store: Store, files: DataFrame, every: str | None = None
 
     A delivery is known by its base name and a digest of its text. Deliveries are filed under the
     date in that name, so a re-send is looked for in one week however late it comes.
+
+    A batch is read twice, for its digests and for its lines. Its texts are never cached, as they
+    would take several times the room of the compressed source.
     """
     identity = ["file_name", "digest"]
+    digest = content_digest("content").alias("digest")
+    from_path = {"file_name": base_name("file_path"), "name_day": day_in_name("file_path")}
 
     def ingest(commit: Commit, batch: DataFrame) -> None:
-        with cached(batch):
-            unseen = batch.groupBy(*identity, "name_day").agg(
+        with cached(batch.select("file_path", digest)) as digests:
+            deliveries = digests.withColumns(from_path)
+            unseen = deliveries.groupBy(*identity, "name_day").agg(
                 F.min("file_path").alias("file_path")
             )
             if commit.has(SEEN_DELIVERIES):
-                seen = commit.read(SEEN_DELIVERIES, SEEN_DELIVERIES.periods_of(batch))
+                seen = commit.read(SEEN_DELIVERIES, SEEN_DELIVERIES.periods_of(deliveries))
                 unseen = unseen.join(seen, identity, "left_anti")
             commit.append(SEEN_DELIVERIES, unseen)
-            store_lines(commit, keep_listed(batch, commit.added(SEEN_DELIVERIES), "file_path"))
-
-    described = files.select(
-        "file_path",
-        "content",
-        base_name("file_path").alias("file_name"),
-        content_digest("content").alias("digest"),
-        day_in_name("file_path").alias("name_day"),
-    )
-    return start_committing(store, described, ingest, every)
+            first_seen = commit.added(SEEN_DELIVERIES)
+            store_lines(commit, keep_listed(batch, first_seen, "file_path", narrow=digests))
+
+    return start_committing(store, files.select("file_path", "content"), ingest, every)
 
 
 def _pool_means(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

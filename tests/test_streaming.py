@@ -101,6 +101,34 @@ def test_sensor_ingest(store, awkward, landing, bumpy_run):
     )
 
 
+@pytest.fixture
+def cached_share(spark, landing, monkeypatch):
+    """Deliver long files. Call it for the most that was cached since, as a share of their text."""
+    text = "ts;channel;value\n" + f"2024-03-01 12:00:00;{'x' * 5000};1\n" * 20
+    files = [(f"f{no}-XY-AAA.csv", 1, at("2024-03-02"), text + "\n" * no) for no in range(20)]
+    landing.deliver("sensor_files", files)
+
+    def held():
+        infos = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {info.id(): info.memSize() + info.diskSize() for info in infos}
+
+    frame_type, earlier, sizes = type(spark.range(0)), held(), [0]
+    unpersist = frame_type.unpersist
+
+    def measure_and_unpersist(rows):
+        sizes.append(sum(size for rdd, size in held().items() if rdd not in earlier))
+        return unpersist(rows)
+
+    monkeypatch.setattr(frame_type, "unpersist", measure_and_unpersist)
+    return lambda: max(sizes) / (len(files) * len(text))
+
+
+def test_sensor_ingest_caches_no_text(store, landing, cached_share):
+    sensors.start_sensor_ingest(store, landing.stream("sensor_files")).awaitTermination()
+    assert store.read(READINGS).count() == 400
+    assert cached_share() < 0.1
+
+
 def test_daily_means(store, awkward, landing, bumpy_run):
     bumpy_run(lambda: sensors.start_daily_means(store, landing.stream("sensor_files")))
     means = store.read(sensors.LIVE_MEANS).select(
