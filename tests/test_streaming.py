@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tailwatch.functions.parsing import base_name
 from tailwatch.jobs.archive import READINGS
 from tailwatch.jobs.quarantine import REJECTED_KPIS, REJECTED_LINES
+from tailwatch.jobs.refresh import AIRCRAFT_DAYS
 from tailwatch.jobs.training import PROMOTIONS
 from tailwatch.jobs.training_table import TRAINING_TABLE
 from tailwatch.models.registry import current_model, load_model
@@ -172,6 +173,12 @@ def test_training_table(store, awkward, landing, bumpy_run):
     assert_same_rows(store.read(REJECTED_KPIS), incomplete_kpis(awkward.utilization))
 
 
+def test_training_table_caches_no_text(store, landing, cached_share):
+    learning.start_training_table(store, *map(landing.stream, learning.SOURCES)).awaitTermination()
+    assert [row.n_readings for row in store.read(AIRCRAFT_DAYS).collect()] == [400]
+    assert cached_share() < 0.1
+
+
 def test_request_scoring(store, awkward, landing, bumpy_run):
     sources = landing.stream("scoring_requests"), awkward.files, awkward.utilization
     bumpy_run(lambda: scoring.start_request_scoring(store, *sources, current_model(awkward.models)))
