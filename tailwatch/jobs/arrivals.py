@@ -1,18 +1,21 @@
 """Remember which rows of each growing source have been read, and find the others."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tailwatch.frames import cached, union_all
+from tailwatch.frames import cached, fine_scans, union_all
 from tailwatch.functions.days import wall_clock
 from tailwatch.sources.store import Commit, Table
 
 ROWS_READ = Table("rows_read")
 
+_MAX_BROADCAST_IDS = 500_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -23,6 +26,10 @@ class Feed:
     stamp: str
     identity: Sequence[str]
 
+    def arrival(self) -> Column:
+        """A row's stamp as wall-clock time."""
+        return F.col(self.stamp).cast("timestamp_ntz")
+
     def row_id(self) -> Column:
         """Sixteen bytes that tell a row from the others, also from those of other sources."""
         stamp = F.col(self.stamp).cast("string").alias(self.name)
@@ -30,35 +37,75 @@ class Feed:
 
     def row_ids(self) -> DataFrame:
         """The `source`, `stamp` and `row_id` of every row."""
-        source, stamp = F.lit(self.name).alias("source"), F.col(self.stamp).alias("stamp")
+        source, stamp = F.lit(self.name).alias("source"), self.arrival().alias("stamp")
         return self.rows.select(source, stamp, self.row_id())
 
-    def among(self, ids: DataFrame, earliest: str | None) -> DataFrame:
-        """The rows with these ids. Those that arrived before `earliest` are not even read."""
-        stamp = F.col(self.stamp)
-        recent = self.rows.where(stamp.isNull() | (stamp >= F.lit(earliest).cast("timestamp_ntz")))
-        return recent.select("*", self.row_id()).join(ids, "row_id", "left_semi").drop("row_id")
+    def unread(self, ids: DataFrame, bounds: Row | None) -> DataFrame:
+        """The rows with these unread ids, given the `_stamp_bounds` of this source.
+
+        Whatever is stamped after the last row read is new, so a filter finds it and nothing is
+        shuffled. Only backdated and unstamped rows have to be looked up by their ids.
+        """
+        if bounds is None:
+            return self.rows.limit(0)
+        first, last, last_read = (
+            F.lit(bounds[name]).cast("timestamp_ntz") for name in ("first", "last", "last_read")
+        )
+
+        def is_doubtful(stamp: Column) -> Column:
+            return stamp.isNull() | stamp.between(first, last_read)
+
+        stamp = self.arrival()
+        later = self.rows.where((last_read.isNull() | (stamp > last_read)) & (stamp <= last))
+        doubtful = ids.where((F.col("source") == self.name) & is_doubtful(F.col("stamp")))
+        n_doubtful = doubtful.count() if bounds.has_doubtful else 0
+        if not n_doubtful:
+            return later
+        listed = doubtful.select("row_id")
+        listed = F.broadcast(listed) if n_doubtful <= _MAX_BROADCAST_IDS else listed
+        candidates = self.rows.where(is_doubtful(stamp)).select("*", self.row_id())
+        return later.unionByName(candidates.join(listed, "row_id", "left_semi").drop("row_id"))
+
+
+def _fold_read_rows(ids: DataFrame, read: DataFrame) -> DataFrame:
+    """Reduce the rows that were read before to one per source, with their last stamp and no id."""
+    marked = ids.join(read.withColumn("was_read", F.lit(True)), "row_id", "left")
+    unread_id = F.when(F.isnull("was_read"), F.col("row_id")).alias("row_id")
+    return marked.groupBy("source", unread_id).agg(F.max("stamp").alias("stamp"))
+
+
+def _stamp_bounds(ids: DataFrame) -> dict[str, Row]:
+    """For each source with unread rows, their `first` and `last` stamp and the `last_read`."""
+    stamp, is_unread = F.col("stamp"), F.isnotnull("row_id")
+    first, last_read = F.min(F.when(is_unread, stamp)), F.max(F.when(~is_unread, stamp))
+    bounds = ids.groupBy("source").agg(
+        F.count("row_id").alias("n_unread"),
+        first.cast("string").alias("first"),
+        F.max(F.when(is_unread, stamp)).cast("string").alias("last"),
+        last_read.cast("string").alias("last_read"),
+        (F.bool_or(is_unread & stamp.isNull()) | (first <= last_read)).alias("has_doubtful"),
+    )
+    return {row.source: row for row in bounds.collect() if row.n_unread}
 
 
+@contextmanager
 def take_arrivals(
     commit: Commit, feeds: Sequence[Feed], until: datetime | None = None
-) -> tuple[list[DataFrame], bool]:
-    """Each feed's unread rows that arrived before `until`, and whether there are any.
+) -> Iterator[tuple[list[DataFrame], bool]]:
+    """Yield each feed's unread rows that arrived before `until`, and whether there are any.
 
     They count as read once the commit is published. Rows are known by their identity, so backdated
     ones are found, and old ones may be purged from a source. This reads no old file's text.
+    A feed must give the same rows throughout the block, as files and stored extracts do.
     """
-    unread = union_all(feed.row_ids() for feed in feeds)
+    ids = union_all(feed.row_ids() for feed in feeds)
     if until is not None:
-        unread = unread.where(F.col("stamp") < wall_clock(until))
+        ids = ids.where(F.col("stamp") < wall_clock(until))
     if commit.has(ROWS_READ):
-        unread = unread.join(commit.read(ROWS_READ), "row_id", "left_anti")
-    with cached(unread):
-        earliest = dict(unread.groupBy("source").agg(F.min("stamp").cast("string")).collect())
-        if earliest or not commit.has(ROWS_READ):
-            commit.append(ROWS_READ, unread.select("row_id").distinct())
-    ids = commit.added(ROWS_READ)
-    return [
-        feed.among(ids, earliest[feed.name]) if feed.name in earliest else feed.rows.limit(0)
-        for feed in feeds
-    ], bool(earliest)
+        ids = _fold_read_rows(ids, commit.read(ROWS_READ))
+    with cached(ids):
+        bounds, unread = _stamp_bounds(ids), ids.where(F.isnotnull("row_id"))
+        if bounds or not commit.has(ROWS_READ):
+            commit.append(ROWS_READ, unread.select("row_id"))
+        with fine_scans(commit.spark):
+            yield [feed.unread(unread, bounds.get(feed.name)) for feed in feeds], bool(bounds)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tailwatch.errors import InvalidInput, SchemaError, StoreError
 from tailwatch.functions.days import wall_clock
-from tailwatch.jobs import archive, corrections
+from tailwatch.jobs import archive, corrections, refresh
 from tailwatch.jobs.quarantine import REJECTED_KPIS, REJECTED_LINES, validate_inputs
 from tailwatch.jobs.refresh import refresh_training_table
 from tailwatch.jobs.scoring import score_fleet
@@ -24,7 +24,16 @@ from tailwatch.plans import labeling, scoring, sensors
 from tailwatch.settings import Target
 from tailwatch.sources.sensor_folder import read_sensor_folder
 from tests.datasets import flight
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, at, day, frame, tuples
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    day,
+    executed_plan,
+    frame,
+    tuples,
+)
 
 
 def raw(inputs):
@@ -117,6 +126,31 @@ def test_a_refresh_merges_a_backdated_file_although_another_was_purged(spark, st
     assert compared and all("=2024-02-26/" in path for path in compared)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_refresh_picks_each_new_file_once_without_a_shuffle(spark, store, golden, monkeypatch):
+    waves = [
+        {"first": at("2024-03-02"), "second": at("2024-03-04")},
+        {"later": at("2024-03-05"), "tied": at("2024-03-04"), "backdated": at("2024-03-01")},
+        {"unstamped": None},
+        {"last": at("2024-03-05 00:00:00.000001")},
+    ]
+    delivered, picked = [], []
+
+    def note_files(commit, files, *others):
+        picked.append(sorted(row.file_path for row in files.collect()))
+        joins = [line for line in executed_plan(files).splitlines() if "LeftSemi" in line]
+        assert all("Broadcast" in join for join in joins)
+
+    monkeypatch.setattr(refresh, "merge_arrivals", note_files)
+    monkeypatch.setattr(refresh, "table_changes", lambda before, after: None)
+    for wave in waves:
+        delivered += [(name, 1, stamp, "") for name, stamp in wave.items()]
+        files = frame(spark, "sensor_files", delivered)
+        refresh_training_table(store, files, *raw(golden)[1:])
+    assert picked == [sorted(wave) for wave in waves]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_a_refreshed_table_refuses_another_target_and_another_job(store, golden):
     refresh_training_table(store, *raw(golden))
     with pytest.raises(StoreError, match="horizon_days 7, not 3"):
